@@ -22,15 +22,17 @@ SPEED_ROW_COLUMNS = ["product_id", "make", "model", "category", "payment", "sold
                      "inv_quantity"]
 
 
-def speed_rows(sales: DataFrame, stock: DataFrame) -> DataFrame:
+def speed_rows(sales: DataFrame, stock: DataFrame, extra_keys: Sequence[str] = ()) -> DataFrame:
     """Sum one batch of sales per product, payment and stock level.
 
-    ``sales`` holds ``product_id, payment, quantity, total``; it is reduced to
-    one row per (product_id, payment) before the stock join.
+    ``sales`` holds ``product_id, payment, quantity, total`` (and any
+    ``extra_keys`` constant within a batch); it is reduced to one row per
+    (product_id, payment) before the stock join.
     """
-    per_product = (sales.groupBy("product_id", "payment")
+    keys = ["product_id", "payment", *extra_keys]
+    per_product = (sales.groupBy(*keys)
                    .agg(F.sum("quantity").alias("sold"), F.sum("total").alias("revenue")))
-    return per_product.join(stock, "product_id").select(*SPEED_ROW_COLUMNS)
+    return per_product.join(stock, "product_id").select(*SPEED_ROW_COLUMNS, *extra_keys)
 
 
 def filter_facets(rows: DataFrame, models: Sequence[str] = (),
