@@ -240,3 +240,14 @@ INGEST_USERS_SQL = _ingest_sql("users")
 INGEST_USER_DETAIL_SQL = _ingest_sql("user_detail")
 INGEST_CAR_ORDERS_SQL = _ingest_sql("car_orders")
 INGEST_ORDER_DETAIL_SQL = _ingest_sql("order_detail")
+
+BATCH_DAY_RUN_SQL = f"""
+SELECT 'inventory' AS target, COUNT(*) AS rows_written FROM inventory
+UNION ALL SELECT 'products', COUNT(*) FROM products
+UNION ALL SELECT 'users', COUNT(*) FROM users
+UNION ALL SELECT 'user_detail', COUNT(*) FROM user_detail
+UNION ALL SELECT 'car_orders', COUNT(*) FROM car_orders
+UNION ALL SELECT 'order_detail', COUNT(*) FROM order_detail
+UNION ALL SELECT 'product_view', COUNT(*) FROM ({DAILY_PRODUCT_SALES_SQL})
+UNION ALL SELECT 'user_view', COUNT(*) FROM ({DAILY_USER_SALES_SQL})
+"""

@@ -67,13 +67,16 @@ def topic_records(records: DataFrame, topic: str) -> DataFrame:
     return records.where(F.col("topic") == F.lit(topic))
 
 
-def stage_replay(records: DataFrame, path: str, slices: int) -> int:
+def stage_replay(records: DataFrame, path: str, slices: int,
+                 which: range | list[int] | None = None) -> int:
     """Lay out an archived record log for replay as ``slices`` files in
     arrival-time order under ``path``.
 
     Each slice is appended by its own write, so the files' modification times
     follow the slices and a file stream with ``maxFilesPerTrigger=1`` replays
-    them in order, one micro-batch per slice.  Returns the number of slices.
+    them in order, one micro-batch per slice.  ``which`` stages only some
+    slices (the rest can be staged later, as if they arrived later).  Returns
+    the number of slices staged.
     """
     bounds = records.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
                          F.max(F.unix_micros("timestamp")).alias("hi")).first()
@@ -82,7 +85,8 @@ def stage_replay(records: DataFrame, path: str, slices: int) -> int:
     lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
     sliced = records.withColumn(
         "__slice", F.floor((F.unix_micros("timestamp") - F.lit(lo)) * F.lit(slices) / F.lit(span)))
-    for i in range(slices):
+    chosen = list(range(slices)) if which is None else list(which)
+    for i in chosen:
         (sliced.where(F.col("__slice") == F.lit(i)).drop("__slice").coalesce(1)
          .write.mode("append").parquet(path))
-    return slices
+    return len(chosen)
