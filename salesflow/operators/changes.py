@@ -72,46 +72,57 @@ REQUIRED_FIELDS = {
 _INT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
-def _field_checks(doc: Column, fields: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
+def _field_checks(fields: Sequence[tuple[str, str]]) -> tuple[Column, Column]:
     missing = F.lit(False)
     wrong = F.lit(False)
     for name, kind in fields:
-        value = F.try_variant_get(doc, f"$.{name}", "variant")
-        vtype = F.schema_of_variant(value)
+        vtype = F.col(f"__t_{name}")
         allowed = list(_INT_TYPES) if kind == "int" else ["STRING"]
-        missing = missing | value.isNull()
-        wrong = wrong | (value.isNotNull() & ~vtype.isin(allowed + ["VOID"]))
+        missing = missing | vtype.isNull()
+        wrong = wrong | (vtype.isNotNull() & ~vtype.isin(allowed + ["VOID"]))
     return missing, wrong
 
 
-def quarantine_reason(records: DataFrame) -> Column:
-    """Why a record of the order topics cannot be used, or NULL when it can:
-    ``tombstone``, ``malformed`` (not UTF-8, not a JSON object, or a required
-    field of the wrong type) or ``missing_field``."""
+def tag_records(records: DataFrame) -> DataFrame:
+    """Records of the order topics with ``reason``: why the record cannot be
+    used (``tombstone``; ``malformed``: not UTF-8, not a JSON object, or a
+    required field of the wrong type; ``missing_field``), or NULL when it can.
+
+    The JSON document is parsed once into its own column and each required
+    field's JSON type is read once; the reason is derived from those columns.
+    """
     text = decode_value("value")
-    doc = F.try_parse_json(text)
-    is_object = F.schema_of_variant(doc).startswith("OBJECT")
+    fields = sorted({name for spec in REQUIRED_FIELDS.values() for name, _ in spec})
+    parsed = records.where(F.col("topic").isin(list(REQUIRED_FIELDS))).select(
+        "*", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("__doc"))
+    typed = parsed.select(
+        "*", F.schema_of_variant("__doc").alias("__t_doc"),
+        *[F.schema_of_variant(F.try_variant_get("__doc", f"$.{n}", "variant")).alias(f"__t_{n}")
+          for n in fields])
     reason = F.when(F.col("value").isNull(), F.lit("tombstone")).when(
-        ~F.is_valid_utf8(text) | doc.isNull() | ~is_object, F.lit("malformed"))
-    for topic, fields in REQUIRED_FIELDS.items():
-        missing, wrong = _field_checks(doc, fields)
+        F.col("__doc").isNull() | ~F.coalesce(F.col("__t_doc").startswith("OBJECT"), F.lit(False)),
+        F.lit("malformed"))
+    for topic, spec in REQUIRED_FIELDS.items():
+        missing, wrong = _field_checks(spec)
         on_topic = F.col("topic") == F.lit(topic)
         reason = reason.when(on_topic & wrong, F.lit("malformed")).when(
             on_topic & missing, F.lit("missing_field"))
-    return reason
+    helper = ["__doc", "__t_doc", *[f"__t_{n}" for n in fields]]
+    return typed.withColumn("reason", reason).drop(*helper)
+
+
+def quarantine_rows(tagged: DataFrame) -> DataFrame:
+    """Failing records as ``topic, partition, offset, reason, value_text``."""
+    return tagged.where(F.col("reason").isNotNull()).select(
+        "topic", "partition", "offset", "reason", decode_value("value").alias("value_text"))
 
 
 def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(good, quarantined)``: good records unchanged, and the failing ones as
     ``topic, partition, offset, reason, value_text``."""
-    topics = list(REQUIRED_FIELDS)
-    tagged = records.where(F.col("topic").isin(topics)).withColumn("__reason",
-                                                                   quarantine_reason(records))
-    good = tagged.where(F.col("__reason").isNull()).drop("__reason")
-    bad = tagged.where(F.col("__reason").isNotNull()).select(
-        "topic", "partition", "offset", F.col("__reason").alias("reason"),
-        decode_value("value").alias("value_text"))
-    return good, bad
+    tagged = tag_records(records)
+    good = tagged.where(F.col("reason").isNull()).drop("reason")
+    return good, quarantine_rows(tagged)
 
 
 # ------------------------------------------------------------- current state

@@ -13,6 +13,7 @@ from salesflow.operators.asof import asof_join
 from salesflow.schemas import (INVENTORY_IMAGE, INVENTORY_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC,
                                USER_IMAGE, USERS_TOPIC)
 from salesflow.session import new_run_dir
+from salesflow.sources.changes import spread_records
 from salesflow.sources.lake import read_partitioned
 from salesflow.sources.tables import read_table
 
@@ -24,30 +25,39 @@ def cdc_unwrap(spark: SparkSession, root: str, ops: Sequence[str] = ("c", "r", "
 
 
 def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
-    """Write unusable order-topic records, with the reason, to a quarantine
-    table and the rest unchanged to an accepted table; returns the quarantine."""
+    """Tag every order-topic record once and write it, in one pass, either to
+    the accepted part (columns unchanged) or to the quarantine part with its
+    reason; returns the quarantine."""
     run = new_run_dir(spark, "cdc-quarantine")
-    good, bad = changes.split_quarantine(read_table(spark, root, "cdc_records"))
-    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
-    good.write.mode("overwrite").parquet(f"{run}/accepted")
-    return spark.read.parquet(f"{run}/quarantine")
+    tagged = changes.tag_records(spread_records(read_table(spark, root, "cdc_records")))
+    (tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted"))
+                       .otherwise(F.lit("quarantined")))
+     .write.mode("overwrite").partitionBy("status").parquet(f"{run}/records"))
+    stored = spark.read.parquet(f"{run}/records")
+    return changes.quarantine_rows(stored.where(F.col("status") == F.lit("quarantined")))
+
+
+def accepted_records(spark: SparkSession, path: str) -> DataFrame:
+    """The records a quarantine run passed on, with their original columns."""
+    stored = spark.read.parquet(path)
+    return stored.where(F.col("status") == F.lit("accepted")).drop("status", "reason")
 
 
 def unmatched_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Usable change records whose join partner never arrives."""
-    records = read_table(spark, root, "cdc_records")
+    records = spread_records(read_table(spark, root, "cdc_records"))
     return changes.unmatched(changes.usable_orders(records), changes.usable_details(records))
 
 
 def late_detail_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose detail arrives on a later day than the order."""
-    records = read_table(spark, root, "cdc_records")
+    records = spread_records(read_table(spark, root, "cdc_records"))
     return changes.late_details(changes.usable_orders(records), changes.usable_details(records))
 
 
 def detail_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per day, how long details trail their orders on the change stream."""
-    records = read_table(spark, root, "cdc_records")
+    records = spread_records(read_table(spark, root, "cdc_records"))
     pairs = changes.pair_events(changes.usable_orders(records), changes.usable_details(records))
     return changes.lag_percentiles(pairs)
 
@@ -116,7 +126,7 @@ def inventory_versions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_stock_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each usable order record with the stock its product had when it arrived."""
-    orders = changes.usable_orders(read_table(spark, root, "cdc_records"))
+    orders = changes.usable_orders(spread_records(read_table(spark, root, "cdc_records")))
     products = read_table(spark, root, "products").select(
         F.col("id").alias("product_id"), "inventory_id")
     with_inv = orders.join(products, "product_id", "left")

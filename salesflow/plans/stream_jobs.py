@@ -18,7 +18,7 @@ from salesflow.plans.change_jobs import (DETAIL_EVENTS_SQL, ORDER_EVENTS_SQL, US
                                          USABLE_ORDERS_SQL, _valid_image_sql, stock_versions)
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
 from salesflow.session import new_run_dir
-from salesflow.sources.changes import read_record_log_stream, stage_replay
+from salesflow.sources.changes import read_record_log_stream, spread_records, stage_replay
 from salesflow.sources.tables import read_table, table_path
 from salesflow.streaming import dedup, joins, speed, upsert
 from salesflow.streaming.runner import run_to_completion, start_to_parquet
@@ -163,7 +163,7 @@ def speed_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     stream_side = (spark.read.parquet(run_speed(spark, root)).groupBy("product_id")
                    .agg(F.sum("sold").alias("stream_sold"),
                         F.sum("revenue").alias("stream_revenue")))
-    records = read_table(spark, root, "cdc_records")
+    records = spread_records(read_table(spark, root, "cdc_records"))
     streamed_ids = changes.usable_orders(records).select(F.col("order_id").alias("id")).distinct()
     orders = read_table(spark, root, "car_orders").join(streamed_ids, "id", "left_semi")
     facts = sales_facts(orders, read_table(spark, root, "order_detail"))

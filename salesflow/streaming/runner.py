@@ -14,6 +14,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 
+STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
+def prefer_rocksdb_state(stream: DataFrame) -> None:
+    """Keep join and dedup state in RocksDB (off-heap, incremental commits)
+    unless the session already chose a state store.  The choice is recorded
+    in each query's checkpoint at its first start."""
+    conf = stream.sparkSession.conf
+    if conf.get(STATE_PROVIDER_KEY, None) is None:
+        conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -24,6 +37,7 @@ def start_to_parquet(stream: DataFrame, path: str, checkpoint: str,
                      partition_cols: list[str] | None = None, available_now: bool = True,
                      processing_time: str | None = None) -> StreamingQuery:
     """Append a stream to a Parquet table (exactly once through the sink's log)."""
+    prefer_rocksdb_state(stream)
     writer = (stream.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint).option("path", path))
     if partition_cols:
@@ -40,6 +54,7 @@ def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     foreachBatch is at-least-once: after a failure the last batch is replayed
     with the same id and the same rows, so handlers write idempotently per id.
     """
+    prefer_rocksdb_state(stream)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
     return _trigger(writer, available_now, processing_time).start()
