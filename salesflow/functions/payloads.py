@@ -32,7 +32,10 @@ def parse_image(text: Column, schema: StructType) -> Column:
     object or does not match ``schema``; otherwise every field is typed and a
     missing field is NULL.
     """
-    parsed = F.from_json(text, _with_corrupt(schema))
+    # Naming the corrupt-record column as an option also keeps the optimizer
+    # from splitting the parse into one pruned parse per field, which would
+    # hide a failing field from the corrupt-record check.
+    parsed = F.from_json(text, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT})
     ok = (text.isNotNull() & F.is_valid_utf8(text) & parsed.isNotNull()
           & parsed.getField(CORRUPT).isNull() & F.trim(text).startswith("{"))
     return F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))

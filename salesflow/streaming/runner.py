@@ -25,6 +25,8 @@ def prefer_rocksdb_state(stream: DataFrame) -> None:
     conf = stream.sparkSession.conf
     if conf.get(STATE_PROVIDER_KEY, None) is None:
         conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+        # Commits write a changelog instead of uploading a full snapshot.
+        conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
