@@ -65,3 +65,16 @@ def _as_date(day: dt.date | str) -> dt.date:
 
 def as_date(day: dt.date | str) -> dt.date:
     return _as_date(day)
+
+
+def conform(df: DataFrame, spec: dict[str, str]) -> DataFrame:
+    """Select and rename columns by ``{source_name: new_name}`` so that ``id``,
+    ``quantity`` and ``created_at`` stay unambiguous before a join."""
+    return df.select(*[F.col(src).alias(dst) for src, dst in spec.items()])
+
+
+def with_run_stamp(df: DataFrame, name: str, at=None) -> DataFrame:
+    """Stamp rows with the run's report day or batch time: one value for the
+    whole run (``at``), or the query's own timestamp when ``at`` is None."""
+    value = F.current_timestamp() if at is None else F.lit(at)
+    return df.withColumn(name, value)

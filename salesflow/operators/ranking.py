@@ -79,3 +79,12 @@ def with_grand_total(df: DataFrame, column: str, alias: str) -> DataFrame:
     """Attach the sum of ``column`` over all rows (a one-row broadcast join)."""
     total = df.agg(F.sum(column).alias(alias)).withColumn("__one", F.lit(1))
     return (df.withColumn("__one", F.lit(1)).join(F.broadcast(total), "__one").drop("__one"))
+
+
+def assign_ids(df: DataFrame, order: Sequence[Column | str], start: int | Column,
+               id_col: str = "id") -> DataFrame:
+    """Give rows consecutive ids ``start + 1, start + 2, ...`` in ``order``,
+    numbered by the distributed ``global_rank``."""
+    base = start if isinstance(start, Column) else F.lit(int(start))
+    ranked = global_rank(df, order, "__rank")
+    return ranked.withColumn(id_col, base + F.col("__rank")).drop("__rank")

@@ -112,3 +112,9 @@ def speed_totals(view: DataFrame) -> DataFrame:
     return view.groupBy(*SPEED_KEYS).agg(F.sum("sold").alias("sold"),
                                          F.sum("revenue").alias("revenue")).select(
         "product_id", "make", "model", "category", "payment", "inv_quantity", "sold", "revenue")
+
+
+def read_daily(spark, view_path: str, day) -> DataFrame:
+    """One day of the speed view (partition-pruned on ``view_date``)."""
+    from salesflow.operators.facts import as_date
+    return spark.read.parquet(view_path).where(F.col("view_date") == F.lit(as_date(day)))
