@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.scalar import shard_of
 from salesflow.operators.facts import (as_date, in_range, product_stock, sales_facts,
                                        user_profiles)
 from salesflow.operators.ingest import IngestResult, ingest_table
@@ -47,15 +48,38 @@ def lake_table(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
+def order_id_ranges(orders: DataFrame, block: int = 10_000_000_000) -> list[tuple[int, int]]:
+    """Smallest and largest order id per shard of ``orders`` (one row per
+    shard reaches the driver)."""
+    rows = (orders.groupBy(shard_of("id", block).alias("shard"))
+            .agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
+    return sorted((int(r["lo"]), int(r["hi"])) for r in rows if r["lo"] is not None)
+
+
+def within_ranges(column: str, ranges: list[tuple[int, int]]):
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | F.col(column).between(F.lit(lo), F.lit(hi))
+    return cond
+
+
 def dated_facts(orders: DataFrame, details: DataFrame, first=None, last=None,
-                date_col: str = "created_at") -> DataFrame:
+                date_col: str = "created_at", prune_days: int = 31) -> DataFrame:
     """Facts of the report days in [first, last], with ``report_date``.
 
     The day filter is applied to the orders before the join, so it reaches the
-    order scan, and Spark's runtime filter prunes the detail side.
+    order scan.  Details carry no day; for a range of at most ``prune_days``
+    days the detail scan is limited to the id range of that range's orders in
+    each shard.  Orders and details are committed in id order within a shard,
+    so this filter, pushed to the Parquet reader, skips most row groups of the
+    detail table while dropping only details that cannot match.
     """
     o = in_range(orders, first, last, date_col).select(
         "id", "product_id", "quantity", F.col(date_col).alias("created_at"))
+    narrow = (first is not None and last is not None
+              and (as_date(last) - as_date(first)).days < prune_days)
+    if narrow:
+        details = details.where(within_ranges("order_id", order_id_ranges(o)))
     return sales_facts(o, details).withColumnRenamed("created_at", "report_date")
 
 

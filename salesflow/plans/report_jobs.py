@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from salesflow.operators import analytics, quality
 from salesflow.operators.components import connected_components
-from salesflow.operators.facts import sales_facts
+from salesflow.operators.facts import product_stock, sales_facts
 from salesflow.plans import batch_jobs
+from salesflow.plans.batch import dated_facts
 from salesflow.schemas import SOURCE_TABLES
 from salesflow.sources.tables import read_table
 
@@ -53,9 +55,8 @@ def user_lifetime_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def payment_mix_orders(spark: SparkSession, root: str, day=batch_jobs.DEFAULT_REPORT_DAY) -> DataFrame:
     """Payment mix of one day in orders and money, over facts with known stock."""
-    from salesflow.operators.facts import on_day, product_stock
     t = {n: read_table(spark, root, n) for n in batch_jobs.PRODUCT_TABLES}
-    facts = sales_facts(on_day(t["car_orders"], day), t["order_detail"])
+    facts = dated_facts(t["car_orders"], t["order_detail"], day, day)
     stocked = product_stock(t["products"], t["inventory"]).select("product_id")
     return analytics.payment_mix_orders(facts.join(stocked, "product_id", "left_semi"))
 
@@ -107,7 +108,6 @@ def duplicate_user_accounts(spark: SparkSession, root: str) -> DataFrame:
 
 def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     """Accounts grouped into buyers through shared e-mails and postal addresses."""
-    from pyspark.sql import functions as F
     users = read_table(spark, root, "users")
     details = read_table(spark, root, "user_detail")
     nodes = users.select(F.col("id").alias("user_id"))
