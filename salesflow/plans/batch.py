@@ -16,7 +16,7 @@ from salesflow.operators.facts import (as_date, in_range, product_stock, sales_f
 from salesflow.operators.ingest import IngestResult, ingest_table
 from salesflow.operators.views import product_view, user_view
 from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS, with_load_date
-from salesflow.sources.lake import read_lake, read_partitioned, replace_partitions
+from salesflow.sources.lake import read_lake, read_partitioned, replace_days, replace_partitions
 from salesflow.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -101,9 +101,13 @@ class ViewWrite:
     rows_written: int
 
 
-def write_view(df: DataFrame, path: str) -> ViewWrite:
-    """Write view rows, replacing the partitions of their report days."""
-    return ViewWrite(path, replace_partitions(df, path, "report_date"))
+def write_view(df: DataFrame, path: str, first=None, last=None) -> ViewWrite:
+    """Write view rows, replacing the partitions of their report days.  With
+    ``first`` and ``last`` the days of that range hold exactly ``df``'s rows
+    afterwards, even days that no longer have any."""
+    if first is None or last is None:
+        return ViewWrite(path, replace_partitions(df, path, "report_date"))
+    return ViewWrite(path, replace_days(df, path, "report_date", as_date(first), as_date(last)))
 
 
 def read_view_days(spark: SparkSession, path: str, first, last=None) -> DataFrame | None:
@@ -127,8 +131,8 @@ def run_batch(spark: SparkSession, source_root: str, lake_root: str, serving_roo
                           lake["inventory"], day, day)
     uv = user_view_for(lake["car_orders"], lake["order_detail"], lake["users"],
                        lake["user_detail"], day, day)
-    pw = write_view(pv, f"{serving_root.rstrip('/')}/product_view")
-    uw = write_view(uv, f"{serving_root.rstrip('/')}/user_view")
+    pw = write_view(pv, f"{serving_root.rstrip('/')}/product_view", day, day)
+    uw = write_view(uv, f"{serving_root.rstrip('/')}/user_view", day, day)
     report = [(t, ingested[t].rows_written) for t in SOURCE_TABLES]
     report += [("product_view", pw.rows_written), ("user_view", uw.rows_written)]
     for target, n in report:

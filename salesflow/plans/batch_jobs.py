@@ -100,7 +100,7 @@ def _publish_day(spark: SparkSession, source_root: str, tables: tuple[str, ...],
         rows = user_view_for(lake["car_orders"], lake["order_detail"], lake["users"],
                              lake["user_detail"], day, day)
         cols = USER_VIEW_COLUMNS
-    write_view(rows, path)
+    write_view(rows, path, day, day)
     return read_view_days(spark, path, day).select(*cols)
 
 
@@ -131,7 +131,7 @@ def backfill_product_sales(spark: SparkSession, source_root: str, first=None,
     rows = product_view_for(t["car_orders"], t["order_detail"], t["products"], t["inventory"],
                             first, last)
     path = f"{new_run_dir(spark, 'backfill-product')}/serving/product_view"
-    write_view(rows, path)
+    write_view(rows, path, first, last)
     return read_view_days(spark, path, first, last).select(*PRODUCT_VIEW_COLUMNS)
 
 
@@ -144,7 +144,7 @@ def backfill_user_sales(spark: SparkSession, source_root: str, first=None, last=
     rows = user_view_for(t["car_orders"], t["order_detail"], t["users"], t["user_detail"],
                          first, last)
     path = f"{new_run_dir(spark, 'backfill-user')}/serving/user_view"
-    write_view(rows, path)
+    write_view(rows, path, first, last)
     return read_view_days(spark, path, first, last).select(*USER_VIEW_COLUMNS)
 
 
@@ -154,7 +154,7 @@ def rebuild_day(spark: SparkSession, tables: dict[str, DataFrame], path: str, da
     day = as_date(day)
     rows = product_view_for(tables["car_orders"], tables["order_detail"], tables["products"],
                             tables["inventory"], day, day)
-    write_view(rows, path)
+    write_view(rows, path, day, day)
     return read_view_days(spark, path, day).select(*PRODUCT_VIEW_COLUMNS)
 
 

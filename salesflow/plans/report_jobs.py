@@ -9,7 +9,7 @@ from salesflow.operators import analytics, quality
 from salesflow.operators.components import connected_components
 from salesflow.operators.facts import product_stock, sales_facts
 from salesflow.plans import batch_jobs
-from salesflow.plans.batch import dated_facts
+from salesflow.plans.batch import dated_facts, product_view_for, user_view_for
 from salesflow.schemas import SOURCE_TABLES
 from salesflow.sources.tables import read_table
 
@@ -79,13 +79,19 @@ def late_committed_orders(spark: SparkSession, root: str) -> DataFrame:
 
 
 def country_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
-    """Revenue, units and buyers per country and day from the user view."""
-    return analytics.country_daily(batch_jobs.backfill_user_sales(spark, root))
+    """Revenue, units and buyers per country and day over the user view of
+    the whole history (the rows a backfill publishes, computed directly)."""
+    t = {n: read_table(spark, root, n) for n in batch_jobs.USER_TABLES}
+    rows = user_view_for(t["car_orders"], t["order_detail"], t["users"], t["user_detail"])
+    return analytics.country_daily(rows)
 
 
 def top_products_by_day(spark: SparkSession, root: str) -> DataFrame:
-    """The ten best-selling products of every day from the product view."""
-    return analytics.top_products_by_day(batch_jobs.backfill_product_sales(spark, root))
+    """The ten best-selling products of every day over the product view of
+    the whole history."""
+    t = {n: read_table(spark, root, n) for n in batch_jobs.PRODUCT_TABLES}
+    rows = product_view_for(t["car_orders"], t["order_detail"], t["products"], t["inventory"])
+    return analytics.top_products_by_day(rows)
 
 
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:

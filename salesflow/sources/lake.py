@@ -80,3 +80,37 @@ def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
         if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
             return None
         raise
+
+
+def partition_folder(path: str, column: str, value) -> str:
+    return f"{path.rstrip('/')}/{column}={value.isoformat() if hasattr(value, 'isoformat') else value}"
+
+
+def replace_days(df: DataFrame, path: str, column: str, first, last) -> int:
+    """Make the days [first, last] of the table at ``path`` hold exactly the
+    rows of ``df``: partitions of days with rows are replaced (dynamic
+    overwrite), and days of the range that had rows before but have none now
+    are overwritten with an empty partition.  Other days are untouched.
+
+    The days written are observed during the write itself, so ``df`` is
+    computed once.  Returns the number of rows written.
+    """
+    spark = df.sparkSession
+    before = read_partitioned(spark, path)
+    existing = set()
+    if before is not None and column in before.columns:
+        existing = {r[0] for r in before.where(F.col(column).between(F.lit(first), F.lit(last)))
+                    .select(column).distinct().collect()}
+    obs = Observation(f"days_{column}")
+    tagged = df.observe(obs, F.count(F.lit(1)).alias("rows"),
+                        F.collect_set(column).alias("days"))
+    (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(column).parquet(path))
+    result = obs.get
+    written_days = set(result.get("days") or [])
+    empty = spark.createDataFrame([], df.drop(column).schema)
+    for day in sorted(existing - written_days):
+        empty.write.mode("overwrite").parquet(partition_folder(path, column, day))
+    written = int(result.get("rows", 0) or 0)
+    log.info("wrote %d rows for %s..%s to %s", written, first, last, path)
+    return written

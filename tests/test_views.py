@@ -91,3 +91,28 @@ def test_rerun_replaces_the_day(spark, scratch_dir):
     day = read_view_days(spark, path, D).collect()
     assert sorted(r.product_id for r in day) == [1, 2]
     assert len(read_view_days(spark, path, D2).collect()) == 1
+
+
+def test_rebuild_clears_a_day_that_lost_all_rows(spark, scratch_dir):
+    inventory, products, orders, details, _, _ = tables(spark)
+    path = f"{scratch_dir}/product_view"
+    write_view(product_view_for(orders, details, products, inventory, D, D2), path)
+    none = details.where(F.col("order_id") < 0)
+    write_view(product_view_for(orders, none, products, inventory, D, D), path, D, D)
+    assert read_view_days(spark, path, D).count() == 0
+    assert read_view_days(spark, path, D2).count() == 1
+
+
+def test_nightly_rerun_adds_nothing(spark, data_dir, scratch_dir):
+    from salesflow.plans.batch import run_batch
+    root = f"{data_dir}/sf0.001"
+    lake, serving = f"{scratch_dir}/lake", f"{scratch_dir}/serving"
+    first = dict(run_batch(spark, root, lake, serving).collect())
+    views = {v: read_view_days(spark, f"{serving}/{v}", D).count()
+             for v in ("product_view", "user_view")}
+    second = dict(run_batch(spark, root, lake, serving).collect())
+    assert all(first[t] > 0 for t in first)
+    assert all(second[t] == 0 for t in ("inventory", "products", "users", "user_detail",
+                                        "car_orders", "order_detail"))
+    assert {v: read_view_days(spark, f"{serving}/{v}", D).count() for v in views} == views
+    assert second["product_view"] == views["product_view"]
