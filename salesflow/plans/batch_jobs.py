@@ -12,6 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.functions.scalar import shard_of
 from salesflow.operators.facts import as_date
 from salesflow.operators.ingest import ingest_table, marks_and_counts
 from salesflow.operators.views import PRODUCT_VIEW_COLUMNS, USER_VIEW_COLUMNS
@@ -115,6 +116,37 @@ def daily_user_sales(spark: SparkSession, source_root: str, day=DEFAULT_REPORT_D
     return _publish_day(spark, source_root, USER_TABLES, "user_view", day)
 
 
+def product_sales_by_load_day(spark: SparkSession, source_root: str,
+                              as_of=DEFAULT_LOAD_DAY) -> DataFrame:
+    """Load the lake, then publish the product view keyed on the day the
+    orders were loaded (``load_date``) rather than the order day: a first load
+    reports the whole history as that one day, later loads only new orders."""
+    run = new_run_dir(spark, "product-view-load-day")
+    lake_root, path = f"{run}/lake", f"{run}/serving/product_view_by_load"
+    load_lake(spark, source_root, lake_root, as_of, tables=PRODUCT_TABLES)
+    lake = {t: lake_table(spark, lake_root, t) for t in PRODUCT_TABLES}
+    day = as_date(as_of)
+    rows = product_view_for(lake["car_orders"], lake["order_detail"], lake["products"],
+                            lake["inventory"], day, day, date_col="load_date")
+    write_view(rows, path, day, day)
+    return read_view_days(spark, path, day).select(*PRODUCT_VIEW_COLUMNS)
+
+
+def shard_high_water_marks(spark: SparkSession, source_root: str,
+                           block: int = 10_000_000_000) -> DataFrame:
+    """Largest id and row count per source table and shard (ids of a shard
+    lie in its own block of ``block`` ids), the marks a per-shard load uses."""
+    parts = [read_table(spark, source_root, t).select("id")
+             .groupBy(shard_of("id", block).alias("shard"))
+             .agg(F.max("id").alias("max_id"), F.count(F.lit(1)).alias("n_rows"))
+             .select(F.lit(t).alias("table_name"), "shard", "max_id", "n_rows")
+             for t in SOURCE_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def order_day_range(orders: DataFrame) -> tuple[dt.date | None, dt.date | None]:
     row = orders.agg(F.min("created_at").alias("a"), F.max("created_at").alias("b")).first()
     return row["a"], row["b"]
@@ -251,3 +283,25 @@ UNION ALL SELECT 'order_detail', COUNT(*) FROM order_detail
 UNION ALL SELECT 'product_view', COUNT(*) FROM ({DAILY_PRODUCT_SALES_SQL})
 UNION ALL SELECT 'user_view', COUNT(*) FROM ({DAILY_USER_SALES_SQL})
 """
+
+PRODUCT_SALES_BY_LOAD_DAY_SQL = """
+SELECT o.product_id, p.make, p.model, p.category,
+       CAST(SUM(o.quantity) AS BIGINT) AS sold, CAST(SUM(d.total) AS BIGINT) AS revenue,
+       CAST(i.quantity - SUM(o.quantity) AS BIGINT) AS left_over,
+       DATE '2026-11-09' AS report_date
+FROM car_orders o
+JOIN order_detail d ON d.order_id = o.id
+JOIN products p ON o.product_id = p.id
+JOIN inventory i ON p.inventory_id = i.id
+GROUP BY o.product_id, p.make, p.model, p.category, i.quantity
+"""
+
+
+def _shard_marks_sql(table: str) -> str:
+    return (f"SELECT '{table}' AS table_name, CAST(floor(id / 10000000000) AS BIGINT) AS shard, "
+            f"MAX(id) AS max_id, COUNT(*) AS n_rows FROM {table} GROUP BY 2")
+
+
+SHARD_HIGH_WATER_MARKS_SQL = "\nUNION ALL\n".join(
+    _shard_marks_sql(t) for t in ("inventory", "products", "users", "user_detail", "car_orders",
+                                  "order_detail"))

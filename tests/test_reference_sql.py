@@ -18,6 +18,8 @@ CASES = [
     (batch_jobs.rebuild_report_day, batch_jobs.DAILY_PRODUCT_SALES_SQL),
     (batch_jobs.batch_day_run, batch_jobs.BATCH_DAY_RUN_SQL),
     (batch_jobs.high_water_marks, batch_jobs.HIGH_WATER_MARKS_SQL),
+    (batch_jobs.shard_high_water_marks, batch_jobs.SHARD_HIGH_WATER_MARKS_SQL),
+    (batch_jobs.product_sales_by_load_day, batch_jobs.PRODUCT_SALES_BY_LOAD_DAY_SQL),
     (batch_jobs.ingest_inventory, batch_jobs.INGEST_INVENTORY_SQL),
     (batch_jobs.ingest_products, batch_jobs.INGEST_PRODUCTS_SQL),
     (batch_jobs.ingest_users, batch_jobs.INGEST_USERS_SQL),
