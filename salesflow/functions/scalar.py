@@ -58,9 +58,8 @@ def email_norm(col: Column | str) -> Column:
 
 
 def text_norm(col: Column | str) -> Column:
-    """Trimmed, inner white-space runs made one space, lower-cased; NULL when empty."""
-    norm = F.lower(F.regexp_replace(strip_ws(col), r"(?U)\s+", " "))
-    return F.when(norm != F.lit(""), norm)
+    """Trimmed, inner white-space runs made one space, lower-cased; NULL stays NULL."""
+    return F.lower(F.regexp_replace(strip_ws(col), r"(?U)\s+", " "))
 
 
 def shard_of(id_col: Column | str, block: int = 10_000_000_000) -> Column:
