@@ -4,9 +4,10 @@ Users are linked through shared identities (e-mail, postal address).  Labels
 start as each user's own id; every round, each identity takes the smallest
 label of its users and each user the smallest label of its identities.  A
 round is two joins and two partially aggregated group-bys, so a popular
-identity is reduced map-side before its shuffle.  The labels are checkpointed
-every round to cut the lineage, and rounds run until no label changes; the
-number of rounds follows the diameter of the largest component.
+identity is reduced map-side before its shuffle; a pointer-jumping step then
+lets each user take the label of the user its label names.  The labels are
+checkpointed every round to cut the lineage, and rounds run until no label
+changes.
 """
 
 from __future__ import annotations
@@ -34,9 +35,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_i
         via_min = (edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label")))
         offered = (edges.join(via_min, via).groupBy(node)
                    .agg(F.min("via_label").alias("offered")))
-        new = (labels.join(offered, node, "left")
-               .select(node, F.least("label", F.coalesce("offered", "label")).alias("label"),
-                       (F.col("offered") < F.col("label")).alias("changed"))
+        step = labels.join(offered, node, "left").select(
+            node, "label", F.least("label", F.coalesce("offered", "label")).alias("next"))
+        # Pointer jumping: also take the label of the node the new label names,
+        # which halves the remaining distance on long chains every round.
+        hop = step.select(F.col(node).alias("next"), F.col("label").alias("hop"))
+        new = (step.join(hop, "next", "left")
+               .select(node, F.least("next", F.coalesce("hop", "next")).alias("label"),
+                       (F.least("next", F.coalesce("hop", "next")) < F.col("label"))
+                       .alias("changed"))
                .checkpoint(eager=True))
         changed = new.where(F.col("changed")).limit(1).count()
         labels = new.drop("changed")

@@ -160,3 +160,17 @@ def test_identity_clusters_match_union_find(spark, folder):
             union(members[0], m)
     sizes = Counter(find(i) for i in ids)
     assert got == {i: (find(i), sizes[find(i)]) for i in ids}
+
+
+def test_components_on_a_long_chain(spark):
+    from salesflow.operators.components import connected_components
+    n = 60
+    nodes = spark.range(1, n + 1).withColumnRenamed("id", "user_id")
+    # A path 1 - 2 - ... - 60 through shared identities, plus an isolated node.
+    edges = spark.createDataFrame(
+        [(i, f"k{i}") for i in range(1, n)] + [(i + 1, f"k{i}") for i in range(1, n)],
+        "user_id bigint, ident string")
+    extra = spark.createDataFrame([(n + 1,)], "user_id bigint")
+    got = {r.user_id: (r.cluster_id, r.cluster_size)
+           for r in connected_components(nodes.unionByName(extra), edges).collect()}
+    assert got == {**{i: (1, n) for i in range(1, n + 1)}, n + 1: (n + 1, 1)}
