@@ -127,23 +127,6 @@ def split_quarantine(records: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 # ------------------------------------------------------------- current state
 
-def latest_images(records: DataFrame, topic: str, payload: StructType) -> DataFrame:
-    """Per record key, the latest record (largest timestamp, then offset)
-    among tombstones and parsable values: ``id, deleted, image, timestamp,
-    offset``.  Records whose value does not parse are ignored.
-
-    The winner is chosen with ``max_by``, a partially aggregated reduction, so
-    a frequently updated key costs one row per task before the shuffle.
-    """
-    img = parse_image(decode_value("value"), payload)
-    cand = (records.where(F.col("topic") == F.lit(topic))
-            .select(record_key_id(F.col("key")).alias("id"), "timestamp", "offset",
-                    F.col("value").isNull().alias("deleted"), img.alias("image"))
-            .where(F.col("deleted") | F.col("image").isNotNull())
-            .where(F.col("id").isNotNull()))
-    return reduce_latest(cand)
-
-
 def reduce_latest(cand: DataFrame) -> DataFrame:
     """Keep the latest of ``id, timestamp, offset, deleted, image`` rows per id."""
     order = F.struct("timestamp", "offset")

@@ -20,8 +20,10 @@ from salesflow.functions.scalar import full_name
 def sales_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Orders joined to their details: ``order_id, product_id, quantity,
     created_at, detail_id, user_id, total, payment``."""
-    o = orders.select(F.col("id").alias("order_id"), "product_id", "quantity", "created_at")
-    d = details.select(F.col("id").alias("detail_id"), "order_id", "user_id", "total", "payment")
+    o = conform(orders, {"id": "order_id", "product_id": "product_id", "quantity": "quantity",
+                         "created_at": "created_at"})
+    d = conform(details, {"id": "detail_id", "order_id": "order_id", "user_id": "user_id",
+                          "total": "total", "payment": "payment"})
     return o.join(d, "order_id")
 
 

@@ -70,7 +70,8 @@ def constraint_audit(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def flag_violations(audit: DataFrame, fail: bool = False) -> list[tuple[str, str, int]]:
-    """Log (or raise on) every rule with violations; returns the failing rules."""
+    """Log (or raise on) every rule with violations; returns the failing rules.
+    The audit has one row per rule, so its violations are collected."""
     bad = [(r.table_name, r.rule, int(r.violations))
            for r in audit.where(F.col("violations") > 0).collect()]
     for table, rule, n in bad:

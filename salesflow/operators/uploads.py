@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.csvtext import csv_records
-from salesflow.operators.ranking import global_rank
+from salesflow.operators.ranking import assign_ids, global_rank
 from salesflow.schemas import UPLOAD_TYPES
 
 _INT_RE = r"^-?[0-9]+$"
@@ -97,7 +97,7 @@ def stock_rows(parsed: DataFrame, inventory: DataFrame) -> DataFrame:
     """Kept stock records as new inventory rows with ids after the maximum."""
     s = parsed.where((F.col("kind") == "stock") & F.col("ok")).select(
         "file_id", "uploaded_at", "record_no", "quantity")
-    ranked = global_rank(s, ["uploaded_at", "file_id", "record_no"], "__rank")
     base = _max_id(inventory, "__base")
-    return (ranked.withColumn("__one", F.lit(1)).join(F.broadcast(base), "__one")
-            .select((F.col("__base") + F.col("__rank")).alias("id"), "quantity", "file_id"))
+    with_base = s.withColumn("__one", F.lit(1)).join(F.broadcast(base), "__one")
+    return assign_ids(with_base, ["uploaded_at", "file_id", "record_no"], F.col("__base")) \
+        .select("id", "quantity", "file_id")

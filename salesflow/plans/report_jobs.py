@@ -97,7 +97,10 @@ def top_products_by_day(spark: SparkSession, root: str) -> DataFrame:
 def constraint_audit(spark: SparkSession, root: str) -> DataFrame:
     """Violations of the source schema's keys, references and NOT NULL rules."""
     audit = quality.constraint_audit({t: read_table(spark, root, t) for t in SOURCE_TABLES})
-    return audit
+    # Fifteen rows: collected once, flagged in the log, returned as computed.
+    rows = audit.collect()
+    quality.flag_violations(spark.createDataFrame(rows, audit.schema))
+    return spark.createDataFrame(rows, audit.schema)
 
 
 def orphan_sales(spark: SparkSession, root: str) -> DataFrame:

@@ -80,10 +80,6 @@ def spread_records(records: DataFrame, partitions: int | None = None) -> DataFra
     return records.repartition(n, "partition", "offset")
 
 
-def topic_records(records: DataFrame, topic: str) -> DataFrame:
-    return records.where(F.col("topic") == F.lit(topic))
-
-
 def stage_replay(records: DataFrame, path: str, slices: int,
                  which: range | list[int] | None = None) -> int:
     """Lay out an archived record log for replay as ``slices`` files in

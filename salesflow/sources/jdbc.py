@@ -74,7 +74,3 @@ def write_jdbc(df: DataFrame, conn: JdbcConnection, table: str, keys: list[str]
         writer = writer.option("createTableColumnTypes",
                                ", ".join(f"{c} {string_type}" for c in text_cols))
     writer.mode("append").save()
-
-
-def count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("rows"))

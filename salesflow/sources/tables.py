@@ -30,18 +30,10 @@ def stream_glob(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
-def read_table_stream(spark: SparkSession, root: str, name: str,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read a source table (a file or a folder of files) as a stream."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(stream_glob(table_path(root, name)))
-
-
 def read_csv(spark: SparkSession, path: str, schema, header: bool = True) -> DataFrame:
     """Read CSV files by position with a declared schema: a header line is
     skipped, quoted fields may span lines, and CRLF or LF endings are both
-    accepted.  Records that do not fit the schema become NULL fields."""
+    accepted (a line break inside quotes is read as LF).  Records that do not
+    fit the schema become NULL fields."""
     return (spark.read.schema(schema).option("header", str(header).lower())
             .option("multiLine", "true").option("escape", '"').csv(path))

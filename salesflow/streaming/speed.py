@@ -20,6 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.functions.scalar import utc_day
 from salesflow.operators import changes
+from salesflow.operators.facts import with_run_stamp
 from salesflow.operators.serving import SPEED_KEYS, speed_rows
 from salesflow.sources.lake import replace_partitions
 from salesflow.streaming.runner import start_foreach_batch
@@ -102,7 +103,7 @@ def start_speed(records: DataFrame, stock_loader: Callable[..., DataFrame], view
     plan, which Spark fixes per batch and records in the checkpoint, so a
     replayed batch lands in the same day and batch partition.
     """
-    pairs = stream_sales(records, max_gap).withColumn("batch_ts", F.current_timestamp())
+    pairs = with_run_stamp(stream_sales(records, max_gap), "batch_ts")
     handler = make_batch_writer(view_path, stock_loader, on_written, loader_takes_time)
     return start_foreach_batch(pairs, handler, checkpoint, available_now, processing_time)
 

@@ -131,3 +131,15 @@ def test_versions_and_asof_lookup(spark):
     out = {r.event_id: r.stock for r in
            asof_join(ev, vers, "inventory_id", "ts", "id", "quantity", "stock").collect()}
     assert out == {1: 50, 2: 40, 3: None, 4: 9, 5: None}
+
+
+def test_quarantine_job_passes_the_rest_on(spark, data_dir):
+    from salesflow.plans.change_jobs import accepted_records, cdc_quarantine
+    root = f"{data_dir}/odd"
+    bad = cdc_quarantine(spark, root)
+    path = bad.inputFiles()[0].split("/status=")[0]
+    good = accepted_records(spark, path)
+    total = spark.read.parquet(f"{root}/cdc_records.parquet").count()
+    assert good.count() + bad.count() == total
+    assert good.columns == ["key", "value", "topic", "partition", "offset", "timestamp",
+                            "timestampType"]
