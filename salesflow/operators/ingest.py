@@ -66,22 +66,56 @@ class IngestResult:
                         self.lake_mark, self.source_mark)
 
 
+def marks_path(lake_root: str, table: str) -> str:
+    return f"{lake_root.rstrip('/')}/_marks/{table}"
+
+
+def lake_mark(spark: SparkSession, lake_root: str, table: str, key: str = "id") -> int | None:
+    """The lake's high-water mark without scanning the whole lake.
+
+    Every load records its mark with its load day.  The mark is the larger of
+    the last recorded mark and the largest key in the partitions from that
+    load day on (normally one partition), which also covers a load that
+    appended rows but stopped before recording its mark.  Without any record
+    the whole key column is scanned once.
+    """
+    lake = read_lake(spark, lake_root, table)
+    if lake is None:
+        return None
+    recorded = read_lake(spark, f"{lake_root.rstrip('/')}/_marks", table)
+    if recorded is None:
+        return high_water_mark(lake.select(key), key)
+    last = recorded.orderBy(F.col("load_date").desc(), F.col("mark").desc()).first()
+    recent = lake.where(F.col("load_date") >= F.lit(last["load_date"])).select(key)
+    found = high_water_mark(recent, key)
+    return max(m for m in (int(last["mark"]), found) if m is not None)
+
+
+def record_mark(spark: SparkSession, lake_root: str, table: str, mark: int,
+                as_of: dt.date | str, rows: int) -> None:
+    """Append one row (mark, load_date, rows) to the table's marks log."""
+    spark.createDataFrame([(int(mark), as_date(as_of), int(rows))],
+                          "mark bigint, load_date date, rows bigint") \
+        .write.mode("append").parquet(marks_path(lake_root, table))
+
+
 def ingest_table(spark: SparkSession, source: DataFrame, lake_root: str, table: str,
                  as_of: dt.date | str, mark=_UNSET, key: str = "id") -> IngestResult:
     """Append the source rows above the lake's mark to ``lake_root/table``.
 
     ``mark`` is the lake's high-water mark; when not given it is read from the
-    lake, and a missing or empty lake table means a full load.  Nothing is
-    written when the source is empty or not ahead of the lake.
+    lake (``lake_mark``), and a missing or empty lake table means a full load.
+    Nothing is written when the source is empty or not ahead of the lake.  The
+    new mark is recorded after the append.
     """
     path = lake_path(lake_root, table)
     if mark is _UNSET:
-        lake = read_lake(spark, lake_root, table)
-        mark = None if lake is None else high_water_mark(lake.select(key), key)
+        mark = lake_mark(spark, lake_root, table, key)
     source_mark = high_water_mark(source.select(key), key)
     if source_mark is None or (mark is not None and source_mark <= mark):
         log.info("%s: nothing new (source mark %s, lake mark %s)", table, source_mark, mark)
         return IngestResult(table, mark, source_mark, 0, path)
     delta = stamp(new_rows(source, key, mark, source_mark), as_of)
     written = append_lake(delta, lake_root, table)
+    record_mark(spark, lake_root, table, source_mark, as_of, written)
     return IngestResult(table, mark, source_mark, written, path)

@@ -72,3 +72,16 @@ def test_stepwise_load_equals_full_load(spark, cuts):
     got = sorted(r.id for r in lake_rows(spark, lake).select("id").collect())
     assert got == ids
     assert lake_rows(spark, lake).where(F.col("load_date").isNull()).count() == 0
+
+
+def test_mark_recovers_from_a_load_that_stopped_before_recording(spark, scratch_dir):
+    from salesflow.operators.ingest import lake_mark, stamp
+    from salesflow.sources.lake import append_lake
+    lake = f"{scratch_dir}/lake"
+    ingest_table(spark, orders(spark, [1, 2, 3]), lake, "car_orders", A1)
+    # Rows 4 and 5 reach the lake but their mark is never recorded.
+    append_lake(stamp(orders(spark, [4, 5]), A2), lake, "car_orders")
+    assert lake_mark(spark, lake, "car_orders") == 5
+    again = ingest_table(spark, orders(spark, [1, 2, 3, 4, 5, 6]), lake, "car_orders", A3)
+    assert (again.lake_mark, again.rows_written) == (5, 1)
+    assert sorted(r.id for r in lake_rows(spark, lake).collect()) == [1, 2, 3, 4, 5, 6]
