@@ -104,3 +104,35 @@ def test_hourly_windows_follow_order_time(spark, scratch_dir):
     assert [(r.window_start.replace(tzinfo=None), r.n_pairs, r.sold, r.revenue)
             for r in got.collect()] == [
         (dt.datetime(2026, 10, 25, 8, 0), 1, 2, 70), (dt.datetime(2026, 10, 25, 9, 0), 1, 1, 30)]
+
+
+def test_partials_add_up_to_the_stream_result(spark, data_dir):
+    root = f"{data_dir}/sf0.001"
+    partials = stream_jobs.speed_view_partials(spark, root)
+    assert partials.select("batch_id").distinct().count() > 1
+    summed = speed.speed_totals(partials)
+    assert Counter(rows_of(summed)) == Counter(rows_of(stream_jobs.speed_layer_stream(spark, root)))
+
+
+def test_fresh_stock_follows_the_stock_versions(spark, data_dir):
+    from pyspark.sql import functions as F
+    from salesflow.plans.change_jobs import stock_versions
+    root = f"{data_dir}/sf0.001"
+    view = stream_jobs.speed_fresh_stock(spark, root)
+    # Units and money do not depend on the stock dimension.
+    per_key = view.groupBy("product_id", "payment").agg(F.sum("sold").alias("s"),
+                                                        F.sum("revenue").alias("r"))
+    stream = stream_jobs.speed_layer_stream(spark, root).groupBy("product_id", "payment").agg(
+        F.sum("sold").alias("s"), F.sum("revenue").alias("r"))
+    assert Counter(rows_of(per_key)) == Counter(rows_of(stream))
+    # Every stock level shown is a level its inventory row had at some time.
+    products = read_table(spark, root, "products").select(
+        F.col("id").alias("product_id"), F.col("inventory_id").alias("id"))
+    levels = stock_versions(read_table(spark, root, "change_envelopes")).select(
+        "id", F.col("quantity").alias("inv_quantity")).unionByName(
+        read_table(spark, root, "inventory").select("id", F.col("quantity").alias("inv_quantity")))
+    known = products.join(levels, "id").select("product_id", "inv_quantity").distinct()
+    shown = view.select("product_id", "inv_quantity").distinct()
+    same = (shown["product_id"] == known["product_id"]) & \
+        shown["inv_quantity"].eqNullSafe(known["inv_quantity"])
+    assert shown.join(known, same, "left_anti").count() == 0
