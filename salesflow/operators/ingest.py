@@ -3,7 +3,7 @@
 Each run compares the source's largest id with the lake's (the high-water
 mark) and appends only the rows above the lake's mark, stamped with the load
 day.  The source mark is read first and bounds the copy, so rows committed
-while the copy runs wait for the next run.  The contract is insert-only:
+while the copy runs wait for the next run.  The load is insert-only:
 updates and deletes below the mark are not seen.
 """
 
