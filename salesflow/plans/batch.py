@@ -24,7 +24,6 @@ log = logging.getLogger(__name__)
 DEFAULT_LOAD_DAY = dt.date(2026, 11, 9)
 DEFAULT_REPORT_DAY = dt.date(2026, 10, 14)
 
-_UNSET = object()
 
 
 def load_lake(spark: SparkSession, source_root: str, lake_root: str, as_of: dt.date | str,
@@ -34,8 +33,7 @@ def load_lake(spark: SparkSession, source_root: str, lake_root: str, as_of: dt.d
     from the lake (None = first run of that table)."""
     results = {}
     for table in tables:
-        mark = (marks or {}).get(table, _UNSET) if marks and table in marks else _UNSET
-        kwargs = {} if mark is _UNSET else {"mark": mark}
+        kwargs = {"mark": marks[table]} if marks and table in marks else {}
         results[table] = ingest_table(spark, read_table(spark, source_root, table), lake_root,
                                       table, as_of, **kwargs)
     return results
