@@ -136,3 +136,49 @@ def test_fresh_stock_follows_the_stock_versions(spark, data_dir):
     same = (shown["product_id"] == known["product_id"]) & \
         shown["inv_quantity"].eqNullSafe(known["inv_quantity"])
     assert shown.join(known, same, "left_anti").count() == 0
+
+
+def test_kafka_options_subscribe_to_both_topics():
+    from salesflow.sources.changes import kafka_options
+    opts = kafka_options("broker:9092", [ORDERS_TOPIC, ORDER_DETAIL_TOPIC], group_id="speed")
+    assert opts["subscribe"] == f"{ORDERS_TOPIC},{ORDER_DETAIL_TOPIC}"
+    assert opts["startingOffsets"] == "latest" and opts["kafka.group.id"] == "speed"
+
+
+def test_speed_layer_with_a_gap_bound(spark, scratch_dir):
+    rows = [order(1, 0, 0, quantity=2), detail(10, 1, 30, 0, total=100),
+            order(2, 0, 1, quantity=5), detail(11, 2, 600, 1, total=999)]
+    log = f"{scratch_dir}/log"
+    spark.createDataFrame(rows, CDC_RECORDS).coalesce(1).write.parquet(log)
+    stock = spark.createDataFrame([(7, "A", "m", "c", 10)],
+                                  "product_id bigint, make string, model string, category string, "
+                                  "inv_quantity bigint")
+    q = speed.start_speed(read_record_log_stream(spark, log), lambda: stock,
+                          f"{scratch_dir}/view", f"{scratch_dir}/ck", max_gap="1 hour")
+    run_to_completion(q)
+    got = speed.speed_totals(spark.read.parquet(f"{scratch_dir}/view")).collect()
+    # The detail ten hours after its order is beyond the gap.
+    assert [(r.sold, r.revenue) for r in got] == [(2, 100)]
+
+
+def test_upsert_compaction_keeps_the_state(spark, scratch_dir):
+    from salesflow.schemas import ORDER_PAYLOAD
+    from salesflow.streaming import upsert
+    first = [order(1, 0, 0), order(2, 0, 1), order(3, 0, 2)]
+    later = [order(1, 5, 3, quantity=4),
+             (json.dumps({"id": 2}).encode(), None, ORDERS_TOPIC, 0, 4,
+              T0 + dt.timedelta(minutes=6), 0)]
+    log, snap = f"{scratch_dir}/log", f"{scratch_dir}/snapshot"
+    src = f"{scratch_dir}/records"
+    spark.createDataFrame(first, CDC_RECORDS).coalesce(1).write.parquet(src)
+    run_to_completion(upsert.start_upsert(read_record_log_stream(spark, src), ORDERS_TOPIC,
+                                          ORDER_PAYLOAD, log, f"{scratch_dir}/ck"))
+    upsert.compact(spark, log, snap)
+    spark.createDataFrame(later, CDC_RECORDS).coalesce(1).write.mode("append").parquet(src)
+    run_to_completion(upsert.start_upsert(read_record_log_stream(spark, src), ORDERS_TOPIC,
+                                          ORDER_PAYLOAD, log, f"{scratch_dir}/ck"))
+    with_snap = upsert.current_state(spark, log, ORDER_PAYLOAD, snap)
+    without = upsert.current_state(spark, log, ORDER_PAYLOAD)
+    expect = [(1, 4), (3, 1)]
+    assert sorted((r.id, r.quantity) for r in with_snap.collect()) == expect
+    assert sorted((r.id, r.quantity) for r in without.collect()) == expect
