@@ -192,8 +192,10 @@ WHERE order_id NOT IN (SELECT order_id FROM uo)
 """
 
 LATE_DETAIL_ORDERS_SQL = f"""
-WITH fo AS (SELECT order_id, CAST(MIN("timestamp") AS DATE) AS d FROM ({USABLE_ORDERS_SQL}) GROUP BY 1),
-fd AS (SELECT order_id, CAST(MIN("timestamp") AS DATE) AS d FROM ({USABLE_DETAILS_SQL}) GROUP BY 1)
+WITH fo AS (SELECT order_id, CAST(timezone('UTC', MIN("timestamp")) AS DATE) AS d
+            FROM ({USABLE_ORDERS_SQL}) GROUP BY 1),
+fd AS (SELECT order_id, CAST(timezone('UTC', MIN("timestamp")) AS DATE) AS d
+       FROM ({USABLE_DETAILS_SQL}) GROUP BY 1)
 SELECT fo.order_id, fo.d AS order_day, fd.d AS detail_day, CAST(fd.d - fo.d AS INT) AS days_late
 FROM fo JOIN fd USING (order_id) WHERE fd.d > fo.d
 """
