@@ -17,7 +17,7 @@ from salesflow.operators.facts import product_stock, sales_facts
 from salesflow.plans.change_jobs import (DETAIL_EVENTS_SQL, ORDER_EVENTS_SQL, USABLE_DETAILS_SQL,
                                          USABLE_ORDERS_SQL, _valid_image_sql, stock_versions)
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
-from salesflow.session import new_run_dir
+from salesflow.session import new_run_dir, shared_dir
 from salesflow.sources.changes import read_record_log_stream, spread_records, stage_replay
 from salesflow.sources.tables import read_table, table_path
 from salesflow.streaming import dedup, joins, speed, upsert
@@ -139,16 +139,20 @@ def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
     Stock is looked up as of the batch's latest record time in the validity
     intervals built from the Inventory change envelopes (rows without any
     envelope keep the table's level), so a stock change lands in the rows of
-    the batches after it.  The log is replayed in arrival-ordered batches.
+    the batches after it.  The envelope archive is fixed for the run, so its
+    intervals are built once and checkpointed; products and inventory are read
+    again for every batch.  The log is replayed in arrival-ordered batches.
     """
+    shared_dir(spark)
+    versions = stock_versions(read_table(spark, root, "change_envelopes")).checkpoint(eager=True)
+    tracked = versions.select("id").distinct()
+
     def loader(as_of) -> DataFrame:
         products = read_table(spark, root, "products")
         inventory = read_table(spark, root, "inventory")
-        versions = stock_versions(read_table(spark, root, "change_envelopes"))
         at = F.lit(as_of).cast("timestamp")
         valid = versions.where((F.col("valid_from") <= at)
                                & (F.col("valid_to").isNull() | (at < F.col("valid_to"))))
-        tracked = versions.select("id").distinct()
         untracked = inventory.join(tracked, "id", "left_anti").select("id", "quantity")
         stock = valid.select("id", "quantity").unionByName(untracked)
         return product_stock(products, stock)
