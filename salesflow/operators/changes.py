@@ -11,13 +11,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from salesflow.functions.payloads import decode_value, parse_image
 from salesflow.functions.scalar import day_from_text, utc_day
-from salesflow.schemas import (DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC)
+from salesflow.operators.ranking import next_within
+from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
 
 KEY_SCHEMA = StructType([StructField("id", LongType(), True)])
 
@@ -200,14 +201,12 @@ def versions(events: DataFrame, value_field: str = "quantity") -> DataFrame:
     """Validity intervals per id: each c, r or u event opens a version that
     lasts until the id's next event; a delete closes the open version.
 
-    The window spans one id's own history, which grows with its changes, not
-    with the table.
+    The next event is found with ``next_within``, so an id with a very long
+    history is spread over several tasks instead of one window partition.
     """
-    w = Window.partitionBy("id").orderBy("ts_ms", "op_rank", "envelope")
     ordered = events.withColumn("op_rank", (F.col("op") == F.lit("d")).cast("int"))
-    nxt = F.lead("ts_ms").over(w)
-    return (ordered.withColumn("next_ts", nxt)
-            .where(F.col("op").isin("c", "r", "u"))
+    linked = next_within(ordered, "id", ["ts_ms", "op_rank", "envelope"], "ts_ms", "next_ts")
+    return (linked.where(F.col("op").isin("c", "r", "u"))
             .select("id", F.timestamp_millis("ts_ms").alias("valid_from"),
                     F.timestamp_millis("next_ts").alias("valid_to"),
                     F.col("after").getField(value_field).alias(value_field)))

@@ -88,3 +88,28 @@ def assign_ids(df: DataFrame, order: Sequence[Column | str], start: int | Column
     base = start if isinstance(start, Column) else F.lit(int(start))
     ranked = global_rank(df, order, "__rank")
     return ranked.withColumn(id_col, base + F.col("__rank")).drop("__rank")
+
+
+def next_within(df: DataFrame, key: str, order: Sequence[Column | str], value: str,
+                out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the ``value`` of the next row of the same ``key`` in
+    ``order`` (NULL for a key's last row), without a per-key window.
+
+    Rows are range-partitioned on (key, order), so a key with very many rows
+    spans several partitions.  Each partition takes the next row within its
+    own segment of a key; the last row of a segment takes the first row of the
+    key in a later partition, found in a summary with one row per partition
+    and key.
+    """
+    laid = range_layout(df, [key, *order], partitions)
+    w = Window.partitionBy(_PART, key).orderBy(_POS)
+    local = (laid.withColumn("__next", F.lead(value).over(w))
+             .withColumn("__last", F.lead(_POS).over(w).isNull()))
+    firsts = laid.groupBy(_PART, key).agg(F.min_by(value, _POS).alias("__first"))
+    # One row per (partition, key); a hot key has one row per partition it spans.
+    carry = firsts.select(_PART, key, F.lead("__first").over(
+        Window.partitionBy(key).orderBy(_PART)).alias("__carry"))
+    joined = local.join(carry, [_PART, key])
+    return (joined.withColumn(out, F.when(F.col("__last"), F.col("__carry"))
+                              .otherwise(F.col("__next")))
+            .drop(_PART, _POS, "__next", "__last", "__carry"))

@@ -174,3 +174,21 @@ def test_components_on_a_long_chain(spark):
     got = {r.user_id: (r.cluster_id, r.cluster_size)
            for r in connected_components(nodes.unionByName(extra), edges).collect()}
     assert got == {**{i: (1, n) for i in range(1, n + 1)}, n + 1: (n + 1, 1)}
+
+
+def test_next_within_spans_partitions(spark):
+    from salesflow.operators.ranking import next_within
+    random.seed(11)
+    # One hot key with most rows, a few small keys, NULL values in between.
+    rows = [(1, t, None if t % 17 == 0 else t * 10) for t in range(300)]
+    rows += [(k, t, t) for k in range(2, 6) for t in range(random.randint(1, 5))]
+    df = spark.createDataFrame(rows, "k int, t int, v int")
+    got = {(r.k, r.t): r.nxt for r in next_within(df, "k", ["t"], "v", "nxt", 5).collect()}
+    expected = {}
+    by_key = defaultdict(list)
+    for k, t, v in sorted(rows):
+        by_key[k].append((t, v))
+    for k, items in by_key.items():
+        for i, (t, _) in enumerate(items):
+            expected[(k, t)] = items[i + 1][1] if i + 1 < len(items) else None
+    assert got == expected
