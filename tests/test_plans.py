@@ -61,3 +61,11 @@ def test_day_read_of_the_speed_view_is_partition_pruned(spark, scratch_dir):
     got = read_daily(spark, f"{scratch_dir}/view", day)
     assert "PartitionFilters: [isnotnull(view_date" in formatted(got)
     assert [r.product_id for r in got.collect()] == [1]
+
+
+def test_daily_top_k_is_cut_before_the_shuffle(spark, data_dir):
+    from salesflow.plans import report_jobs
+    df = report_jobs.top_products_by_day(spark, f"{data_dir}/sf0.001")
+    df.collect()
+    text = df._jdf.queryExecution().executedPlan().toString()
+    assert "WindowGroupLimit" in text and "Partial" in text
