@@ -29,6 +29,26 @@ def prefer_rocksdb_state(stream: DataFrame) -> None:
         conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
 
 
+SHUFFLE_KEY = "spark.sql.shuffle.partitions"
+
+
+def _start(stream: DataFrame, writer) -> StreamingQuery:
+    """Start ``writer``.  When the session leaves the shuffle partitions at
+    Spark's default, the query's state is split into one partition per core of
+    the cluster; the count is fixed in the checkpoint at the first start, and a
+    restart keeps it.  The session setting is restored once the query has
+    taken its own copy of the session."""
+    conf = stream.sparkSession.conf
+    if conf.get(SHUFFLE_KEY, None) is not None:
+        return writer.start()
+    cores = stream.sparkSession.sparkContext.defaultParallelism
+    conf.set(SHUFFLE_KEY, str(cores))
+    try:
+        return writer.start()
+    finally:
+        conf.unset(SHUFFLE_KEY)
+
+
 def _trigger(writer, available_now: bool, processing_time: str | None):
     if available_now:
         return writer.trigger(availableNow=True)
@@ -44,7 +64,7 @@ def start_to_parquet(stream: DataFrame, path: str, checkpoint: str,
               .option("checkpointLocation", checkpoint).option("path", path))
     if partition_cols:
         writer = writer.partitionBy(*partition_cols)
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(stream, _trigger(writer, available_now, processing_time))
 
 
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
@@ -59,7 +79,7 @@ def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], N
     prefer_rocksdb_state(stream)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, available_now, processing_time).start()
+    return _start(stream, _trigger(writer, available_now, processing_time))
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:
