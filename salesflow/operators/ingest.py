@@ -99,6 +99,11 @@ def record_mark(spark: SparkSession, lake_root: str, table: str, mark: int,
         .write.mode("append").parquet(marks_path(lake_root, table))
 
 
+# Column each lake table's files are sorted by: reads that filter on it (the
+# detail scan of a daily report filters order ids) then skip row groups.
+CLUSTER_COLUMNS = {"order_detail": "order_id"}
+
+
 def ingest_table(spark: SparkSession, source: DataFrame, lake_root: str, table: str,
                  as_of: dt.date | str, mark=_UNSET, key: str = "id") -> IngestResult:
     """Append the source rows above the lake's mark to ``lake_root/table``.
@@ -116,6 +121,8 @@ def ingest_table(spark: SparkSession, source: DataFrame, lake_root: str, table:
         log.info("%s: nothing new (source mark %s, lake mark %s)", table, source_mark, mark)
         return IngestResult(table, mark, source_mark, 0, path)
     delta = stamp(new_rows(source, key, mark, source_mark), as_of)
+    # A sort within each task (no shuffle) keeps row-group statistics tight.
+    delta = delta.sortWithinPartitions(CLUSTER_COLUMNS.get(table, key))
     written = append_lake(delta, lake_root, table)
     record_mark(spark, lake_root, table, source_mark, as_of, written)
     return IngestResult(table, mark, source_mark, written, path)
