@@ -11,7 +11,7 @@ bounded by the horizon, not by the history.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -22,7 +22,7 @@ from salesflow.streaming.runner import start_foreach_batch
 RECORD_COLUMNS = ["key", "value", "topic", "partition", "offset", "timestamp", "timestampType"]
 
 
-def copy_digest() -> F.Column:
+def copy_digest() -> Column:
     """A digest identifying a copy group: topic, key and value bytes."""
     value = F.coalesce(F.concat(F.lit(b"v"), F.col("value")), F.lit(b"n"))
     return F.sha2(F.concat(F.encode(F.col("topic"), "UTF-8"), F.lit(b"\x00"),
