@@ -46,6 +46,8 @@ def main(argv: list[str] | None = None) -> None:
     s.add_argument("--topics", default="cdc.autoshop.Orders,cdc.autoshop.Order_detail")
     s.add_argument("--archive", help="folder of archived records")
     s.add_argument("--trigger", default="5 seconds")
+    s.add_argument("--max-gap", help="bound join state: pair records at most this far apart, "
+                                     "e.g. '3 days'; without it no match is ever dropped")
     s.add_argument("--once", action="store_true", help="process what is available and stop")
     r = sub.add_parser("report")
     r.add_argument("name")
@@ -70,7 +72,8 @@ def main(argv: list[str] | None = None) -> None:
                                  read_table(spark, args.source, "inventory"))
 
         query = start_speed(records, stock, args.view, args.checkpoint,
-                            available_now=args.once, processing_time=args.trigger)
+                            available_now=args.once, processing_time=args.trigger,
+                            max_gap=args.max_gap)
         query.awaitTermination()
     else:
         _reports()[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
