@@ -119,3 +119,38 @@ def read_daily(spark, view_path: str, day) -> DataFrame:
     """One day of the speed view (partition-pruned on ``view_date``)."""
     from salesflow.operators.facts import as_date
     return spark.read.parquet(view_path).where(F.col("view_date") == F.lit(as_date(day)))
+
+
+def daily_table(prefix: str, day) -> str:
+    """Name of the day's serving table, ``<prefix>_D_M_YYYY`` without zero
+    padding (the same text as ``functions.scalar.day_suffix``)."""
+    from salesflow.operators.facts import as_date
+    d = as_date(day)
+    return f"{prefix}_{d.day}_{d.month}_{d.year}"
+
+
+def make_jdbc_batch_writer(conn, prefix: str, stock_loader: Callable[[], DataFrame]
+                           ) -> Callable[[DataFrame, int], None]:
+    """A foreachBatch handler writing each batch's speed rows to the day's
+    database table.  Rows already there for the batch id are skipped, so a
+    replayed batch adds nothing.  Needs a reachable database and its driver."""
+    from salesflow.sources.jdbc import read_jdbc, write_jdbc
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        rows = speed_rows(batch, stock_loader(), extra_keys=("batch_ts",)).withColumn(
+            "batch_id", F.lit(batch_id).cast("long")).persist()
+        days = [r[0] for r in rows.select(utc_day("batch_ts")).distinct().collect()]
+        for day in days:
+            table = daily_table(prefix, day)
+            day_rows = rows.where(utc_day("batch_ts") == F.lit(day))
+            try:
+                existing = read_jdbc(batch.sparkSession, conn, table).where(
+                    F.col("batch_id") == F.lit(batch_id))
+            except Exception:
+                # The day's table does not exist yet: the write creates it.
+                existing = None
+            write_jdbc(day_rows, conn, table, keys=["batch_id", "product_id", "payment",
+                                                    "inv_quantity"], existing=existing)
+        rows.unpersist()
+
+    return write_batch

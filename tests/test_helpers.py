@@ -59,3 +59,8 @@ def test_record_log_reader(spark, data_dir):
     log = read_record_log(spark, f"{data_dir}/sf0.001/cdc_records.parquet")
     assert log.schema == CDC_RECORDS
     assert log.where(F.col("topic").isNull()).count() == 0
+
+
+def test_daily_table_name_has_no_zero_padding():
+    from salesflow.streaming.speed import daily_table
+    assert daily_table("speedView", dt.date(2023, 11, 8)) == "speedView_8_11_2023"
