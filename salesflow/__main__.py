@@ -76,7 +76,7 @@ def main(argv: list[str] | None = None) -> None:
                             max_gap=args.max_gap)
         query.awaitTermination()
     else:
-        _reports()[args.name](spark, args.source).write.mode("overwrite").parquet(args.out)
+        _reports()[args.name](spark, args.source).write.mode("errorifexists").parquet(args.out)
 
 
 if __name__ == "__main__":

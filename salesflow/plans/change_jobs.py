@@ -32,7 +32,7 @@ def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
     tagged = changes.tag_records(spread_records(read_table(spark, root, "cdc_records")))
     (tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted"))
                        .otherwise(F.lit("quarantined")))
-     .write.mode("overwrite").partitionBy("status").parquet(f"{run}/records"))
+     .write.mode("errorifexists").partitionBy("status").parquet(f"{run}/records"))
     stored = spark.read.parquet(f"{run}/records")
     return changes.quarantine_rows(stored.where(F.col("status") == F.lit("quarantined")))
 

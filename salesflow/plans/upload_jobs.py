@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,7 +29,7 @@ def upload_quarantine(spark: SparkSession, root: str) -> DataFrame:
     quarantine table."""
     run = new_run_dir(spark, "upload-quarantine")
     bad = uploads.quarantined(uploads.parse_uploads(read_table(spark, root, "order_uploads")))
-    bad.write.mode("overwrite").parquet(f"{run}/quarantine")
+    bad.write.mode("errorifexists").parquet(f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
 
 
@@ -40,8 +42,9 @@ def upload_csv_load(spark: SparkSession, root: str, target_root: str | None = No
     uploads.quarantined(parsed).write.mode("append").parquet(f"{target}/upload_quarantine")
     loaded = uploads.paired_orders(parsed, read_table(spark, root, "car_orders"),
                                    read_table(spark, root, "order_detail"))
-    loaded.write.mode("overwrite").parquet(f"{target}/upload_batch")
-    batch = spark.read.parquet(f"{target}/upload_batch")
+    staged = f"{target}/upload_batches/{uuid.uuid4().hex}"
+    loaded.write.mode("errorifexists").parquet(staged)
+    batch = spark.read.parquet(staged)
     append_source(batch.select("id", "product_id", "quantity", "created_at"), target, "car_orders")
     append_source(batch.select(F.col("detail_id").alias("id"), "order_id", "user_id", "total",
                                "payment"), target, "order_detail")
@@ -52,7 +55,8 @@ def stock_seed_load(spark: SparkSession, root: str, target_root: str | None = No
     """New inventory rows from uploaded stock seed files, appended at ``target_root``."""
     target = target_root or f"{new_run_dir(spark, 'stock-seed')}/source"
     rows = uploads.stock_rows(_parsed(spark, root), read_table(spark, root, "inventory"))
-    rows.write.mode("overwrite").parquet(f"{target}/stock_batch")
-    batch = spark.read.parquet(f"{target}/stock_batch")
+    staged = f"{target}/stock_batches/{uuid.uuid4().hex}"
+    rows.write.mode("errorifexists").parquet(staged)
+    batch = spark.read.parquet(staged)
     append_source(batch.select("id", "quantity"), target, "inventory")
     return batch
