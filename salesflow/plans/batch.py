@@ -108,10 +108,13 @@ def write_view(df: DataFrame, path: str, first=None, last=None) -> ViewWrite:
     return ViewWrite(path, replace_days(df, path, "report_date", as_date(first), as_date(last)))
 
 
-def read_view_days(spark: SparkSession, path: str, first, last=None) -> DataFrame | None:
+def read_view_days(spark: SparkSession, path: str, first, last=None,
+                   schema=None) -> DataFrame | None:
+    """View rows of the days [first, last] stored at ``path``; with ``schema``
+    an empty DataFrame of that schema when nothing is stored there."""
     df = read_partitioned(spark, path)
-    if df is None:
-        return None
+    if df is None or "report_date" not in df.columns:
+        return None if schema is None else spark.createDataFrame([], schema)
     last = first if last is None else last
     return df.where((F.col("report_date") >= F.lit(as_date(first)))
                     & (F.col("report_date") <= F.lit(as_date(last))))

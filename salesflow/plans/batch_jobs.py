@@ -102,7 +102,7 @@ def _publish_day(spark: SparkSession, source_root: str, tables: tuple[str, ...],
                              lake["user_detail"], day, day)
         cols = USER_VIEW_COLUMNS
     write_view(rows, path, day, day)
-    return read_view_days(spark, path, day).select(*cols)
+    return read_view_days(spark, path, day, schema=rows.schema).select(*cols)
 
 
 def daily_product_sales(spark: SparkSession, source_root: str,
@@ -129,7 +129,7 @@ def product_sales_by_load_day(spark: SparkSession, source_root: str,
     rows = product_view_for(lake["car_orders"], lake["order_detail"], lake["products"],
                             lake["inventory"], day, day, date_col="load_date")
     write_view(rows, path, day, day)
-    return read_view_days(spark, path, day).select(*PRODUCT_VIEW_COLUMNS)
+    return read_view_days(spark, path, day, schema=rows.schema).select(*PRODUCT_VIEW_COLUMNS)
 
 
 def shard_high_water_marks(spark: SparkSession, source_root: str,
@@ -162,9 +162,11 @@ def backfill_product_sales(spark: SparkSession, source_root: str, first=None,
         first, last = first or lo, last or hi
     rows = product_view_for(t["car_orders"], t["order_detail"], t["products"], t["inventory"],
                             first, last)
+    if first is None or last is None:
+        return rows
     path = f"{new_run_dir(spark, 'backfill-product')}/serving/product_view"
     write_view(rows, path, first, last)
-    return read_view_days(spark, path, first, last).select(*PRODUCT_VIEW_COLUMNS)
+    return read_view_days(spark, path, first, last, rows.schema).select(*PRODUCT_VIEW_COLUMNS)
 
 
 def backfill_user_sales(spark: SparkSession, source_root: str, first=None, last=None) -> DataFrame:
@@ -175,9 +177,11 @@ def backfill_user_sales(spark: SparkSession, source_root: str, first=None, last=
         first, last = first or lo, last or hi
     rows = user_view_for(t["car_orders"], t["order_detail"], t["users"], t["user_detail"],
                          first, last)
+    if first is None or last is None:
+        return rows
     path = f"{new_run_dir(spark, 'backfill-user')}/serving/user_view"
     write_view(rows, path, first, last)
-    return read_view_days(spark, path, first, last).select(*USER_VIEW_COLUMNS)
+    return read_view_days(spark, path, first, last, rows.schema).select(*USER_VIEW_COLUMNS)
 
 
 def rebuild_day(spark: SparkSession, tables: dict[str, DataFrame], path: str, day) -> DataFrame:
@@ -187,7 +191,7 @@ def rebuild_day(spark: SparkSession, tables: dict[str, DataFrame], path: str, da
     rows = product_view_for(tables["car_orders"], tables["order_detail"], tables["products"],
                             tables["inventory"], day, day)
     write_view(rows, path, day, day)
-    return read_view_days(spark, path, day).select(*PRODUCT_VIEW_COLUMNS)
+    return read_view_days(spark, path, day, schema=rows.schema).select(*PRODUCT_VIEW_COLUMNS)
 
 
 def rebuild_report_day(spark: SparkSession, source_root: str, day=DEFAULT_REPORT_DAY) -> DataFrame:

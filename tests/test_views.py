@@ -116,3 +116,10 @@ def test_nightly_rerun_adds_nothing(spark, data_dir, scratch_dir):
                                         "car_orders", "order_detail"))
     assert {v: read_view_days(spark, f"{serving}/{v}", D).count() for v in views} == views
     assert second["product_view"] == views["product_view"]
+
+
+def test_a_day_without_sales_publishes_an_empty_view(spark, data_dir):
+    from salesflow.plans import batch_jobs
+    for job in (batch_jobs.daily_product_sales, batch_jobs.daily_user_sales):
+        out = job(spark, f"{data_dir}/sf0.001", day="2030-01-01")
+        assert out.count() == 0 and "report_date" in out.columns
