@@ -122,14 +122,13 @@ def run_speed(spark: SparkSession, root: str, stock_loader=None, slices: int = 1
 
 def speed_layer_stream(spark: SparkSession, root: str) -> DataFrame:
     """The speed view's totals per product, payment and stock level."""
-    return speed.speed_totals(spark.read.parquet(run_speed(spark, root)))
+    return speed.speed_totals(speed.read_view(spark, run_speed(spark, root)))
 
 
 def speed_view_partials(spark: SparkSession, root: str) -> DataFrame:
     """The speed view's own rows: partial sums of each micro-batch, replaying
     the record log in arrival-ordered micro-batches."""
-    view = spark.read.parquet(run_speed(spark, root, slices=REPLAY_SLICES))
-    return view.select(*speed.VIEW_COLUMNS)
+    return speed.read_view(spark, run_speed(spark, root, slices=REPLAY_SLICES))
 
 
 def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
@@ -157,14 +156,13 @@ def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
         stock = valid.select("id", "quantity").unionByName(untracked)
         return product_stock(products, stock)
 
-    view = spark.read.parquet(run_speed(spark, root, loader, slices=REPLAY_SLICES,
-                                        loader_takes_time=True))
-    return view.select(*speed.VIEW_COLUMNS)
+    return speed.read_view(spark, run_speed(spark, root, loader, slices=REPLAY_SLICES,
+                                            loader_takes_time=True))
 
 
 def speed_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     """Speed-layer totals per product against batch totals of the same orders."""
-    stream_side = (spark.read.parquet(run_speed(spark, root)).groupBy("product_id")
+    stream_side = (speed.read_view(spark, run_speed(spark, root)).groupBy("product_id")
                    .agg(F.sum("sold").alias("stream_sold"),
                         F.sum("revenue").alias("stream_revenue")))
     records = spread_records(read_table(spark, root, "cdc_records"))

@@ -29,6 +29,18 @@ log = logging.getLogger(__name__)
 
 VIEW_COLUMNS = ["product_id", "make", "model", "category", "payment", "sold", "revenue",
                 "inv_quantity", "batch_ts", "view_date", "batch_id"]
+VIEW_SCHEMA = ("product_id bigint, make string, model string, category string, payment string, "
+               "sold bigint, revenue bigint, inv_quantity bigint, batch_ts timestamp, "
+               "view_date date, batch_id bigint")
+
+
+def read_view(spark, view_path: str) -> DataFrame:
+    """All rows of a speed view; empty when no batch has written any."""
+    from salesflow.sources.lake import read_partitioned
+    view = read_partitioned(spark, view_path)
+    if view is None:
+        return spark.createDataFrame([], VIEW_SCHEMA)
+    return view.select(*VIEW_COLUMNS)
 
 
 def stream_sales(records: DataFrame, max_gap: str | None = None,
@@ -118,7 +130,7 @@ def speed_totals(view: DataFrame) -> DataFrame:
 def read_daily(spark, view_path: str, day) -> DataFrame:
     """One day of the speed view (partition-pruned on ``view_date``)."""
     from salesflow.operators.facts import as_date
-    return spark.read.parquet(view_path).where(F.col("view_date") == F.lit(as_date(day)))
+    return read_view(spark, view_path).where(F.col("view_date") == F.lit(as_date(day)))
 
 
 def daily_table(prefix: str, day) -> str:
