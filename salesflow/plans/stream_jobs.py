@@ -17,7 +17,9 @@ from salesflow.operators.facts import product_stock, sales_facts
 from salesflow.plans.change_jobs import (DETAIL_EVENTS_SQL, ORDER_EVENTS_SQL, USABLE_DETAILS_SQL,
                                          USABLE_ORDERS_SQL, _valid_image_sql, stock_versions)
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
+from salesflow.schemas import CDC_RECORDS
 from salesflow.session import new_run_dir, shared_dir
+from salesflow.sources.lake import read_partitioned
 from salesflow.sources.changes import read_record_log_stream, spread_records, stage_replay
 from salesflow.sources.tables import read_table, table_path
 from salesflow.streaming import dedup, joins, speed, upsert
@@ -26,15 +28,22 @@ from salesflow.streaming.runner import run_to_completion, start_to_parquet
 REPLAY_SLICES = 6
 
 
+def _read_out(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A job's sink output, or an empty DataFrame of ``schema`` when the
+    stream wrote nothing."""
+    out = read_partitioned(spark, path)
+    return spark.createDataFrame([], schema) if out is None else out
+
+
 def _records_stream(spark: SparkSession, root: str) -> DataFrame:
     return read_record_log_stream(spark, table_path(root, "cdc_records"), is_file=True)
 
 
 def _decode_job(spark: SparkSession, root: str, decoder, name: str) -> DataFrame:
     run = new_run_dir(spark, name)
-    q = start_to_parquet(decoder(_records_stream(spark, root)), f"{run}/out", f"{run}/checkpoint")
-    run_to_completion(q)
-    return spark.read.parquet(f"{run}/out")
+    decoded = decoder(_records_stream(spark, root))
+    run_to_completion(start_to_parquet(decoded, f"{run}/out", f"{run}/checkpoint"))
+    return _read_out(spark, f"{run}/out", decoded.schema)
 
 
 def decode_order_events(spark: SparkSession, root: str) -> DataFrame:
@@ -53,7 +62,7 @@ def cdc_dedup(spark: SparkSession, root: str) -> DataFrame:
     q = dedup.start_dedup(_records_stream(spark, root), f"{run}/out", f"{run}/seen",
                           f"{run}/checkpoint")
     run_to_completion(q)
-    return spark.read.parquet(f"{run}/out").select(*dedup.RECORD_COLUMNS)
+    return _read_out(spark, f"{run}/out", CDC_RECORDS).select(*dedup.RECORD_COLUMNS)
 
 
 def _upsert_job(spark: SparkSession, root: str, topic: str, payload, name: str) -> DataFrame:
@@ -80,10 +89,11 @@ def cdc_upsert_order_detail(spark: SparkSession, root: str) -> DataFrame:
 def stream_join_bounded(spark: SparkSession, root: str, max_gap: str = "1 hour") -> DataFrame:
     """Order/detail pairs at most ``max_gap`` apart, joined with bounded state."""
     run = new_run_dir(spark, "bounded-join")
-    q = joins.start_bounded_join(_records_stream(spark, root), f"{run}/out",
-                                 f"{run}/checkpoint", max_gap)
-    run_to_completion(q)
-    return spark.read.parquet(f"{run}/out").select(*joins.PAIR_COLUMNS)
+    records = _records_stream(spark, root)
+    schema = joins.bounded_pairs(records, max_gap).schema
+    run_to_completion(joins.start_bounded_join(records, f"{run}/out", f"{run}/checkpoint",
+                                               max_gap))
+    return _read_out(spark, f"{run}/out", schema).select(*joins.PAIR_COLUMNS)
 
 
 def hourly_sales_stream(spark: SparkSession, root: str, lateness: str = "7 days") -> DataFrame:
@@ -92,7 +102,9 @@ def hourly_sales_stream(spark: SparkSession, root: str, lateness: str = "7 days"
     q = joins.start_hourly_sales(_records_stream(spark, root), f"{run}/out", f"{run}/checkpoint",
                                  lateness)
     run_to_completion(q)
-    return joins.hourly_totals(spark.read.parquet(f"{run}/out"))
+    empty = ("window_start timestamp, product_id bigint, n_pairs bigint, sold bigint, "
+             "revenue bigint, batch_id bigint")
+    return joins.hourly_totals(_read_out(spark, f"{run}/out", empty))
 
 
 def _static_stock(spark: SparkSession, root: str):

@@ -56,7 +56,10 @@ def start_dedup(records: DataFrame, out_path: str, seen_path: str, checkpoint: s
         out = firsts.withColumn("batch_id", F.lit(batch_id).cast("long"))
         replace_partitions(out.select(*RECORD_COLUMNS, "digest", "seen_day", "batch_id"),
                            out_path, "batch_id")
-        mine = spark.read.parquet(out_path).where(F.col("batch_id") == F.lit(batch_id))
+        stored = read_partitioned(spark, out_path)
+        if stored is None:
+            return
+        mine = stored.where(F.col("batch_id") == F.lit(batch_id))
         replace_partitions(mine.select("digest", "seen_day", "batch_id"), seen_path,
                            ["seen_day", "batch_id"])
 
