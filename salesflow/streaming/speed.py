@@ -130,7 +130,11 @@ def speed_totals(view: DataFrame) -> DataFrame:
 def read_daily(spark, view_path: str, day) -> DataFrame:
     """One day of the speed view (partition-pruned on ``view_date``)."""
     from salesflow.operators.facts import as_date
-    return read_view(spark, view_path).where(F.col("view_date") == F.lit(as_date(day)))
+    from salesflow.sources.lake import read_partitioned
+    view = read_partitioned(spark, view_path)
+    if view is None:
+        view = spark.createDataFrame([], VIEW_SCHEMA)
+    return view.where(F.col("view_date") == F.lit(as_date(day)))
 
 
 def daily_table(prefix: str, day) -> str:
