@@ -22,9 +22,11 @@ from __future__ import annotations
 
 import bisect
 import os
+import string
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pandas as pd
@@ -40,21 +42,55 @@ PIECES = ("doc_id long, piece int, start long, length long, ids_crc32 long, ids
 ID_BYTES = 4
 
 
-def word_encoder(tokenizer_file: str) -> WordCache:
-    """Encodes words to little-endian 32-bit ids with a tokenizer that splits
-    at white space and drops it, so that a text's ids are those of its words."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(tokenizer_file)
-
-    def encode(words: list[str]) -> Iterator[bytes]:
-        for at in range(0, len(words), 1024):
-            for found in tokenizer.encode_batch_fast(words[at:at + 1024],
-                                                     add_special_tokens=False):
-                yield np.array(found.ids, dtype="<u4").tobytes()
-
-    return WordCache(encode)
+class WordEncoder:
+    """Encodes words to little-endian 32-bit ids with a tokenizer that lower-cases,
+    splits at white space and drops it, so that a text's ids are those of its words.
+
+    Most words are letters with some punctuation behind.  Their letters take a
+    short way through the tokenizer's model, many in one call: each ends with a
+    piece marked as a word's end.  All other words go through every step.
+    """
+
+    def __init__(self, tokenizer_file: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        from tokenizers import Tokenizer, pre_tokenizers
+
+        self.full, self.plain = (Tokenizer.from_file(tokenizer_file) for _ in range(2))
+        self.plain.normalizer = None
+        self.plain.pre_tokenizer = pre_tokenizers.Sequence([
+            pre_tokenizers.WhitespaceSplit(),
+            pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)])
+        vocabulary = self.full.get_vocab()
+        self.last = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self.last[[i for piece, i in vocabulary.items() if piece.endswith("</w>")]] = True
+        self.letters = WordCache(self._encode_letters, 600_000)
+        self.words = WordCache(self._encode, 900_000)
+
+    def _encode(self, words: list[str]) -> Iterator[bytes]:
+        parts = []
+        for word in words:
+            core = word.rstrip(string.punctuation)
+            low = core.lower()
+            # A sigma's lower case depends on its place; a dotted I becomes two characters.
+            simple = low.isalpha() and core.isalpha() and "\u03a3" not in core and (
+                low.isascii() or is_normalized("NFC", low))
+            parts.append((low, word[len(core):]) if simple else ("", word))
+        low = self.letters.learn(core for core, _ in parts)
+        rest = list({tail for _, tail in parts})
+        found = self.full.encode_batch_fast(rest, add_special_tokens=False)
+        rest = {r: np.array(f.ids, "<u4").tobytes() for r, f in zip(rest, found, strict=True)}
+        return (low[core] + rest[tail] for core, tail in parts)
+
+    def _encode_letters(self, words: list[str]) -> Iterator[bytes]:
+        for at in range(0, len(words), 256):
+            part = words[at:at + 256]
+            ids = np.array(self.plain.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = iter((np.flatnonzero(self.last[ids]) + 1).tolist())
+            start = 0
+            for word in part:
+                end = next(ends) if word else start
+                yield ids[start:end].tobytes()
+                start = end
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 1,
@@ -64,10 +100,10 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end
     32-bit integers."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache, end = word_encoder(tokenizer_file), np.array([end_id], "<u4").tobytes()
+        words_of, end = WordEncoder(tokenizer_file).words, np.array([end_id], "<u4").tobytes()
         for batch in slabs(batches):
             texts = [t.replace("\n", " ").split(" ") for t in texts_of(batch)]
-            known = cache.learn(w for words in texts for w in words)
+            known = words_of.learn(w for words in texts for w in words)
             rows = []
             for doc_id, words in zip(batch.column("doc_id").to_pylist(), texts, strict=True):
                 ids = b"".join([*map(known.__getitem__, words), end])

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 from tokenizers import Tokenizer
 
-from salesflow.llm.packing import pack, plan_runs, token_pieces, token_sequences
+from salesflow.llm.packing import WordEncoder, pack, plan_runs, token_pieces, token_sequences
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
@@ -56,3 +56,13 @@ def test_plan_is_close_to_the_least_number_of_sequences():
 
 def test_no_documents(no_docs):
     assert pack(token_pieces(no_docs, TOKENIZER)).count() == 0
+
+
+def test_words_encode_as_in_their_text():
+    chance, encoder = random.Random(3), WordEncoder(TOKENIZER)
+    words = ["".join(chance.choices("abTHEéÉßΣσİı'st.,!?-_12½²日e\u0301\u00a0#", k=chance.randint(0, 9)))
+             for _ in range(20_000)] + ["it's", "'s", "a's.", "<|endoftext|>", "x<|startoftext|>."]
+    known = encoder.words.learn(words)
+    for word in words:
+        ids = Tokenizer.encode(encoder.full, word, add_special_tokens=False).ids
+        assert known[word] == np.array(ids, "<u4").tobytes(), word
