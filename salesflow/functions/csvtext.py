@@ -1,20 +1,26 @@
 """Splitting uploaded CSV text into records.
 
-A record ends at a line break outside double quotes; quoted fields may hold
+A record ends at a line break outside quoted fields; quoted fields may hold
 commas and line breaks; CRLF and LF endings are both accepted.  Empty lines
 are not records.  Each record keeps its raw text (without the line ending) and
-its fields, unquoted.  The split runs in a vectorised pandas UDF, one file
+its fields, unquoted, or null where they cannot be read.  The split runs in a vectorised pandas UDF, one file
 body per value; typing and validation happen afterwards in Spark.
 """
 
 from __future__ import annotations
 
 import csv
+import re
 
 import pandas as pd
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
+#: Fields up to a line break.  A quote opens a field only at its start and only
+#: if it is closed; any other quote is a character like the rest.
+FIELD = r'(?:"(?:[^"]|"")*+"[^,\n]*+|[^,\n]*+)'
+RECORD = re.compile(f"{FIELD}(?:,{FIELD})*+")
+
 RECORD_TYPE = ArrayType(StructType([
     StructField("record_no", LongType(), False),
     StructField("raw_text", StringType(), True),
@@ -31,17 +37,15 @@ def split_records(text: str | None) -> list[dict]:
     def emit(raw: str) -> None:
         raw = raw[:-1] if raw.endswith("\r") else raw
         if raw:
-            fields = next(csv.reader([raw]), [])
+            try:
+                fields = next(csv.reader([raw]), [])
+            except csv.Error:
+                fields = None  # such as a bare carriage return
             out.append({"record_no": len(out), "raw_text": raw, "fields": fields})
 
-    start, quoted = 0, False
-    for i, ch in enumerate(text):
-        if ch == '"':
-            quoted = not quoted
-        elif ch == "\n" and not quoted:
-            emit(text[start:i])
-            start = i + 1
-    emit(text[start:])
+    csv.field_size_limit(len(text) + 1)
+    for record in RECORD.finditer(text):
+        emit(record[0])
     return out
 
 

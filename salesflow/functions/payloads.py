@@ -21,6 +21,12 @@ def decode_value(col: Column | str) -> Column:
     return c.cast("string")
 
 
+def is_json_object(text: Column) -> Column:
+    """True for valid UTF-8 that is one object in braces, white space around it
+    allowed.  Spark's JSON functions ignore text after the first value."""
+    return F.is_valid_utf8(text) & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+
+
 def _with_corrupt(schema: StructType) -> StructType:
     return StructType(list(schema.fields) + [StructField(CORRUPT, StringType(), True)])
 
@@ -36,6 +42,5 @@ def parse_image(text: Column, schema: StructType) -> Column:
     # from splitting the parse into one pruned parse per field, which would
     # hide a failing field from the corrupt-record check.
     parsed = F.from_json(text, _with_corrupt(schema), {"columnNameOfCorruptRecord": CORRUPT})
-    ok = (text.isNotNull() & F.is_valid_utf8(text) & parsed.isNotNull()
-          & parsed.getField(CORRUPT).isNull() & F.trim(text).startswith("{"))
+    ok = is_json_object(text) & parsed.isNotNull() & parsed.getField(CORRUPT).isNull()
     return F.when(ok, F.struct(*[parsed.getField(f.name).alias(f.name) for f in schema.fields]))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from salesflow.functions.payloads import decode_value, parse_image
+from salesflow.functions.payloads import decode_value, is_json_object, parse_image
 from salesflow.functions.scalar import day_from_text, utc_day
 from salesflow.operators.ranking import next_within
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
@@ -95,7 +95,7 @@ def tag_records(records: DataFrame) -> DataFrame:
     text = decode_value("value")
     fields = sorted({name for spec in REQUIRED_FIELDS.values() for name, _ in spec})
     parsed = records.where(F.col("topic").isin(list(REQUIRED_FIELDS))).select(
-        "*", F.when(F.is_valid_utf8(text), F.try_parse_json(text)).alias("__doc"))
+        "*", F.when(is_json_object(text), F.try_parse_json(text)).alias("__doc"))
     typed = parsed.select(
         "*", F.schema_of_variant("__doc").alias("__t_doc"),
         *[F.schema_of_variant(F.try_variant_get("__doc", f"$.{n}", "variant")).alias(f"__t_{n}")

@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.scalar import day_from_text
+from salesflow.functions.scalar import day_from_text, utc_day
 from salesflow.operators import changes
 from salesflow.operators.facts import product_stock, sales_facts
+from salesflow.operators.serving import SPEED_ROW_COLUMNS, speed_rows
 from salesflow.plans.change_jobs import (DETAIL_EVENTS_SQL, ORDER_EVENTS_SQL, USABLE_DETAILS_SQL,
                                          USABLE_ORDERS_SQL, _valid_image_sql, stock_versions)
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
@@ -96,11 +97,10 @@ def stream_join_bounded(spark: SparkSession, root: str, max_gap: str = "1 hour")
     return _read_out(spark, f"{run}/out", schema).select(*joins.PAIR_COLUMNS)
 
 
-def hourly_sales_stream(spark: SparkSession, root: str, lateness: str = "7 days") -> DataFrame:
+def hourly_sales_stream(spark: SparkSession, root: str) -> DataFrame:
     """Hourly event-time sales per product from the joined change streams."""
     run = new_run_dir(spark, "hourly")
-    q = joins.start_hourly_sales(_records_stream(spark, root), f"{run}/out", f"{run}/checkpoint",
-                                 lateness)
+    q = joins.start_hourly_sales(_records_stream(spark, root), f"{run}/out", f"{run}/checkpoint")
     run_to_completion(q)
     empty = ("window_start timestamp, product_id bigint, n_pairs bigint, sold bigint, "
              "revenue bigint, batch_id bigint")
@@ -137,6 +137,23 @@ def speed_layer_stream(spark: SparkSession, root: str) -> DataFrame:
     return speed.speed_totals(speed.read_view(spark, run_speed(spark, root)))
 
 
+def speed_view_day(spark: SparkSession, root: str, day: str = "2026-11-01") -> DataFrame:
+    """The dashboard's load step: one processing day of the speed view.
+
+    A pair is processed in the five-second batch in which the later of its two
+    records arrives.  The whole view is written by day, then one day is read.
+    """
+    records = read_table(spark, root, "cdc_records")
+    batch = F.window(F.greatest("order_ts", "detail_ts"), "5 seconds").getField("start")
+    sales = speed.stream_sales(records).withColumn("batch_ts", batch)
+    rows = speed_rows(sales, _static_stock(spark, root)(), extra_keys=("batch_ts",))
+    path = f"{new_run_dir(spark, 'speed-day')}/speed_view"
+    (rows.withColumn("view_date", utc_day("batch_ts")).hint("rebalance", "view_date")
+     .write.partitionBy("view_date").parquet(path))
+    return speed.read_daily(spark, path, day).select(
+        *SPEED_ROW_COLUMNS, "batch_ts", "view_date").orderBy("product_id")
+
+
 def speed_view_partials(spark: SparkSession, root: str) -> DataFrame:
     """The speed view's own rows: partial sums of each micro-batch, replaying
     the record log in arrival-ordered micro-batches."""

@@ -25,7 +25,8 @@ def kafka_options(bootstrap_servers: str, topics: list[str] | tuple[str, ...],
         "kafka.bootstrap.servers": bootstrap_servers,
         "subscribe": ",".join(topics),
         "startingOffsets": starting_offsets,
-        "failOnDataLoss": "false",
+        # Records that expired before they were read must stop the query.
+        "failOnDataLoss": "true",
     }
     if group_id:
         opts["kafka.group.id"] = group_id

@@ -65,8 +65,8 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | str
     leaves exactly one copy.  Returns the number of rows written.
     """
     cols = [partition_cols] if isinstance(partition_cols, str) else list(partition_cols)
-    # One task per partition value: each day or batch is written as one file.
-    tagged, obs = counted(df.repartition(*cols), "replace_" + "_".join(cols))
+    # Written from the partitions that ``df`` has, so a large batch is many files.
+    tagged, obs = counted(df, "replace_" + "_".join(cols))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*cols).parquet(path))
     written = observed_rows(obs)
@@ -103,7 +103,8 @@ def replace_days(df: DataFrame, path: str, column: str, first, last) -> int:
         existing = {r[0] for r in before.where(F.col(column).between(F.lit(first), F.lit(last)))
                     .select(column).distinct().collect()}
     obs = Observation(f"days_{column}")
-    tagged = df.repartition(column).observe(obs, F.count(F.lit(1)).alias("rows"),
+    # Rebalancing gathers small days into one file and splits large ones.
+    tagged = df.hint("rebalance", column).observe(obs, F.count(F.lit(1)).alias("rows"),
                                             F.collect_set(column).alias("days"))
     (tagged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(column).parquet(path))

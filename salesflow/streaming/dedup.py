@@ -4,9 +4,9 @@ Copies are records of one topic with byte-equal key and value (NULL values
 equal).  Each micro-batch keeps, per copy group, the copy with the smallest
 (timestamp, partition, offset) and drops groups already delivered in an
 earlier batch.  Delivered groups are remembered in a digest table
-partitioned by the UTC day of their first delivery; only the days within the
-``horizon`` before the batch are consulted, so the state a batch reads is
-bounded by the horizon, not by the history.
+partitioned by the UTC day of their first delivery.  A copy is dropped however
+late it comes; a caller that knows how late copies can be may set a horizon, and
+then only the days within it are read.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def first_copies(records: DataFrame) -> DataFrame:
 
 
 def start_dedup(records: DataFrame, out_path: str, seen_path: str, checkpoint: str,
-                horizon_days: int = 7, available_now: bool = True) -> StreamingQuery:
+                horizon_days: int | None = None, available_now: bool = True) -> StreamingQuery:
     """Deduplicate a record stream into ``out_path`` (partitioned by batch id)."""
     spark = records.sparkSession
 
@@ -47,12 +47,12 @@ def start_dedup(records: DataFrame, out_path: str, seen_path: str, checkpoint: s
         firsts = first_copies(batch).withColumn("seen_day", utc_day("timestamp"))
         seen = read_partitioned(spark, seen_path)
         if seen is not None:
-            lo = firsts.agg(F.min("seen_day")).first()[0]
-            if lo is not None:
+            seen = seen.where(F.col("batch_id") != F.lit(batch_id))
+            if horizon_days is not None:
                 # Partition pruning keeps the read to the horizon's days.
-                recent = seen.where((F.col("seen_day") >= F.date_sub(F.lit(lo), horizon_days))
-                                    & (F.col("batch_id") != F.lit(batch_id)))
-                firsts = firsts.join(recent.select("digest"), "digest", "left_anti")
+                lo = firsts.agg(F.min("seen_day")).first()[0]
+                seen = seen.where(F.col("seen_day") >= F.date_sub(F.lit(lo), horizon_days))
+            firsts = firsts.join(seen.select("digest"), "digest", "left_anti")
         out = firsts.withColumn("batch_id", F.lit(batch_id).cast("long"))
         replace_partitions(out.select(*RECORD_COLUMNS, "digest", "seen_day", "batch_id"),
                            out_path, "batch_id")

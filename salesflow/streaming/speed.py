@@ -23,6 +23,7 @@ from salesflow.operators import changes
 from salesflow.operators.facts import with_run_stamp
 from salesflow.operators.serving import SPEED_KEYS, speed_rows
 from salesflow.sources.lake import replace_partitions
+from salesflow.streaming.joins import DISORDER
 from salesflow.streaming.runner import start_foreach_batch
 
 log = logging.getLogger(__name__)
@@ -44,12 +45,12 @@ def read_view(spark, view_path: str) -> DataFrame:
 
 
 def stream_sales(records: DataFrame, max_gap: str | None = None,
-                 lateness: str | None = None) -> DataFrame:
+                 lateness: str = DISORDER) -> DataFrame:
     """Pairs of order and detail events: ``product_id, payment, quantity,
     total, order_ts, detail_ts``.
 
-    Without ``max_gap`` the join keeps every unmatched half until its partner
-    arrives (no match is ever lost; state grows with the unmatched records).
+    Without ``max_gap`` the join keeps every record, matched ones too, since a
+    further partner may arrive (no match is ever lost; state grows with the log).
     With ``max_gap`` both sides carry a watermark on the record timestamp and
     only pairs within the gap are produced, so state older than the gap plus
     ``lateness`` is dropped.
@@ -62,9 +63,8 @@ def stream_sales(records: DataFrame, max_gap: str | None = None,
         F.col("timestamp").alias("detail_ts"))
     cond = F.col("o_id") == F.col("d_order_id")
     if max_gap:
-        delay = lateness or max_gap
-        o = o.withWatermark("order_ts", delay)
-        d = d.withWatermark("detail_ts", delay)
+        o = o.withWatermark("order_ts", lateness)
+        d = d.withWatermark("detail_ts", lateness)
         gap = F.expr(f"INTERVAL {max_gap}")
         cond = cond & (F.col("detail_ts") >= F.col("order_ts") - gap) & (
             F.col("detail_ts") <= F.col("order_ts") + gap)
@@ -145,6 +145,13 @@ def daily_table(prefix: str, day) -> str:
     return f"{prefix}_{d.day}_{d.month}_{d.year}"
 
 
+def missing_table(err: Exception) -> bool:
+    """Whether a database error says that the table does not exist: SQLSTATE
+    class 42S02 (MySQL, ODBC) or 42P01 (PostgreSQL)."""
+    text = str(err)
+    return any(sign in text for sign in ("42S02", "42P01", "doesn't exist", "does not exist"))
+
+
 def make_jdbc_batch_writer(conn, prefix: str, stock_loader: Callable[[], DataFrame]
                            ) -> Callable[[DataFrame, int], None]:
     """A foreachBatch handler writing each batch's speed rows to the day's
@@ -162,9 +169,10 @@ def make_jdbc_batch_writer(conn, prefix: str, stock_loader: Callable[[], DataFra
             try:
                 existing = read_jdbc(batch.sparkSession, conn, table).where(
                     F.col("batch_id") == F.lit(batch_id))
-            except Exception:
-                # The day's table does not exist yet: the write creates it.
-                existing = None
+            except Exception as err:
+                if not missing_table(err):
+                    raise
+                existing = None  # the write creates the day's table
             write_jdbc(day_rows, conn, table, keys=["batch_id", "product_id", "payment",
                                                     "inv_quantity"], existing=existing)
         rows.unpersist()
