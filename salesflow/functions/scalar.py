@@ -6,6 +6,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MICROS_PER_DAY = 86_400_000_000
+#: Each database shard numbers the rows of every table within its own block of ids.
+SHARD_BLOCK = 10_000_000_000
 
 
 def _c(col: Column | str) -> Column:
@@ -62,6 +64,7 @@ def text_norm(col: Column | str) -> Column:
     return F.lower(F.regexp_replace(strip_ws(col), r"(?U)\s+", " "))
 
 
-def shard_of(id_col: Column | str, block: int = 10_000_000_000) -> Column:
-    """The database shard of a row: each shard numbers ids in its own block."""
-    return F.floor(_c(id_col) / F.lit(block)).cast("long")
+def shard_of(id_col: Column | str, block: int = SHARD_BLOCK) -> Column:
+    """The database shard of a row: floor(id / block), in whole numbers."""
+    c = _c(id_col)
+    return F.call_function("div", c - F.pmod(c, F.lit(block)), F.lit(block))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from salesflow.functions.scalar import shard_of
 from salesflow.operators.facts import (as_date, in_range, product_stock, sales_facts,
                                        user_profiles)
-from salesflow.operators.ingest import IngestResult, ingest_table
+from salesflow.operators.ingest import IngestResult, Marks, ingest_table
 from salesflow.operators.views import product_view, user_view
 from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS, with_load_date
 from salesflow.sources.lake import read_lake, read_partitioned, replace_days, replace_partitions
@@ -25,18 +25,13 @@ DEFAULT_LOAD_DAY = dt.date(2026, 11, 9)
 DEFAULT_REPORT_DAY = dt.date(2026, 10, 14)
 
 
-
 def load_lake(spark: SparkSession, source_root: str, lake_root: str, as_of: dt.date | str,
-              marks: dict[str, int | None] | None = None,
+              marks: dict[str, Marks] | None = None,
               tables: tuple[str, ...] = SOURCE_TABLES) -> dict[str, IngestResult]:
-    """Ingest ``tables`` in order; ``marks`` overrides the lake marks read
-    from the lake (None = first run of that table)."""
-    results = {}
-    for table in tables:
-        kwargs = {"mark": marks[table]} if marks and table in marks else {}
-        results[table] = ingest_table(spark, read_table(spark, source_root, table), lake_root,
-                                      table, as_of, **kwargs)
-    return results
+    """Ingest ``tables`` in order; ``marks`` replaces the marks read from the
+    lake for the tables that it names (no marks = first run of that table)."""
+    return {table: ingest_table(spark, read_table(spark, source_root, table), lake_root, table,
+                                as_of, (marks or {}).get(table)) for table in tables}
 
 
 def lake_table(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
@@ -62,21 +57,18 @@ def within_ranges(column: str, ranges: list[tuple[int, int]]):
 
 
 def dated_facts(orders: DataFrame, details: DataFrame, first=None, last=None,
-                date_col: str = "created_at", prune_days: int = 31) -> DataFrame:
+                date_col: str = "created_at") -> DataFrame:
     """Facts of the report days in [first, last], with ``report_date``.
 
     The day filter is applied to the orders before the join, so it reaches the
-    order scan.  Details carry no day; for a range of at most ``prune_days``
-    days the detail scan is limited to the id range of that range's orders in
-    each shard.  Orders and details are committed in id order within a shard,
+    order scan.  Details carry no day; for a single day the detail scan is
+    limited to the id range of that day's orders in each shard.  Orders and details are committed in id order within a shard,
     so this filter, pushed to the Parquet reader, skips most row groups of the
     detail table while dropping only details that cannot match.
     """
     o = in_range(orders, first, last, date_col).select(
         "id", "product_id", "quantity", F.col(date_col).alias("created_at"))
-    narrow = (first is not None and last is not None
-              and (as_date(last) - as_date(first)).days < prune_days)
-    if narrow:
+    if first is not None and first == last:
         details = details.where(within_ranges("order_id", order_id_ranges(o)))
     return sales_facts(o, details).withColumnRenamed("created_at", "report_date")
 
@@ -104,7 +96,8 @@ def write_view(df: DataFrame, path: str, first=None, last=None) -> ViewWrite:
     ``first`` and ``last`` the days of that range hold exactly ``df``'s rows
     afterwards, even days that no longer have any."""
     if first is None or last is None:
-        return ViewWrite(path, replace_partitions(df, path, "report_date"))
+        return ViewWrite(path, replace_partitions(df.hint("rebalance", "report_date"), path,
+                                                  "report_date"))
     return ViewWrite(path, replace_days(df, path, "report_date", as_date(first), as_date(last)))
 
 
@@ -122,7 +115,7 @@ def read_view_days(spark: SparkSession, path: str, first, last=None,
 
 def run_batch(spark: SparkSession, source_root: str, lake_root: str, serving_root: str,
               as_of: dt.date | str = DEFAULT_LOAD_DAY, day: dt.date | str = DEFAULT_REPORT_DAY,
-              marks: dict[str, int | None] | None = None) -> DataFrame:
+              marks: dict[str, Marks] | None = None) -> DataFrame:
     """One nightly run: ingest the six tables in order, then build and write
     both views for ``day`` from the lake.  Returns ``(target, rows_written)``."""
     ingested = load_lake(spark, source_root, lake_root, as_of, marks)
@@ -139,3 +132,42 @@ def run_batch(spark: SparkSession, source_root: str, lake_root: str, serving_roo
     for target, n in report:
         log.info("batch %s: %s rows written to %s", day, n, target)
     return spark.createDataFrame(report, "target string, rows_written bigint")
+
+
+def touched_days(orders: DataFrame, details: DataFrame, new_orders: DataFrame,
+                 new_details: DataFrame) -> list[dt.date]:
+    """Report days whose sales a load changed: days of orders with a new detail,
+    and of new orders whose details were there before."""
+    by_detail = orders.join(new_details.select(F.col("order_id").alias("id")), "id", "left_semi")
+    by_order = new_orders.join(details.select(F.col("order_id").alias("id")), "id", "left_semi")
+    days = by_detail.select("created_at").unionByName(by_order.select("created_at"))
+    return sorted(r[0] for r in days.where("created_at IS NOT NULL").distinct().collect())
+
+
+@dataclass(frozen=True)
+class CatchUp:
+    appended: dict[str, int]
+    days: list[dt.date]
+
+
+def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root: str,
+             as_of: dt.date | str = DEFAULT_LOAD_DAY) -> CatchUp:
+    """A nightly run that also mends earlier days: append what every shard
+    committed since the last load, then replace exactly the days that the new
+    rows touch in both views.  Other days keep their rows."""
+    loads = load_lake(spark, source_root, lake_root, as_of)
+    lake = {t: lake_table(spark, lake_root, t) for t in SOURCE_TABLES}
+    appended = {t: r.rows_written for t, r in loads.items()}
+    days = touched_days(lake["car_orders"], lake["order_detail"],
+                        loads["car_orders"].rows(spark, as_of),
+                        loads["order_detail"].rows(spark, as_of))
+    if days:
+        orders = lake["car_orders"].where(F.col("created_at").isin(days))
+        facts = dated_facts(orders, lake["order_detail"])
+        root = serving_root.rstrip("/")
+        write_view(product_view(facts, product_stock(lake["products"], lake["inventory"])),
+                   f"{root}/product_view")
+        write_view(user_view(facts, user_profiles(lake["users"], lake["user_detail"])),
+                   f"{root}/user_view")
+    log.info("caught up: rows appended %s, days replaced %s", appended, days)
+    return CatchUp(appended, days)

@@ -14,12 +14,12 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.scalar import shard_of
 from salesflow.operators.facts import as_date
-from salesflow.operators.ingest import ingest_table, marks_and_counts
+from salesflow.operators.ingest import Marks, ingest_table, marks_and_counts
 from salesflow.operators.views import PRODUCT_VIEW_COLUMNS, USER_VIEW_COLUMNS
 from salesflow.plans.batch import (DEFAULT_LOAD_DAY, DEFAULT_REPORT_DAY, lake_table, load_lake,
                                    product_view_for, read_view_days, run_batch, user_view_for,
                                    write_view)
-from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS, with_load_date
+from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS
 from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 
@@ -27,45 +27,54 @@ PRODUCT_TABLES = ("inventory", "products", "car_orders", "order_detail")
 USER_TABLES = ("users", "user_detail", "car_orders", "order_detail")
 
 
-def _ingest_job(spark: SparkSession, source_root: str, table: str,
-                as_of: dt.date | str = DEFAULT_LOAD_DAY, mark=None) -> DataFrame:
+def _ingest_job(spark: SparkSession, source_root: str, table: str, as_of: dt.date | str,
+                marks: Marks | None) -> DataFrame:
     run = new_run_dir(spark, f"ingest-{table}")
     result = ingest_table(spark, read_table(spark, source_root, table), f"{run}/lake", table,
-                          as_of, mark=mark)
-    cols = [f.name for f in TABLE_SCHEMAS[table].fields] + ["load_date"]
-    if result.rows_written == 0:
-        return spark.createDataFrame([], with_load_date(TABLE_SCHEMAS[table]))
-    return result.rows(spark, as_of).select(*cols)
+                          as_of, marks or {})
+    return result.rows(spark, as_of).select(*TABLE_SCHEMAS[table].names, "load_date")
 
 
-def ingest_inventory(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new inventory rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "inventory")
+def _single(mark: int | None) -> Marks:
+    return {} if mark is None else {0: mark}
 
 
-def ingest_products(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new product rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "products")
+def ingest_inventory(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                     mark: int | None = None) -> DataFrame:
+    """Copy the inventory rows with ids above ``mark`` into the lake, stamped with the load day."""
+    return _ingest_job(spark, source_root, "inventory", as_of, _single(mark))
 
 
-def ingest_users(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new user rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "users")
+def ingest_products(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                    mark: int | None = None) -> DataFrame:
+    """Copy the product rows with ids above ``mark`` into the lake, stamped with the load day."""
+    return _ingest_job(spark, source_root, "products", as_of, _single(mark))
 
 
-def ingest_user_detail(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new postal-profile rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "user_detail")
+def ingest_users(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                 mark: int | None = None) -> DataFrame:
+    """Copy the user rows with ids above ``mark`` into the lake, stamped with the load day."""
+    return _ingest_job(spark, source_root, "users", as_of, _single(mark))
 
 
-def ingest_car_orders(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new order rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "car_orders")
+def ingest_user_detail(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                       mark: int | None = None) -> DataFrame:
+    """Copy the postal-profile rows with ids above ``mark`` into the lake, stamped with the load day."""
+    return _ingest_job(spark, source_root, "user_detail", as_of, _single(mark))
 
 
-def ingest_order_detail(spark: SparkSession, source_root: str) -> DataFrame:
-    """Copy new order-detail rows into the lake, stamped with the load day."""
-    return _ingest_job(spark, source_root, "order_detail")
+def ingest_car_orders(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                      marks: Marks | None = None) -> DataFrame:
+    """Copy the order rows above their shard's mark into the lake, stamped with the
+    load day.  ``marks`` has the largest loaded id per shard."""
+    return _ingest_job(spark, source_root, "car_orders", as_of, marks)
+
+
+def ingest_order_detail(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
+                        marks: Marks | None = None) -> DataFrame:
+    """Copy the order-detail rows above their shard's mark into the lake, stamped with the
+    load day.  ``marks`` has the largest loaded id per shard."""
+    return _ingest_job(spark, source_root, "order_detail", as_of, marks)
 
 
 def high_water_marks(spark: SparkSession, source_root: str) -> DataFrame:
@@ -79,41 +88,29 @@ def high_water_marks(spark: SparkSession, source_root: str) -> DataFrame:
 
 
 def batch_day_run(spark: SparkSession, source_root: str, as_of=DEFAULT_LOAD_DAY,
-                  day=DEFAULT_REPORT_DAY) -> DataFrame:
-    """The nightly run into a fresh lake: rows written per lake table and view."""
+                  day=DEFAULT_REPORT_DAY, marks: dict[str, Marks] | None = None) -> DataFrame:
+    """The nightly run into a fresh lake: rows written per lake table and view.
+    ``marks`` has, per table, the largest ids loaded earlier."""
     run = new_run_dir(spark, "batch")
-    report = run_batch(spark, source_root, f"{run}/lake", f"{run}/serving", as_of, day)
+    report = run_batch(spark, source_root, f"{run}/lake", f"{run}/serving", as_of, day, marks)
     return spark.createDataFrame(report.collect(), report.schema)
 
 
-def _publish_day(spark: SparkSession, source_root: str, tables: tuple[str, ...], view: str,
-                 day, as_of=DEFAULT_LOAD_DAY) -> DataFrame:
-    run = new_run_dir(spark, view)
-    lake_root, path = f"{run}/lake", f"{run}/serving/{view}"
-    load_lake(spark, source_root, lake_root, as_of, tables=tables)
-    lake = {t: lake_table(spark, lake_root, t) for t in tables}
-    day = as_date(day)
-    if view == "product_view":
-        rows = product_view_for(lake["car_orders"], lake["order_detail"], lake["products"],
-                                lake["inventory"], day, day)
-        cols = PRODUCT_VIEW_COLUMNS
-    else:
-        rows = user_view_for(lake["car_orders"], lake["order_detail"], lake["users"],
-                             lake["user_detail"], day, day)
-        cols = USER_VIEW_COLUMNS
-    write_view(rows, path, day, day)
-    return read_view_days(spark, path, day, schema=rows.schema).select(*cols)
-
-
 def daily_product_sales(spark: SparkSession, source_root: str,
                         day=DEFAULT_REPORT_DAY) -> DataFrame:
-    """Load the lake, then publish the product view of ``day`` to the serving store."""
-    return _publish_day(spark, source_root, PRODUCT_TABLES, "product_view", day)
+    """Publish the product view of ``day`` to the serving store."""
+    t = {n: read_table(spark, source_root, n) for n in PRODUCT_TABLES}
+    path = f"{new_run_dir(spark, 'product-view')}/serving/product_view"
+    return rebuild_day(spark, t, path, day)
 
 
 def daily_user_sales(spark: SparkSession, source_root: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
-    """Load the lake, then publish the user view of ``day`` to the serving store."""
-    return _publish_day(spark, source_root, USER_TABLES, "user_view", day)
+    """Publish the user view of ``day`` to the serving store."""
+    t = {n: read_table(spark, source_root, n) for n in USER_TABLES}
+    path, day = f"{new_run_dir(spark, 'user-view')}/serving/user_view", as_date(day)
+    rows = user_view_for(t["car_orders"], t["order_detail"], t["users"], t["user_detail"], day, day)
+    write_view(rows, path, day, day)
+    return read_view_days(spark, path, day, schema=rows.schema).select(*USER_VIEW_COLUMNS)
 
 
 def product_sales_by_load_day(spark: SparkSession, source_root: str,

@@ -26,7 +26,7 @@ def test_first_run_loads_all_and_rerun_adds_nothing(spark, scratch_dir):
     lake = f"{scratch_dir}/lake"
     src = orders(spark, [3, 1, 2])
     first = ingest_table(spark, src, lake, "car_orders", A1)
-    assert (first.lake_mark, first.source_mark, first.rows_written) == (None, 3, 3)
+    assert (first.lake_marks, first.source_marks, first.rows_written) == ({}, {0: 3}, 3)
     again = ingest_table(spark, src, lake, "car_orders", A2)
     assert again.rows_written == 0
     assert lake_rows(spark, lake).count() == 3
@@ -50,7 +50,7 @@ def test_empty_source_and_source_behind_lake(spark, scratch_dir):
     assert ingest_table(spark, empty, lake, "car_orders", A1).rows_written == 0
     ingest_table(spark, orders(spark, [5, 6]), lake, "car_orders", A1)
     behind = ingest_table(spark, orders(spark, [1, 2]), lake, "car_orders", A2)
-    assert behind.rows_written == 0 and behind.lake_mark == 6
+    assert behind.rows_written == 0 and behind.lake_marks == {0: 6}
 
 
 def test_marks_never_pass_through_floating_point(spark):
@@ -75,13 +75,64 @@ def test_stepwise_load_equals_full_load(spark, cuts):
 
 
 def test_mark_recovers_from_a_load_that_stopped_before_recording(spark, scratch_dir):
-    from salesflow.operators.ingest import lake_mark, stamp
+    from salesflow.operators.ingest import lake_marks, stamp
     from salesflow.sources.lake import append_lake
     lake = f"{scratch_dir}/lake"
     ingest_table(spark, orders(spark, [1, 2, 3]), lake, "car_orders", A1)
     # Rows 4 and 5 reach the lake but their mark is never recorded.
     append_lake(stamp(orders(spark, [4, 5]), A2), lake, "car_orders")
-    assert lake_mark(spark, lake, "car_orders") == 5
+    assert lake_marks(spark, lake, "car_orders") == {0: 5}
     again = ingest_table(spark, orders(spark, [1, 2, 3, 4, 5, 6]), lake, "car_orders", A3)
-    assert (again.lake_mark, again.rows_written) == (5, 1)
+    assert (again.lake_marks, again.rows_written) == ({0: 5}, 1)
     assert sorted(r.id for r in lake_rows(spark, lake).collect()) == [1, 2, 3, 4, 5, 6]
+
+
+def test_every_shard_has_its_own_mark(spark, scratch_dir):
+    lake, block = f"{scratch_dir}/lake", 10**10
+    ingest_table(spark, orders(spark, [1, 2, block + 1]), lake, "car_orders", A1)
+    # Shards 0 and 1 go on, shard 2 is new.
+    later = orders(spark, [1, 2, 3, block + 1, block + 2, 2 * block + 5])
+    second = ingest_table(spark, later, lake, "car_orders", A2)
+    assert sorted(r.id for r in second.rows(spark, A2).collect()) == [3, block + 2, 2 * block + 5]
+    third = ingest_table(spark, later, lake, "car_orders", A3)
+    assert third.rows_written == 0
+    assert third.lake_marks == {0: 3, 1: block + 2, 2: 2 * block + 5}
+    assert lake_rows(spark, lake).count() == 6
+
+
+def test_catch_up_replaces_only_touched_days(spark, scratch_dir):
+    from salesflow.plans.batch import catch_up
+    from salesflow.schemas import INVENTORY, ORDER_DETAIL, PRODUCTS, USER_DETAIL, USERS
+    block, d1, d2, d3 = 10**10, dt.date(2026, 10, 1), dt.date(2026, 10, 2), dt.date(2026, 10, 3)
+    fixed = {"inventory": ([(1, 50)], INVENTORY),
+             "products": ([(7, "Orel", "S", "Coupe", 2020, 1, d1)], PRODUCTS),
+             "users": ([(3, "u", "A", "B", None)], USERS),
+             "user_detail": ([(1, 3, None, None, None, "France")], USER_DETAIL)}
+
+    def source(name, orders_, details):
+        for table, (rows, schema) in {**fixed, "car_orders": (orders_, CAR_ORDERS),
+                                      "order_detail": (details, ORDER_DETAIL)}.items():
+            data = [dict(zip([c for c in schema.names], r, strict=True)) for r in rows]
+            spark.createDataFrame(data, schema).write.parquet(f"{scratch_dir}/{name}/{table}.parquet")
+        return f"{scratch_dir}/{name}"
+
+    def detail(n, order, total):
+        by_name = {"id": n, "order_id": order, "user_id": 3, "total": total, "payment": "cash"}
+        return tuple(by_name[c] for c in ORDER_DETAIL.names)
+
+    lake, serving = f"{scratch_dir}/lake", f"{scratch_dir}/serving"
+    first_orders = [(1, 7, 1, d1), (2, 7, 2, d2), (block + 1, 7, 4, d2)]
+    first_details = [detail(1, 1, 10), detail(2, 2, 20), detail(block + 1, block + 1, 40)]
+    one = source("one", first_orders, first_details)
+    assert catch_up(spark, one, lake, serving, A1).days == [d1, d2]
+    # A late order of day 2 in the lower shard, and a new day in the higher one.
+    two = source("two", [*first_orders, (3, 7, 8, d2), (block + 2, 7, 16, d3)],
+                 [*first_details, detail(3, 3, 80), detail(block + 2, block + 2, 160)])
+    again = catch_up(spark, two, lake, serving, A2)
+    assert again.days == [d2, d3]
+    assert (again.appended["car_orders"], again.appended["order_detail"]) == (2, 2)
+    for view, units in (("product_view", "sold"), ("user_view", "purchased")):
+        rows = spark.read.parquet(f"{serving}/{view}").select("report_date", units, "revenue")
+        assert sorted(map(tuple, rows.collect())) == [(d1, 1, 10), (d2, 14, 140), (d3, 16, 160)]
+    idle = catch_up(spark, two, lake, serving, A3)
+    assert idle.days == [] and not any(idle.appended.values())
