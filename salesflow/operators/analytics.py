@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesflow.functions.scalar import shard_of
+from salesflow.functions.scalar import shard_of, strip_ws
 from salesflow.operators.ranking import range_layout, top_k, top_k_per_group
 
 
@@ -174,3 +174,65 @@ def top_products_by_day(product_rows: DataFrame, k: int = 10) -> DataFrame:
                              [F.col("sold").desc(), F.col("product_id").asc()])
     return ranked.select("report_date", F.col("rank").cast("int"), "product_id", "make",
                          "model", "sold", "revenue")
+
+
+def sales_cube(orders: DataFrame, details: DataFrame, products: DataFrame,
+               user_detail: DataFrame) -> DataFrame:
+    """Orders, units and revenue by month, make, category and buyer country,
+    with every subtotal.  ``rolled_up`` adds 8, 4, 2 and 1 for the labels, in
+    this order, that a row sums over.
+
+    An order whose details belong to buyers of several countries counts once in
+    each country, and once where countries are summed over.  Only the country
+    can differ within an order, so one row per order and country, one of them
+    marked as the order's first, gives every distinct count as a plain sum.  The
+    cube is taken of rows already summed per month, product and country.
+    """
+    def label(c: str):
+        return F.lower(strip_ws(c)).alias(c)
+
+    homes = (user_detail.groupBy("user_id").agg(F.min_by("country", "id").alias("country"))
+             .select("user_id", label("country")))
+    bought = (details.select("order_id", "user_id", "total").join(homes, "user_id", "left")
+              .groupBy("order_id", "country")
+              .agg(F.count(F.lit(1)).alias("n"), F.sum("total").alias("revenue")))
+    first = F.row_number().over(Window.partitionBy("order_id").orderBy("country")) == 1
+    dated = orders.select(F.col("id").alias("order_id"), "product_id", "quantity",
+                          F.trunc("created_at", "month").alias("month"))
+    summed = (bought.withColumn("first", first.cast("long")).join(dated, "order_id")
+              .groupBy("month", "product_id", "country")
+              .agg(F.sum("first").alias("orders"), F.count(F.lit(1)).alias("order_countries"),
+                   F.sum(F.col("quantity") * F.col("n")).alias("sold"),
+                   F.sum("revenue").alias("revenue")))
+    kinds = products.select(F.col("id").alias("product_id"), label("make"), label("category"))
+    n_orders = F.when(F.grouping("country") == 1, F.sum("orders")).otherwise(
+        F.sum("order_countries"))
+    return (summed.join(kinds, "product_id", "left").cube("month", "make", "category", "country")
+            .agg(F.grouping_id().cast("int").alias("rolled_up"), n_orders.alias("n_orders"),
+                 F.sum("sold").alias("sold"), F.sum("revenue").alias("revenue"))
+            .select("rolled_up", "month", "make", "category", "country", "n_orders", "sold",
+                    "revenue"))
+
+
+def demand_forecast(orders: DataFrame, products: DataFrame, inventory: DataFrame, known, days: int,
+                    usual: float = 0.99) -> DataFrame:
+    """Units that each product is expected to sell in the ``days`` days after
+    ``known``, beside its stock.
+
+    The forecast is the product's mean daily demand up to ``known``.  Fleet
+    orders are rare and seldom repeat, so an order counts with no more units than
+    the ``usual`` quantile of all orders.
+    """
+    past = orders.where(F.col("created_at") <= F.lit(known))
+    whole = past.agg(F.percentile_approx("quantity", usual, 10_000).alias("most"),
+                     (F.datediff(F.lit(known), F.min("created_at")) + 1).alias("span"))
+    daily = (past.join(F.broadcast(whole))
+             .groupBy("product_id", "span")
+             .agg(F.sum(F.least("quantity", "most")).alias("units"))
+             .select("product_id", (F.col("units") / F.col("span")).alias("daily")))
+    stock = inventory.select(F.col("id").alias("inventory_id"),
+                             F.col("quantity").alias("inv_quantity"))
+    expected = F.greatest(F.coalesce(F.col("daily") * days, F.lit(0.0)), F.lit(0.0))
+    return (products.select(F.col("id").alias("product_id"), "inventory_id")
+            .join(daily, "product_id", "left").join(stock, "inventory_id", "left")
+            .select("product_id", expected.alias("forecast_units"), "inv_quantity"))

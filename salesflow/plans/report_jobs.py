@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import analytics, quality
 from salesflow.operators.components import connected_components
-from salesflow.operators.facts import product_stock, sales_facts
+from salesflow.operators.facts import as_date, product_stock, sales_facts
 from salesflow.plans import batch_jobs
 from salesflow.plans.batch import dated_facts, product_view_for, user_view_for
 from salesflow.schemas import SOURCE_TABLES
@@ -68,6 +68,20 @@ def unsold_products(spark: SparkSession, root: str, first=None, last=None) -> Da
                                      t["inventory"], first, last)
 
 
+def sales_cube(spark: SparkSession, root: str) -> DataFrame:
+    """Sales by month, make, category and buyer country with every subtotal."""
+    names = ("car_orders", "order_detail", "products", "user_detail")
+    return analytics.sales_cube(*(read_table(spark, root, n) for n in names))
+
+
+def reorder_forecast(spark: SparkSession, root: str, known: str = "2026-10-25",
+                     days: int = 14) -> DataFrame:
+    """Expected demand per product in the days after ``known``, next to its stock."""
+    names = ("car_orders", "products", "inventory")
+    return analytics.demand_forecast(*(read_table(spark, root, n) for n in names), as_date(known),
+                                     days)
+
+
 def buyer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """Weekly buyer retention by first-purchase week."""
     return analytics.buyer_cohorts(_facts(spark, root))
@@ -254,3 +268,19 @@ g AS (SELECT email_norm, COUNT(*) AS group_size, MIN(user_id) AS canonical_id
       FROM u WHERE email_norm IS NOT NULL GROUP BY email_norm HAVING COUNT(*) >= 2)
 SELECT u.user_id, u.email_norm, g.group_size, g.canonical_id FROM u JOIN g USING (email_norm)
 """
+
+SALES_CUBE_SQL = r"""
+WITH homes AS (
+  SELECT user_id, FIRST(country ORDER BY id) AS country FROM user_detail GROUP BY user_id),
+facts AS (
+  SELECT o.id, o.quantity, d.total, CAST(DATE_TRUNC('month', o.created_at) AS DATE) AS month,
+         LOWER(REGEXP_REPLACE(p.make, '^\s+|\s+$', '', 'g')) AS make,
+         LOWER(REGEXP_REPLACE(p.category, '^\s+|\s+$', '', 'g')) AS category,
+         LOWER(REGEXP_REPLACE(h.country, '^\s+|\s+$', '', 'g')) AS country
+  FROM car_orders o JOIN order_detail d ON d.order_id = o.id
+  LEFT JOIN products p ON p.id = o.product_id LEFT JOIN homes h ON h.user_id = d.user_id)
+SELECT CAST(GROUPING(month, make, category, country) AS INT) AS rolled_up, month, make, category,
+       country, COUNT(DISTINCT id) AS n_orders, CAST(SUM(quantity) AS BIGINT) AS sold,
+       CAST(SUM(total) AS BIGINT) AS revenue
+FROM facts GROUP BY CUBE (month, make, category, country)
+"""

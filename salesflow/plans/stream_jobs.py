@@ -8,13 +8,16 @@ sink holds once the available records are processed.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesflow.functions.scalar import day_from_text, utc_day
 from salesflow.operators import changes
-from salesflow.operators.facts import product_stock, sales_facts
+from salesflow.operators.facts import as_date, product_stock, sales_facts
 from salesflow.operators.serving import SPEED_ROW_COLUMNS, speed_rows
+from salesflow.plans.batch import product_view_for
 from salesflow.plans.change_jobs import (DETAIL_EVENTS_SQL, ORDER_EVENTS_SQL, USABLE_DETAILS_SQL,
                                          USABLE_ORDERS_SQL, _valid_image_sql, stock_versions)
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
@@ -87,6 +90,21 @@ def cdc_upsert_order_detail(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("id", "order_id", "payment", "total", "user_id")
 
 
+def merged_product_sales(spark: SparkSession, root: str, covered: str = "2026-11-01") -> DataFrame:
+    """One product view without a gap: days up to ``covered`` from the batch
+    tables, later days from the current state of the change topics."""
+    stock = [read_table(spark, root, t) for t in ("products", "inventory")]
+    last = as_date(covered)
+    batch = product_view_for(read_table(spark, root, "car_orders"),
+                             read_table(spark, root, "order_detail"), *stock, last=last)
+    live = product_view_for(cdc_upsert_orders(spark, root), cdc_upsert_order_detail(spark, root),
+                            *stock, first=last + dt.timedelta(days=1))
+    both = batch.withColumn("layer", F.lit("batch")).unionByName(
+        live.withColumn("layer", F.lit("speed")))
+    return both.select("report_date", "product_id", "make", "model", "category", "sold", "revenue",
+                       "left_over", "layer")
+
+
 def stream_join_bounded(spark: SparkSession, root: str, max_gap: str = "1 hour") -> DataFrame:
     """Order/detail pairs at most ``max_gap`` apart, joined with bounded state."""
     run = new_run_dir(spark, "bounded-join")
@@ -293,3 +311,20 @@ SELECT coalesce(s.product_id, b.product_id) AS product_id,
        CAST(coalesce(sr, 0) - coalesce(br, 0) AS BIGINT) AS revenue_diff
 FROM s FULL OUTER JOIN b ON s.product_id = b.product_id
 """
+
+MERGED_PRODUCT_SALES_SQL = f"""
+WITH live_orders AS ({CDC_UPSERT_ORDERS_SQL}), live_details AS ({CDC_UPSERT_ORDER_DETAIL_SQL}),
+facts AS (
+  SELECT o.created_at AS report_date, o.product_id, o.quantity, d.total, 'batch' AS layer
+  FROM car_orders o JOIN order_detail d ON d.order_id = o.id
+  WHERE o.created_at <= DATE '2026-11-01'
+  UNION ALL
+  SELECT o.created_at, o.product_id, o.quantity, d.total, 'speed'
+  FROM live_orders o JOIN live_details d ON d.order_id = o.id
+  WHERE o.created_at > DATE '2026-11-01')
+SELECT report_date, f.product_id, p.make, p.model, p.category,
+       CAST(SUM(f.quantity) AS BIGINT) AS sold, CAST(SUM(f.total) AS BIGINT) AS revenue,
+       CAST(i.quantity - SUM(f.quantity) AS BIGINT) AS left_over, layer
+FROM facts f JOIN products p ON f.product_id = p.id JOIN inventory i ON p.inventory_id = i.id
+GROUP BY report_date, f.product_id, p.make, p.model, p.category, i.quantity, layer
+"""

@@ -192,3 +192,19 @@ def test_next_within_spans_partitions(spark):
         for i, (t, _) in enumerate(items):
             expected[(k, t)] = items[i + 1][1] if i + 1 < len(items) else None
     assert got == expected
+
+
+def test_forecast_uses_the_past_only_and_beats_the_plain_mean(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    rows = report_jobs.reorder_forecast(spark, root).collect()
+    con = duck_over(root)
+    known = {p: (mean, sold) for p, mean, sold in con.execute("""
+        SELECT p.id, COALESCE(SUM(o.quantity) FILTER (o.created_at <= DATE '2026-10-25'), 0) * 14.0
+                 / (SELECT DATE '2026-10-25' - MIN(created_at) + 1 FROM car_orders),
+               COALESCE(SUM(o.quantity) FILTER (o.created_at BETWEEN DATE '2026-10-26'
+                                                AND DATE '2026-11-08'), 0)
+        FROM products p LEFT JOIN car_orders o ON o.product_id = p.id GROUP BY p.id""").fetchall()}
+    assert sorted(r.product_id for r in rows) == sorted(known)
+    assert all(r.forecast_units >= 0 for r in rows)
+    error = sum(abs(r.forecast_units - float(known[r.product_id][1])) for r in rows)
+    assert error <= sum(abs(float(mean) - float(sold)) for mean, sold in known.values())

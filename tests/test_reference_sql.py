@@ -48,6 +48,8 @@ CASES = [
     (report_jobs.constraint_audit, report_jobs.CONSTRAINT_AUDIT_SQL),
     (report_jobs.orphan_sales, report_jobs.ORPHAN_SALES_SQL),
     (report_jobs.duplicate_user_accounts, report_jobs.DUPLICATE_USER_ACCOUNTS_SQL),
+    (report_jobs.sales_cube, report_jobs.SALES_CUBE_SQL),
+    (stream_jobs.merged_product_sales, stream_jobs.MERGED_PRODUCT_SALES_SQL),
     (change_jobs.cdc_unwrap, change_jobs.CDC_UNWRAP_SQL),
     (change_jobs.cdc_quarantine, change_jobs.CDC_QUARANTINE_SQL),
     (change_jobs.unmatched_stream_records, change_jobs.UNMATCHED_STREAM_RECORDS_SQL),
