@@ -13,7 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from salesflow.functions.payloads import decode_value, is_json_object, parse_image
 from salesflow.functions.scalar import day_from_text, utc_day
@@ -143,6 +143,63 @@ def current_rows(latest: DataFrame, payload: StructType, drop: Sequence[str] = (
     return latest.where(~F.col("deleted")).select("id", *cols)
 
 
+# ------------------------------------------------------------- repairs
+
+def field_updates(records: DataFrame, topic: str, fields: StructType) -> DataFrame:
+    """What a topic says last about each row id: ``deleted_at``, ``seen_at`` (its
+    last image) and, per field, the last image that carries it, as a struct of
+    place and value.  A date that cannot be read counts as not carried.  Malformed
+    records and those without an id in their key are left out."""
+    usable = tag_records(records.where(F.col("topic") == F.lit(topic))).where(
+        "reason IS NULL OR reason <> 'malformed'")
+    rows = usable.select(
+        record_key_id(F.col("key")).alias("id"), F.col("value").isNull().alias("deleted"),
+        F.struct("timestamp", "offset", "partition").alias("at"),
+        F.from_json(decode_value("value"), "map<string,string>").alias("doc"))
+
+    def last(field: StructField) -> Column:
+        text = F.try_element_at("doc", F.lit(field.name))
+        is_date = isinstance(field.dataType, DateType)
+        value = day_from_text(text) if is_date else text.try_cast(field.dataType)
+        carried = F.map_contains_key("doc", field.name) & (text.isNull() | value.isNotNull())
+        return F.max(F.when(carried, F.struct("at", value.alias("value")))).alias(field.name)
+
+    return rows.where("id IS NOT NULL").groupBy("id").agg(
+        F.max(F.when(F.col("deleted"), F.col("at"))).alias("deleted_at"),
+        F.max(F.when(~F.col("deleted"), F.col("at"))).alias("seen_at"),
+        *[last(f) for f in fields.fields if f.name != "id"])
+
+
+def repaired(lake: DataFrame, updates: DataFrame) -> DataFrame:
+    """Rows of a lake table before and after its updates: ``id, old, new``, each a
+    struct of the other fields, null where there is no such row."""
+    fields = [c for c in updates.columns if c not in ("id", "deleted_at", "seen_at")]
+    gone = F.col("deleted_at")
+
+    def new(name: str) -> Column:
+        update = F.col(name)
+        holds = update.isNotNull() & (gone.isNull() | (update["at"] > gone))
+        return F.when(holds, update["value"]).when(gone.isNull(), F.col("old")[name]).alias(name)
+
+    exists = gone.isNull() | F.coalesce(F.col("seen_at") > gone, F.lit(False))
+    return (lake.select("id", F.struct(*fields).alias("old")).join(updates, "id", "full_outer")
+            .select("id", "old", F.when(exists, F.struct(*map(new, fields))).alias("new")))
+
+
+def corrections(rows: DataFrame) -> DataFrame:
+    """One row per field that differs between ``old`` and ``new``, and one per
+    field of rows that are gone or added: ``id, change, field, lake_value, new_value``."""
+    change = (F.when(F.col("new").isNull(), "delete").when(F.col("old").isNull(), "insert")
+              .otherwise("update"))
+    values = F.array(*[F.struct(F.lit(f).alias("field"),
+                                F.col("old")[f].cast("string").alias("lake_value"),
+                                F.col("new")[f].cast("string").alias("new_value"))
+                       for f in rows.schema["old"].dataType.names])
+    return (rows.where("old IS NOT NULL OR new IS NOT NULL")
+            .select("id", change.alias("change"), F.inline(values))
+            .where("change <> 'update' OR NOT lake_value <=> new_value"))
+
+
 # ------------------------------------------------------------ envelopes
 
 def envelope_schema(image: StructType) -> StructType:

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import changes
 from salesflow.operators.asof import asof_join
-from salesflow.schemas import (INVENTORY_IMAGE, INVENTORY_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC,
-                               USER_IMAGE, USERS_TOPIC)
-from salesflow.session import new_run_dir
+from salesflow.schemas import (INVENTORY_IMAGE, INVENTORY_TOPIC, ORDER_DETAIL_TOPIC, ORDERS_TOPIC,
+                               PRODUCT_IMAGE, PRODUCTS_TOPIC, TABLE_SCHEMAS, USER_IMAGE,
+                               USERS_TOPIC)
+from salesflow.session import new_run_dir, shared_dir
 from salesflow.sources.changes import spread_records
 from salesflow.sources.lake import read_partitioned
 from salesflow.sources.tables import read_table
@@ -43,6 +44,28 @@ def accepted_records(spark: SparkSession, path: str) -> DataFrame:
     return stored.where(F.col("status") == F.lit("accepted")).drop("status", "reason")
 
 
+def repair_lake(spark: SparkSession, lake: dict[str, DataFrame], records: DataFrame,
+                out: str) -> DataFrame:
+    """Write the orders and details of ``lake`` with the updates and deletes of
+    the change topics to ``out``, and list every correction."""
+    shared_dir(spark)
+    found = []
+    for table, topic in (("car_orders", ORDERS_TOPIC), ("order_detail", ORDER_DETAIL_TOPIC)):
+        updates = changes.field_updates(records, topic, TABLE_SCHEMAS[table]).checkpoint()
+        rows = changes.repaired(lake[table], updates).where("new IS NOT NULL")
+        rows.select("id", "new.*").write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
+        changed = changes.repaired(lake[table].join(updates, "id", "left_semi"), updates)
+        found.append(changes.corrections(changed).select(F.lit(table).alias("table_name"), "*"))
+    return found[0].unionByName(found[1])
+
+
+def lake_change_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Every correction that the change topics make to the loaded orders and details."""
+    lake = {t: read_table(spark, root, t) for t in ("car_orders", "order_detail")}
+    return repair_lake(spark, lake, read_table(spark, root, "cdc_records"),
+                       f"{new_run_dir(spark, 'repair')}/lake")
+
+
 def unmatched_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Usable change records whose join partner never arrives."""
     records = spread_records(read_table(spark, root, "cdc_records"))
