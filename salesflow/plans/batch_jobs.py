@@ -191,13 +191,12 @@ def rebuild_day(spark: SparkSession, tables: dict[str, DataFrame], path: str, da
     return read_view_days(spark, path, day, schema=rows.schema).select(*PRODUCT_VIEW_COLUMNS)
 
 
-def rebuild_report_day(spark: SparkSession, source_root: str, day=DEFAULT_REPORT_DAY) -> DataFrame:
-    """Publish the whole history, then rebuild ``day`` from the current tables."""
+def rebuild_report_day(spark: SparkSession, source_root: str, day=DEFAULT_REPORT_DAY,
+                       path: str | None = None) -> DataFrame:
+    """Rebuild ``day`` of the product view at ``path`` (a new one by default) from
+    the current tables, reading no other day's orders."""
     t = {n: read_table(spark, source_root, n) for n in PRODUCT_TABLES}
-    path = f"{new_run_dir(spark, 'rebuild')}/serving/product_view"
-    write_view(product_view_for(t["car_orders"], t["order_detail"], t["products"],
-                                t["inventory"]), path)
-    return rebuild_day(spark, t, path, day)
+    return rebuild_day(spark, t, path or f"{new_run_dir(spark, 'rebuild')}/product_view", day)
 
 
 # Reference SQL (DuckDB, tables registered under their names) for the reports

@@ -61,16 +61,12 @@ def jdbc_max(spark: SparkSession, conn: JdbcConnection, table: str, key: str = "
 
 
 def write_jdbc(df: DataFrame, conn: JdbcConnection, table: str, keys: list[str] | None = None,
-               existing: DataFrame | None = None, string_type: str = "VARCHAR(255)") -> None:
+               existing: DataFrame | None = None) -> None:
     """Append ``df``; when ``keys`` and the ``existing`` rows are given, rows
     whose keys are already present are skipped (null-safe comparison)."""
     out = df
     if keys and existing is not None:
         cond = [df[k].eqNullSafe(existing[k]) for k in keys]
         out = df.join(existing.select(*keys), cond, "left_anti")
-    text_cols = [f.name for f in df.schema.fields if f.dataType.simpleString() == "string"]
     writer = out.write.format("jdbc").options(**conn.as_options()).option("dbtable", table)
-    if text_cols:
-        writer = writer.option("createTableColumnTypes",
-                               ", ".join(f"{c} {string_type}" for c in text_cols))
     writer.mode("append").save()
