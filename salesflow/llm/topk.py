@@ -149,7 +149,8 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
                 order = vi.argsort()
                 vi, vs = vi[order], vs.values.to_numpy().reshape(-1, width)[order]
                 score = exact_products(qs.values.to_numpy().reshape(-1, width), vs)
-                score[qi[:, None] == vi] = np.iinfo(np.int64).min
+                # The smallest number of all is its own negative and would sort first.
+                score[qi[:, None] == vi] = np.iinfo(np.int64).min + 1
                 best = (-score).argsort(axis=1, kind="stable")[:, :k]
                 found = np.take_along_axis(score, best, axis=1)
                 real = (vi[best] != qi[:, None]).ravel()

@@ -37,6 +37,13 @@ def test_equals_a_full_comparison(spark, spread):
     assert {tuple(r) for r in got.collect()} == brute(rows, 20)
 
 
+def test_all_of_the_best_in_one_block(spark):
+    rows = [(i, [0.6, 0.8]) for i in range(1, 31)] + [(40 + i, [0.8, -0.6]) for i in range(3)]
+    vectors = spark.createDataFrame([(i, v, 1, 2) for i, v in rows], SCHEMA)
+    got = top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    assert {tuple(r) for r in got.collect()} == brute(rows, 20)
+
+
 def test_few_or_no_vectors(spark):
     one = spark.createDataFrame([(20, [1.0], 1, 2)], SCHEMA)
     assert top_k(one, one).count() == 0
