@@ -113,3 +113,24 @@ def next_within(df: DataFrame, key: str, order: Sequence[Column | str], value: s
     return (joined.withColumn(out, F.when(F.col("__last"), F.col("__carry"))
                               .otherwise(F.col("__next")))
             .drop(_PART, _POS, "__next", "__last", "__carry"))
+
+
+def running_total(df: DataFrame, key: str, order: Sequence[Column | str], value: str,
+                  out: str, partitions: int | None = None) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over the earlier rows of the same
+    ``key`` in ``order`` (0 for a key's first row), without a per-key window.
+
+    ``key`` holds no NULL.  As in ``next_within``, a key with very many rows
+    spans several partitions, whose sums are carried over in a summary with one
+    row per partition and key.
+    """
+    laid = range_layout(df, [key, *order], partitions)
+    earlier = Window.partitionBy(_PART, key).orderBy(_POS).rowsBetween(
+        Window.unboundedPreceding, -1)
+    sums = laid.groupBy(_PART, key).agg(F.sum(value).alias("__sum"))
+    carry = sums.select(_PART, key, F.sum("__sum").over(
+        Window.partitionBy(key).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1))
+        .alias("__carry"))
+    return (laid.withColumn("__local", F.sum(value).over(earlier)).join(carry, [_PART, key])
+            .withColumn(out, F.coalesce("__local", F.lit(0)) + F.coalesce("__carry", F.lit(0)))
+            .drop(_PART, _POS, "__local", "__carry"))

@@ -208,3 +208,11 @@ def test_forecast_uses_the_past_only_and_beats_the_plain_mean(spark, data_dir):
     assert all(r.forecast_units >= 0 for r in rows)
     error = sum(abs(r.forecast_units - float(known[r.product_id][1])) for r in rows)
     assert error <= sum(abs(float(mean) - float(sold)) for mean, sold in known.values())
+
+
+def test_running_total_spans_partitions(spark):
+    from salesflow.operators.ranking import running_total
+    rows = [("a", i, i % 3) for i in range(60)] + [("b", i, 5) for i in range(3)]
+    df = spark.createDataFrame(rows, "k string, t int, v int").repartition(3)
+    got = {(r.k, r.t): r.before for r in running_total(df, "k", ["t"], "v", "before", 5).collect()}
+    assert got == {(k, t): sum(v for x, u, v in rows if x == k and u < t) for k, t, _ in rows}
