@@ -12,8 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.llm import (fingerprints, licenses, packing, pieces, pii, quality, simhash, topk,
-                           toxicity, warc)
+from salesflow.llm import (fingerprints, licenses, mixing, packing, pieces, pii, quality,
+                           resampling, simhash, topk, toxicity, warc)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -88,3 +88,15 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Digests of each document's subword ids and of the text they decode to."""
     return pieces.piece_digests(table(spark, folder, "documents"),
                                 tokenizer("piece_bpe_32k.model"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document a mix of all sources takes, in which the
+    sources weigh 1, 2 and 3 in turn and no text is read more than three times."""
+    return mixing.taken_words(table(spark, folder, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn by their likeness to the benchmark texts."""
+    return resampling.draw_like(table(spark, folder, "documents"),
+                                table(spark, folder, "benchmark"))
