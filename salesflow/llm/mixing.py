@@ -93,9 +93,10 @@ def draw_counts(sources: DataFrame, shard_slots: int, seed: int) -> DataFrame:
                             F.coalesce(F.sum("slots").over(after), F.lit(0)).alias("first"),
                             F.sum("slots").over(Window.partitionBy(F.lit(0))).alias("all"))
     step = F.lit(SLOTS_AT_ONCE)
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     parts = (ranges.where("slots > 0")
              .withColumn("at", F.explode(F.expr(f"sequence(0, slots - 1, {SLOTS_AT_ONCE})")))
-             .repartition("key", "at"))
+             .repartition(tasks, "key", "at"))
     place = permuted(F.col("first") + F.col("slot"), F.col("all"), F.lit(seed))
     return (parts.withColumn("slot", F.explode(F.sequence(
                 F.col("at"), F.least(F.col("at") + step, F.col("slots")) - 1)))
@@ -107,8 +108,10 @@ def drawn_blocks(sources: DataFrame, block: int, shard_slots: int, seed: int) ->
     """``(key, block, shard, slot, words)``: the block that each slot takes, and
     how many of its words.  ``slot`` counts a source's slots through all shards."""
     earlier = Window.partitionBy("key").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
+    # A count is a short row that turns into many slots, so counts are spread by number.
+    tasks = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     counts = draw_counts(sources, shard_slots, seed).withColumn(
-        "from", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
+        "from", F.coalesce(F.sum("n").over(earlier), F.lit(0))).repartition(tasks, "key", "shard")
     slots = (counts.select("key", "shard", F.explode(F.sequence(
                  F.col("from"), F.col("from") + F.col("n") - 1)).alias("slot"))
              .join(sources, "key")
