@@ -23,8 +23,19 @@ def decode_value(col: Column | str) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True for valid UTF-8 that is one object in braces, white space around it
-    allowed.  Spark's JSON functions ignore text after the first value."""
-    return F.is_valid_utf8(text) & text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+    allowed.
+
+    Spark's JSON functions ignore text after the first value.  Such text can only
+    follow if the first closing brace is not the last character; the text is then
+    read as an element of a list, which must have one element, and one more with
+    another behind it.
+    """
+    flat = text.rlike(r"^[ \t\r\n]*\{[^}]*\}[ \t\r\n]*$")
+    braces = text.rlike(r"(?s)^[ \t\r\n]*\{.*\}[ \t\r\n]*$")
+    alone = F.coalesce(
+        (F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1)
+        & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2), F.lit(False))
+    return F.is_valid_utf8(text) & (flat | (braces & alone))
 
 
 def _with_corrupt(schema: StructType) -> StructType:

@@ -228,7 +228,7 @@ def demand_forecast(orders: DataFrame, products: DataFrame, inventory: DataFrame
                      (F.datediff(F.lit(known), F.min("created_at")) + 1).alias("span"))
     daily = (past.join(F.broadcast(whole))
              .groupBy("product_id", "span")
-             .agg(F.sum(F.least("quantity", "most")).alias("units"))
+             .agg(F.sum(F.least(F.coalesce("quantity", F.lit(0)), "most")).alias("units"))
              .select("product_id", (F.col("units") / F.col("span")).alias("daily")))
     stock = inventory.select(F.col("id").alias("inventory_id"),
                              F.col("quantity").alias("inv_quantity"))

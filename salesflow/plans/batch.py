@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from salesflow.functions.scalar import shard_of
 from salesflow.operators.facts import (as_date, in_range, product_stock, sales_facts,
                                        user_profiles)
-from salesflow.operators.ingest import IngestResult, Marks, ingest_table
+from salesflow.operators.ingest import (SHARDED_TABLES, IngestResult, Marks, above_marks,
+                                        ingest_table, lake_marks, marks_of)
 from salesflow.operators.views import product_view, user_view
 from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS, with_load_date
+from salesflow.session import shared_dir
 from salesflow.sources.lake import read_lake, read_partitioned, replace_days, replace_partitions
 from salesflow.sources.tables import read_table
 
@@ -150,24 +152,57 @@ class CatchUp:
     days: list[dt.date]
 
 
+def covered_log(serving_root: str, table: str) -> str:
+    return f"{serving_root.rstrip('/')}/_covered/{table}"
+
+
+def record_covered(spark: SparkSession, serving_root: str, table: str, marks: Marks,
+                   as_of: dt.date | str) -> None:
+    """Note that the views cover the lake rows of ``table`` up to ``marks``."""
+    spark.createDataFrame([(m, as_date(as_of)) for m in marks.values()],
+                          "mark bigint, load_date date") \
+        .coalesce(1).write.mode("append").parquet(covered_log(serving_root, table))
+
+
+def uncovered_rows(spark: SparkSession, lake_root: str, serving_root: str, table: str) -> DataFrame:
+    """Lake rows that no finished catch-up has brought into the views."""
+    log_rows = spark.read.parquet(covered_log(serving_root, table))
+    since = log_rows.agg(F.max("load_date")).first()[0]
+    rows = lake_table(spark, lake_root, table)
+    recent = rows if since is None else rows.where(F.col("load_date") >= F.lit(since))
+    return above_marks(recent, table, marks_of(log_rows, table, "mark"),
+                       lake_marks(spark, lake_root, table))
+
+
 def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root: str,
              as_of: dt.date | str = DEFAULT_LOAD_DAY) -> CatchUp:
     """A nightly run that also mends earlier days: append what every shard
     committed since the last load, then replace exactly the days that the new
-    rows touch in both views.  Other days keep their rows."""
+    rows touch in both views.  Other days keep their rows.
+
+    What the views cover is noted beside them, by the first run before it loads
+    anything and by each run once both views are written.  So a run that stops in
+    between leaves its days to the next one.
+    """
+    shared_dir(spark)
+    for table in SHARDED_TABLES:
+        if read_partitioned(spark, covered_log(serving_root, table)) is None:
+            record_covered(spark, serving_root, table, lake_marks(spark, lake_root, table), as_of)
     loads = load_lake(spark, source_root, lake_root, as_of)
     lake = {t: lake_table(spark, lake_root, t) for t in SOURCE_TABLES}
     appended = {t: r.rows_written for t, r in loads.items()}
-    days = touched_days(lake["car_orders"], lake["order_detail"],
-                        loads["car_orders"].rows(spark, as_of),
-                        loads["order_detail"].rows(spark, as_of))
+    new = {t: uncovered_rows(spark, lake_root, serving_root, t) for t in SHARDED_TABLES}
+    days = touched_days(lake["car_orders"], lake["order_detail"], new["car_orders"],
+                        new["order_detail"])
     if days:
         orders = lake["car_orders"].where(F.col("created_at").isin(days))
-        facts = dated_facts(orders, lake["order_detail"])
+        facts = dated_facts(orders, lake["order_detail"]).checkpoint()
         root = serving_root.rstrip("/")
         write_view(product_view(facts, product_stock(lake["products"], lake["inventory"])),
                    f"{root}/product_view")
         write_view(user_view(facts, user_profiles(lake["users"], lake["user_detail"])),
                    f"{root}/user_view")
+    for table in SHARDED_TABLES:
+        record_covered(spark, serving_root, table, lake_marks(spark, lake_root, table), as_of)
     log.info("caught up: rows appended %s, days replaced %s", appended, days)
     return CatchUp(appended, days)

@@ -210,6 +210,17 @@ def test_forecast_uses_the_past_only_and_beats_the_plain_mean(spark, data_dir):
     assert error <= sum(abs(float(mean) - float(sold)) for mean, sold in known.values())
 
 
+def test_forecast_counts_no_units_without_a_quantity(spark):
+    from salesflow.operators.analytics import demand_forecast
+    from salesflow.schemas import CAR_ORDERS, INVENTORY, PRODUCTS
+    day = dt.date(2026, 10, 25)
+    orders = spark.createDataFrame([(1, 7, None, day), (2, 7, None, day), (3, 8, 2, day)], CAR_ORDERS)
+    products = spark.createDataFrame([(i, None, None, None, None, 1, None) for i in (7, 8)], PRODUCTS)
+    stock = spark.createDataFrame([(1, 50)], INVENTORY)
+    got = demand_forecast(orders, products, stock, day, 14).collect()
+    assert {r.product_id: r.forecast_units for r in got} == {7: 0.0, 8: 28.0}
+
+
 def test_running_total_spans_partitions(spark):
     from salesflow.operators.ranking import running_total
     rows = [("a", i, i % 3) for i in range(60)] + [("b", i, 5) for i in range(3)]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from salesflow.operators.ingest import high_water_mark, ingest_table
 from salesflow.schemas import CAR_ORDERS
 
-A1, A2, A3 = dt.date(2026, 11, 9), dt.date(2026, 11, 10), dt.date(2026, 11, 11)
+A1, A2, A3, A4 = (dt.date(2026, 11, n) for n in (9, 10, 11, 12))
 
 
 def orders(spark, ids):
@@ -100,7 +101,8 @@ def test_every_shard_has_its_own_mark(spark, scratch_dir):
     assert lake_rows(spark, lake).count() == 6
 
 
-def test_catch_up_replaces_only_touched_days(spark, scratch_dir):
+def test_catch_up_replaces_only_touched_days(spark, scratch_dir, monkeypatch):
+    from salesflow.plans import batch
     from salesflow.plans.batch import catch_up
     from salesflow.schemas import INVENTORY, ORDER_DETAIL, PRODUCTS, USER_DETAIL, USERS
     block, d1, d2, d3 = 10**10, dt.date(2026, 10, 1), dt.date(2026, 10, 2), dt.date(2026, 10, 3)
@@ -136,3 +138,16 @@ def test_catch_up_replaces_only_touched_days(spark, scratch_dir):
         assert sorted(map(tuple, rows.collect())) == [(d1, 1, 10), (d2, 14, 140), (d3, 16, 160)]
     idle = catch_up(spark, two, lake, serving, A3)
     assert idle.days == [] and not any(idle.appended.values())
+    # A run that stops between the load and the views leaves its days to the next one.
+    three = source("three", [*first_orders, (3, 7, 8, d2), (block + 2, 7, 16, d3), (4, 7, 32, d1)],
+                   [*first_details, detail(3, 3, 80), detail(block + 2, block + 2, 160),
+                    detail(4, 4, 320)])
+    monkeypatch.setattr(batch, "touched_days", None)
+    with pytest.raises(TypeError):
+        catch_up(spark, three, lake, serving, A3)
+    monkeypatch.undo()
+    mended = catch_up(spark, three, lake, serving, A4)
+    assert mended.days == [d1] and not any(mended.appended.values())
+    rows = spark.read.parquet(f"{serving}/product_view").where(F.col("report_date") == d1)
+    assert [(r.sold, r.revenue) for r in rows.collect()] == [(33, 330)]
+    assert catch_up(spark, three, lake, serving, A4).days == []

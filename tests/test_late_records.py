@@ -65,11 +65,13 @@ def test_stray_quotes_carriage_returns_and_long_fields():
 def test_one_rule_for_valid_json(spark):
     good = order(1, 0, 0)
     rows = [good[:1] + (value,) + good[2:] for value in (
-        b"\n\t " + good[1] + b" \r\n", good[1] + b" xyz", b"[1]")]
+        b"\n\t " + good[1] + b" \r\n", good[1][:-1] + b', "note": {"a": "}{"} }',
+        good[1] + b" xyz", b"[1]", good[1] + b" {}", good[1] + b" x}", good[1] + b", {}",
+        good[1] + b', "w": {}', good[1] + b"], {}", good[1] + b",0] }")]
     records = spark.createDataFrame(rows, CDC_RECORDS)
-    assert [r.order_id for r in changes.order_events(records).collect()] == [1, None, None]
+    assert [r.order_id for r in changes.order_events(records).collect()] == [1, 1] + [None] * 8
     assert [r.reason for r in changes.tag_records(records).collect()] == [
-        None, "malformed", "malformed"]
+        None, None, *["malformed"] * 8]
 
 
 def test_large_batches_and_days_are_several_files(spark, scratch_dir):
