@@ -14,7 +14,7 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from salesflow.functions.scalar import full_name
+from salesflow.functions.scalar import full_name, shard_of
 
 
 def sales_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
@@ -80,3 +80,18 @@ def with_run_stamp(df: DataFrame, name: str, at=None) -> DataFrame:
     whole run (``at``), or the query's own timestamp when ``at`` is None."""
     value = F.current_timestamp() if at is None else F.lit(at)
     return df.withColumn(name, value)
+
+
+def order_id_ranges(orders: DataFrame, block: int = 10_000_000_000) -> list[tuple[int, int]]:
+    """Smallest and largest order id per shard of ``orders`` (one row per
+    shard reaches the driver)."""
+    rows = (orders.groupBy(shard_of("id", block).alias("shard"))
+            .agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
+    return sorted((int(r["lo"]), int(r["hi"])) for r in rows if r["lo"] is not None)
+
+
+def within_ranges(column: str, ranges: list[tuple[int, int]]):
+    cond = F.lit(False)
+    for lo, hi in ranges:
+        cond = cond | F.col(column).between(F.lit(lo), F.lit(hi))
+    return cond

@@ -10,9 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.functions.scalar import shard_of
-from salesflow.operators.facts import (as_date, in_range, product_stock, sales_facts,
-                                       user_profiles)
+from salesflow.operators.facts import (as_date, in_range, order_id_ranges, product_stock,
+                                       sales_facts, user_profiles, within_ranges)
 from salesflow.operators.ingest import (SHARDED_TABLES, IngestResult, Marks, above_marks,
                                         ingest_table, lake_marks, marks_of)
 from salesflow.operators.views import product_view, user_view
@@ -43,21 +42,6 @@ def lake_table(spark: SparkSession, lake_root: str, table: str) -> DataFrame:
     return df if df is not None else spark.createDataFrame([], schema)
 
 
-def order_id_ranges(orders: DataFrame, block: int = 10_000_000_000) -> list[tuple[int, int]]:
-    """Smallest and largest order id per shard of ``orders`` (one row per
-    shard reaches the driver)."""
-    rows = (orders.groupBy(shard_of("id", block).alias("shard"))
-            .agg(F.min("id").alias("lo"), F.max("id").alias("hi")).collect())
-    return sorted((int(r["lo"]), int(r["hi"])) for r in rows if r["lo"] is not None)
-
-
-def within_ranges(column: str, ranges: list[tuple[int, int]]):
-    cond = F.lit(False)
-    for lo, hi in ranges:
-        cond = cond | F.col(column).between(F.lit(lo), F.lit(hi))
-    return cond
-
-
 def dated_facts(orders: DataFrame, details: DataFrame, first=None, last=None,
                 date_col: str = "created_at") -> DataFrame:
     """Facts of the report days in [first, last], with ``report_date``.

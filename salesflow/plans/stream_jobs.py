@@ -26,7 +26,7 @@ from salesflow.session import new_run_dir, shared_dir
 from salesflow.sources.lake import read_partitioned
 from salesflow.sources.changes import read_record_log_stream, spread_records, stage_replay
 from salesflow.sources.tables import read_table, table_path
-from salesflow.streaming import dedup, joins, speed, upsert
+from salesflow.streaming import corrected, dedup, joins, soldout, speed, upsert
 from salesflow.streaming.runner import run_to_completion, start_to_parquet
 
 REPLAY_SLICES = 6
@@ -71,10 +71,10 @@ def cdc_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 def _upsert_job(spark: SparkSession, root: str, topic: str, payload, name: str) -> DataFrame:
     run = new_run_dir(spark, name)
-    q = upsert.start_upsert(_records_stream(spark, root), topic, payload, f"{run}/log",
-                            f"{run}/checkpoint")
-    run_to_completion(q)
-    return upsert.current_state(spark, f"{run}/log", payload)
+    table = upsert.state_table(f"{run}/table", payload)
+    run_to_completion(upsert.start_upsert(_records_stream(spark, root), topic, table,
+                                          f"{run}/checkpoint"))
+    return upsert.current_state(spark, table)
 
 
 def cdc_upsert_orders(spark: SparkSession, root: str) -> DataFrame:
@@ -90,6 +90,23 @@ def cdc_upsert_order_detail(spark: SparkSession, root: str) -> DataFrame:
     return rows.select("id", "order_id", "payment", "total", "user_id")
 
 
+def corrected_speed_view(spark: SparkSession, root: str) -> DataFrame:
+    """Live sales totals in which updates replace and deletes take back earlier sales."""
+    run = new_run_dir(spark, "corrected")
+    run_to_completion(corrected.start_corrected(_records_stream(spark, root), f"{run}/view",
+                                                f"{run}/checkpoint"))
+    return corrected.corrected_totals(spark, f"{run}/view", _static_stock(spark, root)())
+
+
+def sold_out_alerts(spark: SparkSession, root: str) -> DataFrame:
+    """Products whose stock the streamed orders use up, with the order that did it."""
+    run = new_run_dir(spark, "sold-out")
+    stock = _static_stock(spark, root)().select("product_id", F.col("inv_quantity").alias("stock"))
+    run_to_completion(soldout.start_alerts(_records_stream(spark, root), lambda: stock,
+                                           f"{run}/view", f"{run}/checkpoint"))
+    return soldout.alerts(spark, f"{run}/view")
+
+
 def merged_product_sales(spark: SparkSession, root: str, covered: str = "2026-11-01") -> DataFrame:
     """One product view without a gap: days up to ``covered`` from the batch
     tables, later days from the current state of the change topics."""
@@ -271,6 +288,28 @@ CDC_UPSERT_ORDER_DETAIL_SQL = _upsert_sql(
     "id, CAST(txt->>'$.order_id' AS BIGINT) AS order_id, txt->>'$.payment' AS payment, "
     "CAST(txt->>'$.total' AS BIGINT) AS total, CAST(txt->>'$.user_id' AS BIGINT) AS user_id")
 
+CORRECTED_SPEED_VIEW_SQL = f"""
+SELECT o.product_id, p.make, p.model, p.category, d.payment, i.quantity AS inv_quantity,
+       COUNT(*) AS n_sales, CAST(SUM(o.quantity) AS BIGINT) AS sold,
+       CAST(SUM(d.total) AS BIGINT) AS revenue
+FROM ({CDC_UPSERT_ORDERS_SQL}) o JOIN ({CDC_UPSERT_ORDER_DETAIL_SQL}) d ON d.order_id = o.id
+JOIN products p ON o.product_id = p.id JOIN inventory i ON p.inventory_id = i.id
+GROUP BY o.product_id, p.make, p.model, p.category, d.payment, i.quantity
+"""
+
+SOLD_OUT_ALERTS_SQL = f"""
+WITH firsts AS (
+  SELECT * FROM ({USABLE_ORDERS_SQL})
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY "timestamp", "partition", "offset") = 1),
+running AS (
+  SELECT f.*, i.quantity AS stock, SUM(coalesce(f.quantity, 0)) OVER (
+           PARTITION BY f.product_id ORDER BY "timestamp", "partition", "offset") AS units
+  FROM firsts f JOIN products p ON f.product_id = p.id JOIN inventory i ON p.inventory_id = i.id)
+SELECT product_id, stock, order_id, "timestamp" AS sold_out_at, CAST(units AS BIGINT) AS units
+FROM running WHERE units >= stock
+QUALIFY ROW_NUMBER() OVER (PARTITION BY product_id ORDER BY "timestamp", "partition", "offset") = 1
+"""
+
 STREAM_JOIN_BOUNDED_SQL = f"""
 SELECT o."partition" AS order_partition, o."offset" AS order_offset,
        d."partition" AS detail_partition, d."offset" AS detail_offset,

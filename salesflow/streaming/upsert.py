@@ -1,13 +1,9 @@
 """Current-state tables maintained from a change topic.
 
-Each micro-batch reduces its records to the latest record per id (largest
-timestamp, then offset) and appends that reduction to a change log
-partitioned by batch id; a replayed batch replaces its own partition, so a
-restart never applies a batch twice.  The current state is the latest log
-entry per id, without ids whose latest entry is a tombstone.  The reduction
-is associative, so any split of the records into batches gives the same
-state.  ``compact`` folds the log into a snapshot so that readers do not
-re-reduce the whole history.
+Each micro-batch is one version of a keyed table: the latest record per id
+(largest timestamp, then offset) replaces the row, and a tombstone deletes it.
+Any split of the records into batches gives the same table, and a batch that is
+replayed after a restart changes nothing.
 """
 
 from __future__ import annotations
@@ -15,13 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructType, TimestampType
 
 from salesflow.functions.payloads import decode_value, parse_image
-from salesflow.operators.changes import current_rows, record_key_id, reduce_latest
-from salesflow.sources.lake import read_partitioned, replace_partitions
+from salesflow.operators.changes import record_key_id
+from salesflow.sources.keyed import KeyedTable
 from salesflow.streaming.runner import start_foreach_batch
 
+RECORD_TIME = StructType().add("timestamp", TimestampType()).add("offset", LongType())
+
 
 def change_candidates(records: DataFrame, topic: str, payload: StructType) -> DataFrame:
     """Tombstones and parsable images of ``topic`` keyed by the record key's id."""
@@ -32,53 +30,27 @@ def change_candidates(records: DataFrame, topic: str, payload: StructType) -> Da
             .where((F.col("deleted") | F.col("image").isNotNull()) & F.col("id").isNotNull()))
 
 
-def start_upsert(records: DataFrame, topic: str, payload: StructType, log_path: str,
-                 checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Maintain the change log of ``topic`` from a record stream."""
-    cand = change_candidates(records, topic, payload)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        reduced = reduce_latest(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(reduced, log_path, "batch_id")
-
-    return start_foreach_batch(cand, write, checkpoint, available_now)
-
-
-def current_state(spark: SparkSession, log_path: str, payload: StructType,
-                  snapshot_path: str | None = None) -> DataFrame:
-    """Current rows: the latest entry per id over the snapshot (if any) and
-    the log batches after it."""
-    log = read_partitioned(spark, log_path)
-    parts = []
-    through = None
-    if snapshot_path:
-        snap = read_partitioned(spark, snapshot_path)
-        if snap is not None:
-            through = snap.agg(F.max("through_batch")).first()[0]
-            parts.append(snap.where(F.col("through_batch") == F.lit(through))
-                         .select("id", "timestamp", "offset", "deleted", "image"))
-    if log is not None:
-        entries = log if through is None else log.where(F.col("batch_id") > F.lit(through))
-        parts.append(entries.select("id", "timestamp", "offset", "deleted", "image"))
-    if not parts:
-        return spark.createDataFrame([], StructType([f for f in payload.fields]))
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
-    return current_rows(reduce_latest(merged), payload)
-
-
-def compact(spark: SparkSession, log_path: str, snapshot_path: str) -> int:
-    """Fold the log into a new snapshot version; returns the last batch folded."""
-    log = spark.read.parquet(log_path)
-    through = log.agg(F.max("batch_id")).first()[0]
-    snap = read_partitioned(spark, snapshot_path)
-    parts = [log.select("id", "timestamp", "offset", "deleted", "image")]
-    if snap is not None:
-        last = snap.agg(F.max("through_batch")).first()[0]
-        parts.append(snap.where(F.col("through_batch") == F.lit(last))
-                     .select("id", "timestamp", "offset", "deleted", "image"))
-    merged = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
-    (reduce_latest(merged).withColumn("through_batch", F.lit(int(through)).cast("long"))
-     .write.mode("append").partitionBy("through_batch").parquet(snapshot_path))
-    return int(through)
+def state_table(path: str, payload: StructType) -> KeyedTable:
+    """The current-state table of a topic whose row images are ``payload``."""
+    return KeyedTable(path, RECORD_TIME, payload)
+
+
+def fold_changes(records: DataFrame, topic: str, table: KeyedTable, batch_id: int) -> None:
+    """Bring the records of ``topic`` in one micro-batch into its table."""
+    found = change_candidates(records, topic, table.image)
+    table.fold(found.select("id", F.struct("timestamp", "offset").alias("at"), "image"), batch_id)
+
+
+def start_upsert(records: DataFrame, topic: str, table: KeyedTable, checkpoint: str,
+                 available_now: bool = True) -> StreamingQuery:
+    """Maintain the current-state table of ``topic`` from a record stream."""
+    def fold(batch: DataFrame, batch_id: int) -> None:
+        fold_changes(batch, topic, table, batch_id)
+
+    return start_foreach_batch(records, fold, checkpoint, available_now)
+
+
+def current_state(spark: SparkSession, table: KeyedTable) -> DataFrame:
+    """The rows that the table holds now, one column per field."""
+    fields = [F.col("image")[f.name].alias(f.name) for f in table.image.fields if f.name != "id"]
+    return table.rows(spark, table.newest(spark)).select("id", *fields)

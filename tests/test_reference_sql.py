@@ -64,6 +64,8 @@ CASES = [
     (stream_jobs.cdc_dedup, stream_jobs.CDC_DEDUP_SQL),
     (stream_jobs.cdc_upsert_orders, stream_jobs.CDC_UPSERT_ORDERS_SQL),
     (stream_jobs.cdc_upsert_order_detail, stream_jobs.CDC_UPSERT_ORDER_DETAIL_SQL),
+    (stream_jobs.corrected_speed_view, stream_jobs.CORRECTED_SPEED_VIEW_SQL),
+    (stream_jobs.sold_out_alerts, stream_jobs.SOLD_OUT_ALERTS_SQL),
     (stream_jobs.stream_join_bounded, stream_jobs.STREAM_JOIN_BOUNDED_SQL),
     (stream_jobs.hourly_sales_stream, stream_jobs.HOURLY_SALES_STREAM_SQL),
     (stream_jobs.speed_layer_stream, stream_jobs.SPEED_LAYER_STREAM_SQL),

@@ -161,24 +161,31 @@ def test_speed_layer_with_a_gap_bound(spark, scratch_dir):
     assert [(r.sold, r.revenue) for r in got] == [(2, 100)]
 
 
-def test_upsert_compaction_keeps_the_state(spark, scratch_dir):
+def test_upserts_keep_one_row_per_id_and_rewrite_few_buckets(spark, scratch_dir):
     from salesflow.schemas import ORDER_PAYLOAD
+    from salesflow.sources.keyed import KeyedTable
     from salesflow.streaming import upsert
-    first = [order(1, 0, 0), order(2, 0, 1), order(3, 0, 2)]
-    later = [order(1, 5, 3, quantity=4),
-             (json.dumps({"id": 2}).encode(), None, ORDERS_TOPIC, 0, 4,
-              T0 + dt.timedelta(minutes=6), 0)]
-    log, snap = f"{scratch_dir}/log", f"{scratch_dir}/snapshot"
+
+    def gone(i, minutes, offset):
+        return (json.dumps({"id": i}).encode(), None, ORDERS_TOPIC, 0, offset,
+                T0 + dt.timedelta(minutes=minutes), 0)
+
+    table = KeyedTable(f"{scratch_dir}/table", upsert.RECORD_TIME, ORDER_PAYLOAD, block=10)
     src = f"{scratch_dir}/records"
-    spark.createDataFrame(first, CDC_RECORDS).coalesce(1).write.parquet(src)
-    run_to_completion(upsert.start_upsert(read_record_log_stream(spark, src), ORDERS_TOPIC,
-                                          ORDER_PAYLOAD, log, f"{scratch_dir}/ck"))
-    upsert.compact(spark, log, snap)
-    spark.createDataFrame(later, CDC_RECORDS).coalesce(1).write.mode("append").parquet(src)
-    run_to_completion(upsert.start_upsert(read_record_log_stream(spark, src), ORDERS_TOPIC,
-                                          ORDER_PAYLOAD, log, f"{scratch_dir}/ck"))
-    with_snap = upsert.current_state(spark, log, ORDER_PAYLOAD, snap)
-    without = upsert.current_state(spark, log, ORDER_PAYLOAD)
-    expect = [(1, 4), (3, 1)]
-    assert sorted((r.id, r.quantity) for r in with_snap.collect()) == expect
-    assert sorted((r.id, r.quantity) for r in without.collect()) == expect
+    batches = [[order(1, 0, 0), order(2, 0, 1), order(3, 0, 2), order(25, 0, 3)],
+               [order(1, 5, 4, quantity=4), gone(2, 6, 5), order(3, -5, 6, quantity=9)],
+               [order(2, 3, 7, quantity=8), order(31, 7, 8)]]
+    expect = [{1: 1, 2: 1, 3: 1, 25: 1}, {1: 4, 3: 1, 25: 1}, {1: 4, 3: 1, 25: 1, 31: 1}]
+    for n, rows in enumerate(batches):
+        spark.createDataFrame(rows, CDC_RECORDS).coalesce(1).write.mode("append").parquet(src)
+        run_to_completion(upsert.start_upsert(read_record_log_stream(spark, src), ORDERS_TOPIC,
+                                              table, f"{scratch_dir}/ck"))
+        state = upsert.current_state(spark, table).collect()
+        assert sorted((r.id, r.quantity) for r in state) == sorted(expect[n].items())
+    # The second batch left the bucket of id 25 alone, and every version stays readable.
+    written = spark.read.parquet(f"{table.path}/data/1")
+    assert {(r.bucket, r.id) for r in written.collect()} == {(0, 1), (0, 2), (0, 3)}
+    for n, rows in enumerate(expect):
+        assert {r.id: r.image.quantity for r in table.rows(spark, n).collect()} == rows
+    assert [(r.id, r.before.quantity, r.after and r.after.quantity)
+            for r in table.changes(spark, 1).orderBy("id").collect()] == [(1, 1, 4), (2, 1, None)]
