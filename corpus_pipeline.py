@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from salesflow.llm import packing, pii, quality, simhash, toxicity
+from salesflow.llm.common import text_score
 from salesflow.llm.queries import table, tokenizer
 from salesflow.session import new_run_dir
 
@@ -18,15 +19,13 @@ from salesflow.session import new_run_dir
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality classifier does not reject."""
     model = quality.fit_quality(docs, table(spark, sf_dir, "labels"))
-    scored = quality.score_quality(docs, model)
-    return scored.where("predicted = 1").select(*docs.columns)
+    return docs.where(text_score(model) >= 0.3)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier does not reject."""
     model = toxicity.fit_toxicity(docs, table(spark, sf_dir, "labels"))
-    scored = toxicity.score_toxicity(docs, model)
-    return scored.where("predicted = 0").select(*docs.columns)
+    return docs.where(text_score(model) < 0.5)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -127,10 +127,8 @@ class Calibration:
         return self._sigmoid(self._rows(features) @ self.weights)
 
 
-def with_scores(docs: DataFrame, model, threshold: float) -> DataFrame:
-    """All columns of ``docs`` with ``held_out``, ``score`` (of ``model`` for the
-    whole text) and ``predicted``, 1 if the score reaches ``threshold``."""
-
+def text_score(model, text: str = "text") -> Column:
+    """The score that ``model`` gives to each whole text."""
     @F.arrow_udf("double")
     def score(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for column in columns:
@@ -138,7 +136,13 @@ def with_scores(docs: DataFrame, model, threshold: float) -> DataFrame:
             found = [model.score(texts_of(part)) for part in slabs([texts])]
             yield pa.array(np.concatenate(found) if found else np.zeros(0), pa.float64())
 
+    return score(F.col(text).cast("string"))
+
+
+def with_scores(docs: DataFrame, model, threshold: float) -> DataFrame:
+    """All columns of ``docs`` with ``held_out``, ``score`` (of ``model`` for the
+    whole text) and ``predicted``, 1 if the score reaches ``threshold``.  These
+    replace columns of the same names; to keep them, filter by ``text_score``."""
     own = [c for c in docs.columns if c not in ("held_out", "score", "predicted")]
-    scored = docs.select(*own, held_out("doc_id").alias("held_out"),
-                         score(F.col("text").cast("string")).alias("score"))
+    scored = docs.select(*own, held_out("doc_id").alias("held_out"), text_score(model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))

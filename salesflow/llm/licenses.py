@@ -33,19 +33,40 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Opening sentences of common license notices, which may vary a little.
+#: Sentences of common license notices and texts, which may vary a little.
 NOTICES = {
     "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
     "software and associated documentation files": "mit",
+    "The above copyright notice and this permission notice shall be included in all copies or "
+    "substantial portions of the Software": "mit",
+    "SPDX-License-Identifier: MIT": "mit",
     "Licensed under the Apache License, Version 2.0; you may not use this file except in "
     "compliance with the License": "apache-2",
+    "distributed under the License is distributed on an \"AS IS\" BASIS, WITHOUT WARRANTIES OR "
+    "CONDITIONS OF ANY KIND": "apache-2",
+    "SPDX-License-Identifier: Apache": "apache-2",
     "Redistribution and use in source and binary forms, with or without modification, are "
     "permitted provided that the following conditions are met": "bsd",
+    "Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer": "bsd",
+    "licensed under the BSD License": "bsd",
+    "SPDX-License-Identifier: BSD": "bsd",
     "This program is free software: you can redistribute it and/or modify it under the terms of "
     "the GNU General Public License": "gpl",
+    "licensed under the GNU General Public License": "gpl",
+    "SPDX-License-Identifier: GPL": "gpl",
+    "licensed under the GNU Lesser General Public License": "lgpl",
+    "GNU Lesser General Public License": "lgpl",
+    "SPDX-License-Identifier: LGPL": "lgpl",
+    "GNU Affero General Public License": "agpl",
+    "This Source Code Form is subject to the terms of the Mozilla Public License": "mpl",
+    "licensed under the Mozilla Public License": "mpl",
+    "SPDX-License-Identifier: MPL": "mpl",
     "This work is licensed under a Creative Commons Attribution-NonCommercial International "
     "License": "cc-by-nc",
     "This work is licensed under a Creative Commons Attribution International License": "cc-by",
+    "licensed under a Creative Commons Attribution-ShareAlike": "cc-by-sa",
+    "licensed under CC BY-SA": "cc-by-sa",
 }
 RUN = 3            # words hashed together
 SLACK = 2          # diagonals this near belong to one span

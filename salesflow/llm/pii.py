@@ -2,7 +2,7 @@
 
 Addresses, card and phone numbers that match their format are the seeds.  The
 words around them are lexical patterns.  A bipartite graph joins each pattern to
-the identifier-like strings (with a digit or an @) that it was seen with, and
+the identifier-like strings (with a digit, an @, or a dot within) that it was seen with, and
 Spark scores both sides in turn: a pattern is as trustworthy as the strings it
 holds, a string as likely an identifier as its patterns say.  Strings of no known
 format that stand in trusted patterns are reported as well, so that a misspelt
@@ -38,7 +38,9 @@ DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-TELLING = re.compile(r"[0-9@]\S*")
+#: What makes a string look like an identifier: a digit, an @ or a word for it in
+#: brackets, or a dot within a name.
+TELLING = re.compile(r"(?:[0-9@]|[\[({]\s?[Aa][Tt]\s?[\])}]|(?<=\w)\.(?=[A-Za-z]{2}))\S*")
 WORD = re.compile(r"[^\W\d_]+")
 AROUND = 60            # characters searched for the words around an identifier
 ROUNDS = 3
@@ -157,15 +159,14 @@ def trusted_patterns(edges: DataFrame, least_seeds: int = LEAST_SEEDS, trusted:
     return believed.where(F.col("trust") >= trusted).select("pattern", "kind", "trust")
 
 
-def find_personal_data(docs: DataFrame) -> DataFrame:
+def find_personal_data(docs: DataFrame, name: str | None = None) -> DataFrame:
     """``docs``' rows as ``(row, doc_id, n_chars, base, spans)``: the seeds and
     all spans, each a list of (kind, start, end) by kind and start, where kind
-    counts through KINDS and places are code points.  A ``row`` column of
-    ``docs`` names the rows, else they are numbered."""
+    counts through KINDS and places are code points.  ``row`` is the column ``name``
+    of ``docs``, in which equal values stand for equal texts, else a number."""
     shared_dir(docs.sparkSession)
-    if "row" not in docs.columns:
-        docs = docs.withColumn("row", F.monotonically_increasing_id())
-    found = scan(docs).checkpoint(eager=True)
+    row = F.monotonically_increasing_id() if name is None else F.col(name)
+    found = scan(docs.select(row.alias("row"), "doc_id", "text")).checkpoint(eager=True)
     seen = (found.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
             .withColumn("pattern", F.explode("patterns")).drop("patterns"))
     patterns = trusted_patterns(seen.select("pattern", "string", "kind"))
@@ -205,7 +206,7 @@ def redact(docs: DataFrame) -> DataFrame:
     # Equal texts of one id have equal spans, so the pair's hash names a row.
     keyed = docs.withColumn("__row", F.sha2(F.concat_ws(
         " ", F.coalesce(F.col("doc_id").cast("string"), F.lit("-")), "text"), 256))
-    found = (find_personal_data(keyed.select(F.col("__row").alias("row"), "doc_id", "text"))
+    found = (find_personal_data(keyed, "__row")
              .where(F.size("spans") > 0).select(F.col("row").alias("__row"),
                                                 F.col("spans").alias("__spans"))
              .dropDuplicates(["__row"]))

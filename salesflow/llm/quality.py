@@ -9,14 +9,15 @@ becomes a probability by logistic calibration on labelled texts that no
 dictionary has seen.
 
 Null texts count as empty and get a score like any other.  Without labelled
-texts of both classes every score is the share of good labels.
+texts of both classes, or with too short ones, every score is the share of good labels.
 """
 
 from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
-from zstandard import DICT_TYPE_FULLDICT, ZstdCompressionDict, ZstdCompressor, train_dictionary
+from zstandard import (DICT_TYPE_FULLDICT, ZstdCompressionDict, ZstdCompressor, ZstdError,
+                       train_dictionary)
 
 from salesflow.llm.common import Calibration, LabelledSample, labelled_sample, with_scores
 
@@ -46,7 +47,10 @@ class QualityModel:
         if min(map(len, parts)) < LEAST_BLOCKS or len(set(sample.labels[rest])) < 2:
             return
         size = min(DICTIONARY, min(sum(map(len, p)) for p in parts) // 2)
-        self.dictionaries = [train_dictionary(size, p).as_bytes() for p in parts]
+        try:
+            self.dictionaries = [train_dictionary(size, p).as_bytes() for p in parts]
+        except ZstdError:  # the texts are too short to have anything in common
+            return
         self.calibration = Calibration(self.features([sample.texts[i] for i in rest]),
                                        sample.labels[rest], sample.share)
 

@@ -28,7 +28,7 @@ from salesflow.llm.common import (Calibration, LabelledSample, WordCache, labell
 WORD = re.compile(r"[^\W\d_]+")
 WORDS, TRIGRAMS = 1 << 15, 1 << 13   # embedding rows; trigram 0 stays zero
 DIM, HIDDEN = 8, 8
-WINDOW, STRIDE = 24, 16
+WINDOW, STRIDE, WINDOWS_AT_ONCE = 24, 16, 2048
 EPOCHS, TEXTS_AT_ONCE, WINDOWS_PER_TEXT = 6, 64, 40
 RATE = 0.01
 
@@ -75,6 +75,14 @@ def windows(lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return text, np.where(place < lengths[text][:, None], base + place, -1)
 
 
+def parts_of(words: list[str]) -> list[list[str]]:
+    """Parts of a long text that together have exactly its windows."""
+    step, last = WINDOWS_AT_ONCE * STRIDE, max(0, len(words) - WINDOW)
+    count = max(0, -(-last // STRIDE)) + 1
+    return [words[min(at, last):at + step - STRIDE + WINDOW]
+            for at in range(0, count * STRIDE, step)]
+
+
 class Network:
     """The weights and their passes.  Arrays have a column for each window, which
     keeps every step of the recurrence on contiguous memory."""
@@ -237,11 +245,17 @@ class ToxicityModel:
 
     def worst(self, texts: list[str]) -> np.ndarray:
         """The highest logit among all windows of each text."""
-        cache, out, at = self._words(), np.zeros(len(texts)), 0
-        found = [WORD.findall(t.lower()) for t in texts]
-        while at < len(texts):
+        parts = [parts_of(WORD.findall(t.lower())) for t in texts]
+        highest = self._highest([part for found in parts for part in found])
+        count = np.array([len(found) for found in parts], dtype=np.int64)
+        return np.maximum.reduceat(highest, count.cumsum() - count) if len(texts) else highest
+
+    def _highest(self, found: list[list[str]]) -> np.ndarray:
+        """The highest logit among the windows of each list of words."""
+        cache, out, at = self._words(), np.zeros(len(found)), 0
+        while at < len(found):
             end, held = at + 1, len(found[at])
-            while end < len(texts) and held + len(found[end]) <= 50_000:
+            while end < len(found) and held + len(found[end]) <= 50_000:
                 held, end = held + len(found[end]), end + 1
             known = cache.learn(w for words in found[at:end] for w in words)
             flat = np.array([known[w] for words in found[at:end] for w in words] + [-1])

@@ -51,3 +51,29 @@ def test_without_labels_every_score_is_the_known_share(labelled, fit, score):
     docs, labels = labelled
     for some in (labels.where("false"), labels.where("quality = 1 and toxic = 0")):
         assert score(docs, fit(docs, some)).select("score").distinct().count() == 1
+
+
+def test_very_short_labelled_texts(spark):
+    docs = spark.createDataFrame([(i, "ab"[i % 2] * (1 + i % 2)) for i in range(600)],
+                                 "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(600)], "doc_id long, quality int")
+    assert score_quality(docs, fit_quality(docs, labels)).where("score between 0 and 1").count() == 600
+
+
+def test_long_texts_are_scored_in_parts_with_the_same_windows():
+    from salesflow.llm import toxicity
+    size = toxicity.WINDOWS_AT_ONCE * toxicity.STRIDE
+    for n in (0, 5, 24, 25, size - 1, size + 8, size + 9, 2 * size + 30, 3 * size + 7):
+        words = [str(i) for i in range(n)]
+
+        def seen(texts):
+            flat = [w for t in texts for w in t] + [None]
+            return {tuple(flat[p] for p in row) for row in toxicity.windows([*map(len, texts)])[1]}
+        assert seen(toxicity.parts_of(words)) == seen([words])
+
+
+def test_a_text_with_very_many_different_words(labelled):
+    docs, labels = labelled
+    model = fit_toxicity(docs, labels)
+    text = " ".join(f"w{i}" for i in range(250_000))
+    assert all(0 <= score <= 1 for score in model.score([text, text + " numbskull", ""]))

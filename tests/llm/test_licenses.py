@@ -37,3 +37,16 @@ def test_notices_may_vary_but_not_much(spark):
     assert (rows[1].labels, rows[1].score) == ("", 0)
     assert rows[2].labels == rows[2].base_labels == "apache-2,cc-by-nc,mit"
     assert (rows[2].n_base, rows[2].first_word, rows[2].last_word, rows[2].score) == (4, 0, 12, 1)
+
+
+def test_short_grant_lines(spark):
+    lines = {"This work is licensed under the GNU General Public License, version 3.": "gpl",
+             "GNU Lesser General Public License v2.1": "lgpl", "SPDX-License-Identifier: GPL-3.0": "gpl",
+             "Released and licensed under the BSD license.": "bsd",
+             "# SPDX-License-Identifier: MPL-2.0": "mpl",
+             "The software is licensed under CC BY-SA 4.0": "cc-by-sa",
+             "The general public may drive under this license in public.": "",
+             "A driving license is issued under the traffic act.": ""}
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    rows = {r.doc_id: r.labels for r in find_licenses(docs).collect()}
+    assert [rows[i] for i in range(len(lines))] == list(lines.values())

@@ -47,14 +47,18 @@ def test_every_row_comes_back_with_its_seeds(odd_docs, odd_texts, no_docs):
 
 def test_contexts_reveal_unseen_identifiers(spark):
     texts = [f"Hello, please write to user{i}@mail.example for details." for i in range(30)]
-    texts += ["Hello, please write to someone[at]example7 for details.", "We sold 4000 cars in 2020."]
-    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)],
-                                 "doc_id long, text string, n_chars long")
+    texts += ["Hello, please write to someone[at]example7 for details.", "We sold 4000 cars in 2020.",
+              "Hello, please write to someone[at]example for details.",
+              "Hello, please write to some.one.example for details.",
+              "Hello, please write to everybody for details."]
+    docs = spark.createDataFrame([(i, t, len(t), "same") for i, t in enumerate(texts)],
+                                 "doc_id long, text string, n_chars long, row string")
     found = {r.doc_id: r for r in find_personal_data(docs).withColumn(
         "listed", spans_text(F.col("spans"))).collect()}
     assert found[0].listed == "email:23:41"
     assert (found[30].base, found[30].listed) == ([], "email:23:42")
-    assert found[31].listed == ""
+    assert found[31].listed == found[34].listed == ""
+    assert (found[32].listed, found[33].listed) == ("email:23:41", "email:23:39")
     clean = {r.doc_id: r for r in redact(docs).collect()}
     assert clean[30].text == "Hello, please write to [email] for details."
     assert clean[30].n_chars == len(clean[30].text)
