@@ -269,6 +269,28 @@ def versions(events: DataFrame, value_field: str = "quantity") -> DataFrame:
                     F.col("after").getField(value_field).alias(value_field)))
 
 
+def level_balance(levels: DataFrame, products: DataFrame, orders: DataFrame) -> DataFrame:
+    """Stock levels by whole days, each with the units ordered until the next one.
+
+    A level covers the days from that of ``valid_from`` up to, but without, that of
+    ``valid_to``; one that was replaced on its first day is left out.  Orders are summed
+    per product and day before they meet the stock.
+    """
+    days = levels.select(F.col("id").alias("inventory_id"), utc_day("valid_from").alias("from_day"),
+                         utc_day("valid_to").alias("until_day"), F.col("quantity").alias("stock"))
+    days = days.where("until_day IS NULL OR from_day < until_day")
+    drawn = (orders.where("created_at IS NOT NULL").groupBy("product_id", "created_at")
+             .agg(F.sum("quantity").alias("units"))
+             .join(products.select(F.col("id").alias("product_id"), "inventory_id"), "product_id")
+             .groupBy("inventory_id", "created_at").agg(F.sum("units").alias("units"))
+             .withColumnRenamed("inventory_id", "drawn_from"))
+    covered = ((F.col("inventory_id") == F.col("drawn_from")) & (F.col("created_at") >= F.col("from_day"))
+               & (F.col("until_day").isNull() | (F.col("created_at") < F.col("until_day"))))
+    return (days.join(drawn, covered, "left").groupBy("inventory_id", "from_day", "until_day", "stock")
+            .agg(F.coalesce(F.sum("units"), F.lit(0)).alias("units"))
+            .withColumn("left_over", F.col("stock") - F.col("units")))
+
+
 # ------------------------------------------------------------ pairing
 
 def pair_events(orders: DataFrame, details: DataFrame) -> DataFrame:

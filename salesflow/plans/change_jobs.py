@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import changes
 from salesflow.operators.asof import asof_join
-from salesflow.schemas import (INVENTORY_IMAGE, INVENTORY_TOPIC, ORDER_DETAIL_TOPIC, ORDERS_TOPIC,
-                               PRODUCT_IMAGE, PRODUCTS_TOPIC, TABLE_SCHEMAS, USER_IMAGE,
+from salesflow.operators.revisions import report_revisions
+from salesflow.schemas import (DETAIL_PAYLOAD, INVENTORY_IMAGE, INVENTORY_TOPIC, ORDER_DETAIL_TOPIC,
+                               ORDER_PAYLOAD, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, TABLE_SCHEMAS, USER_IMAGE,
                                USERS_TOPIC)
 from salesflow.session import new_run_dir, shared_dir
 from salesflow.sources.changes import spread_records
 from salesflow.sources.lake import read_partitioned
 from salesflow.sources.tables import read_table
+from salesflow.streaming.upsert import change_candidates
 
 
 def cdc_unwrap(spark: SparkSession, root: str, ops: Sequence[str] = ("c", "r", "u")) -> DataFrame:
@@ -147,6 +149,20 @@ def inventory_versions(spark: SparkSession, root: str) -> DataFrame:
     return stock_versions(read_table(spark, root, "change_envelopes"))
 
 
+def stock_level_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each stock level that held for a day or more, less the units ordered under it."""
+    return changes.level_balance(stock_versions(read_table(spark, root, "change_envelopes")),
+                                 read_table(spark, root, "products"),
+                                 read_table(spark, root, "car_orders"))
+
+
+def sales_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """How each report day's figures changed from one nightly close to the next."""
+    records = read_table(spark, root, "cdc_records")
+    return report_revisions(change_candidates(records, ORDERS_TOPIC, ORDER_PAYLOAD),
+                            change_candidates(records, ORDER_DETAIL_TOPIC, DETAIL_PAYLOAD))
+
+
 def order_stock_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each usable order record with the stock its product had when it arrived."""
     orders = changes.usable_orders(spread_records(read_table(spark, root, "cdc_records")))
@@ -311,3 +327,65 @@ FROM uo LEFT JOIN products p ON uo.product_id = p.id
 LEFT JOIN v ON v.id = p.inventory_id AND v.valid_from <= uo."timestamp"
            AND (v.valid_to IS NULL OR uo."timestamp" < v.valid_to)
 """
+
+STOCK_LEVEL_BALANCE_SQL = f"""
+WITH v AS (
+  SELECT id, CAST(timezone('UTC', valid_from) AS DATE) AS from_day,
+         CAST(timezone('UTC', valid_to) AS DATE) AS until_day, quantity
+  FROM ({INVENTORY_VERSIONS_SQL})),
+o AS (SELECT p.inventory_id, o.created_at, o.quantity
+      FROM car_orders o JOIN products p ON o.product_id = p.id)
+SELECT v.id AS inventory_id, from_day, until_day, v.quantity AS stock,
+       CAST(coalesce(SUM(o.quantity), 0) AS BIGINT) AS units,
+       CAST(v.quantity - coalesce(SUM(o.quantity), 0) AS BIGINT) AS left_over
+FROM v LEFT JOIN o ON o.inventory_id = v.id AND o.created_at >= from_day
+                  AND (until_day IS NULL OR o.created_at < until_day)
+WHERE until_day IS NULL OR from_day < until_day
+GROUP BY v.id, from_day, until_day, v.quantity
+"""
+
+
+def _state_at_close_sql(topic: str, int_fields: tuple[str, ...], select: str) -> str:
+    return f"""
+SELECT close_day, id, {select} FROM (
+  SELECT close_day, r.* FROM closes JOIN (
+    SELECT CAST(decode(key)->>'$.id' AS BIGINT) AS id, "timestamp", "offset", value,
+           CASE WHEN value IS NOT NULL THEN decode(value) END AS txt
+    FROM cdc_records WHERE topic = '{topic}') r
+    ON CAST(timezone('UTC', r."timestamp") AS DATE) <= close_day
+  WHERE id IS NOT NULL AND (value IS NULL OR {_valid_image_sql("txt", int_fields)})
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY close_day, id
+                             ORDER BY "timestamp" DESC, "offset" DESC) = 1)
+WHERE value IS NOT NULL
+"""
+
+
+# The state at every close, worked out anew from all records before it.
+SALES_REVISIONS_SQL = f"""
+WITH span AS (SELECT CAST(timezone('UTC', MIN("timestamp")) AS DATE) AS a,
+                     CAST(timezone('UTC', MAX("timestamp")) AS DATE) AS b FROM cdc_records),
+closes AS (SELECT CAST(unnest(generate_series(a, b, INTERVAL 1 DAY)) AS DATE) AS close_day FROM span),
+o AS ({_state_at_close_sql("cdc.autoshop.Orders", ("id", "product_id", "quantity"),
+                           "CAST(txt->>'$.quantity' AS BIGINT) AS quantity, "
+                           + _day_sql("txt->>'$.created_at'") + " AS report_date")}),
+d AS ({_state_at_close_sql("cdc.autoshop.Order_detail", ("id", "order_id", "total", "user_id"),
+                           "CAST(txt->>'$.order_id' AS BIGINT) AS order_id, "
+                           "CAST(txt->>'$.total' AS BIGINT) AS total")}),
+figures AS (
+  SELECT report_date, o.close_day, COUNT(DISTINCT o.id) AS n_orders,
+         coalesce(SUM(quantity), 0) AS sold, coalesce(SUM(total), 0) AS revenue
+  FROM o JOIN d ON d.order_id = o.id AND d.close_day = o.close_day
+  WHERE report_date IS NOT NULL GROUP BY ALL),
+filled AS (
+  SELECT report_date, close_day, coalesce(n_orders, 0) AS n_orders, coalesce(sold, 0) AS sold,
+         coalesce(revenue, 0) AS revenue
+  FROM (SELECT DISTINCT report_date FROM figures) CROSS JOIN closes
+  LEFT JOIN figures USING (report_date, close_day)),
+steps AS (
+  SELECT *, lag(n_orders, 1, 0) OVER w AS n0, lag(sold, 1, 0) OVER w AS s0,
+         lag(revenue, 1, 0) OVER w AS r0
+  FROM filled WINDOW w AS (PARTITION BY report_date ORDER BY close_day))
+SELECT report_date, close_day, n_orders, CAST(sold AS BIGINT) AS sold,
+       CAST(revenue AS BIGINT) AS revenue, CAST(revenue - r0 AS BIGINT) AS revenue_change
+FROM steps WHERE n_orders <> n0 OR sold <> s0 OR revenue <> r0
+"""

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators import analytics, quality
+from salesflow.operators import analytics, quality, rolling
+from salesflow.operators.buyers import master_records
 from salesflow.operators.components import connected_components
 from salesflow.operators.facts import as_date, product_stock, sales_facts
 from salesflow.plans import batch_jobs
 from salesflow.plans.batch import dated_facts, product_view_for, user_view_for
 from salesflow.schemas import SOURCE_TABLES
+from salesflow.session import new_run_dir
 from salesflow.sources.tables import read_table
 
 
@@ -137,6 +139,20 @@ def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
     return connected_components(nodes, quality.identity_links(users, details))
 
 
+def buyer_master(spark: SparkSession, root: str) -> DataFrame:
+    """One record per real buyer: duplicate accounts merged, with contact data and sales."""
+    return master_records(read_table(spark, root, "users"), read_table(spark, root, "user_detail"),
+                          _facts(spark, root), user_identity_clusters(spark, root))
+
+
+def rolling_buyers(spark: SparkSession, root: str, lengths: tuple[int, ...] = (7, 28, 91)) -> DataFrame:
+    """Active buyers and typical order amounts of the last week, month and quarter for
+    every day, answered from stored daily summaries."""
+    path = f"{new_run_dir(spark, 'rolling')}/serving/buyer_summaries"
+    rolling.store_summaries(_facts(spark, root), path)
+    return rolling.rolling_windows(rolling.read_summaries(spark, path), lengths)
+
+
 # Reference SQL (DuckDB).
 
 FACTS_SQL = """
@@ -284,3 +300,27 @@ SELECT CAST(GROUPING(month, make, category, country) AS INT) AS rolled_up, month
        CAST(SUM(total) AS BIGINT) AS revenue
 FROM facts GROUP BY CUBE (month, make, category, country)
 """
+
+# Over the tables and ``clusters``, the result of user_identity_clusters.
+BUYER_MASTER_SQL = r"""
+WITH named AS (
+  SELECT c.cluster_id AS buyer_id, u.id,
+         NULLIF(lower(regexp_replace(email, '^\s+|\s+$', '', 'g')), '') AS email,
+         NULLIF(firstname || ' ' || lastname, '') AS full_name
+  FROM users u JOIN clusters c ON c.user_id = u.id),
+sales AS (
+  SELECT c.cluster_id AS buyer_id, COUNT(DISTINCT o.id) AS n_orders, SUM(o.quantity) AS units,
+         SUM(d.total) AS revenue
+  FROM car_orders o JOIN order_detail d ON d.order_id = o.id JOIN clusters c USING (user_id)
+  GROUP BY 1),
+homes AS (
+  SELECT c.cluster_id AS buyer_id, FIRST(country ORDER BY x.id) AS country
+  FROM user_detail x JOIN clusters c USING (user_id) WHERE country IS NOT NULL GROUP BY 1)
+SELECT buyer_id, COUNT(*) AS n_accounts,
+       FIRST(email ORDER BY id) FILTER (email IS NOT NULL) AS email,
+       FIRST(full_name ORDER BY id) FILTER (full_name IS NOT NULL) AS full_name,
+       ANY_VALUE(country) AS country, CAST(coalesce(ANY_VALUE(n_orders), 0) AS BIGINT) AS n_orders,
+       CAST(coalesce(ANY_VALUE(units), 0) AS BIGINT) AS units,
+       CAST(coalesce(ANY_VALUE(revenue), 0) AS BIGINT) AS revenue
+FROM named LEFT JOIN sales USING (buyer_id) LEFT JOIN homes USING (buyer_id) GROUP BY buyer_id
+"""

@@ -59,6 +59,8 @@ CASES = [
     (change_jobs.merge_user_changes, change_jobs.MERGE_USER_CHANGES_SQL),
     (change_jobs.inventory_versions, change_jobs.INVENTORY_VERSIONS_SQL),
     (change_jobs.order_stock_asof, change_jobs.ORDER_STOCK_ASOF_SQL),
+    (change_jobs.stock_level_balance, change_jobs.STOCK_LEVEL_BALANCE_SQL),
+    (change_jobs.sales_revisions, change_jobs.SALES_REVISIONS_SQL),
     (stream_jobs.decode_order_events, stream_jobs.DECODE_ORDER_EVENTS_SQL),
     (stream_jobs.decode_detail_events, stream_jobs.DECODE_DETAIL_EVENTS_SQL),
     (stream_jobs.cdc_dedup, stream_jobs.CDC_DEDUP_SQL),
