@@ -15,7 +15,6 @@ from salesflow.schemas import (DETAIL_PAYLOAD, INVENTORY_IMAGE, INVENTORY_TOPIC,
                                ORDER_PAYLOAD, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, TABLE_SCHEMAS, USER_IMAGE,
                                USERS_TOPIC)
 from salesflow.session import new_run_dir, shared_dir
-from salesflow.sources.changes import spread_records
 from salesflow.sources.lake import read_partitioned
 from salesflow.sources.tables import read_table
 from salesflow.streaming.upsert import change_candidates
@@ -32,7 +31,7 @@ def cdc_quarantine(spark: SparkSession, root: str) -> DataFrame:
     the accepted part (columns unchanged) or to the quarantine part with its
     reason; returns the quarantine."""
     run = new_run_dir(spark, "cdc-quarantine")
-    tagged = changes.tag_records(spread_records(read_table(spark, root, "cdc_records")))
+    tagged = changes.tag_records(read_table(spark, root, "cdc_records"))
     (tagged.withColumn("status", F.when(F.col("reason").isNull(), F.lit("accepted"))
                        .otherwise(F.lit("quarantined")))
      .write.mode("errorifexists").partitionBy("status").parquet(f"{run}/records"))
@@ -70,19 +69,19 @@ def lake_change_repair(spark: SparkSession, root: str) -> DataFrame:
 
 def unmatched_stream_records(spark: SparkSession, root: str) -> DataFrame:
     """Usable change records whose join partner never arrives."""
-    records = spread_records(read_table(spark, root, "cdc_records"))
+    records = read_table(spark, root, "cdc_records")
     return changes.unmatched(changes.usable_orders(records), changes.usable_details(records))
 
 
 def late_detail_orders(spark: SparkSession, root: str) -> DataFrame:
     """Orders whose detail arrives on a later day than the order."""
-    records = spread_records(read_table(spark, root, "cdc_records"))
+    records = read_table(spark, root, "cdc_records")
     return changes.late_details(changes.usable_orders(records), changes.usable_details(records))
 
 
 def detail_lag_percentiles(spark: SparkSession, root: str) -> DataFrame:
     """Per day, how long details trail their orders on the change stream."""
-    records = spread_records(read_table(spark, root, "cdc_records"))
+    records = read_table(spark, root, "cdc_records")
     pairs = changes.pair_events(changes.usable_orders(records), changes.usable_details(records))
     return changes.lag_percentiles(pairs)
 
@@ -165,7 +164,7 @@ def sales_revisions(spark: SparkSession, root: str) -> DataFrame:
 
 def order_stock_asof(spark: SparkSession, root: str) -> DataFrame:
     """Each usable order record with the stock its product had when it arrived."""
-    orders = changes.usable_orders(spread_records(read_table(spark, root, "cdc_records")))
+    orders = changes.usable_orders(read_table(spark, root, "cdc_records"))
     products = read_table(spark, root, "products").select(
         F.col("id").alias("product_id"), "inventory_id")
     with_inv = orders.join(products, "product_id", "left")

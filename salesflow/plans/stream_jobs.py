@@ -24,13 +24,11 @@ from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD,
 from salesflow.schemas import CDC_RECORDS
 from salesflow.session import new_run_dir, shared_dir
 from salesflow.sources.lake import read_partitioned
-from salesflow.sources.changes import read_record_log_stream, spread_records, stage_replay
+from salesflow.sources.changes import read_record_log_stream
 from salesflow.sources.tables import read_table, table_path
 from salesflow.streaming import corrected, dedup, joins, soldout, speed, upsert
 from salesflow.streaming.runner import run_to_completion, start_to_parquet
 
-REPLAY_SLICES = 6
-
 
 def _read_out(spark: SparkSession, path: str, schema) -> DataFrame:
     """A job's sink output, or an empty DataFrame of ``schema`` when the
@@ -147,23 +145,15 @@ def _static_stock(spark: SparkSession, root: str):
     return lambda: stock
 
 
-def run_speed(spark: SparkSession, root: str, stock_loader=None, slices: int = 1,
-              loader_takes_time: bool = False) -> str:
-    """Run the speed layer over the record log; returns the speed view's path.
-
-    With ``slices`` > 1 the log is replayed in that many arrival-ordered
-    micro-batches instead of one.
-    """
+def run_speed(spark: SparkSession, root: str, records: DataFrame | None = None,
+              stock_loader=None, loader_takes_time: bool = False) -> str:
+    """Run the speed layer over a stream of ``records``, by default the record log;
+    returns the speed view's path."""
     run = new_run_dir(spark, "speed")
-    if slices > 1:
-        stage_replay(read_table(spark, root, "cdc_records"), f"{run}/incoming", slices)
-        records = read_record_log_stream(spark, f"{run}/incoming", max_files_per_trigger=1)
-    else:
-        records = _records_stream(spark, root)
+    records = _records_stream(spark, root) if records is None else records
     loader = stock_loader or _static_stock(spark, root)
-    q = speed.start_speed(records, loader, f"{run}/speed_view", f"{run}/checkpoint",
-                          loader_takes_time=loader_takes_time)
-    run_to_completion(q)
+    run_to_completion(speed.start_speed(records, loader, f"{run}/speed_view", f"{run}/checkpoint",
+                                        loader_takes_time=loader_takes_time))
     return f"{run}/speed_view"
 
 
@@ -172,30 +162,32 @@ def speed_layer_stream(spark: SparkSession, root: str) -> DataFrame:
     return speed.speed_totals(speed.read_view(spark, run_speed(spark, root)))
 
 
-def speed_view_day(spark: SparkSession, root: str, day: str = "2026-11-01") -> DataFrame:
-    """The dashboard's load step: one processing day of the speed view.
-
-    A pair is processed in the five-second batch in which the later of its two
-    records arrives.  The whole view is written by day, then one day is read.
-    """
-    records = read_table(spark, root, "cdc_records")
+def processed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The speed view's rows for the whole record log, with ``batch_ts`` and ``view_date``.
+    A pair is processed in the five-second batch in which the later of its two records
+    arrives."""
     batch = F.window(F.greatest("order_ts", "detail_ts"), "5 seconds").getField("start")
-    sales = speed.stream_sales(records).withColumn("batch_ts", batch)
+    sales = speed.stream_sales(read_table(spark, root, "cdc_records")).withColumn("batch_ts", batch)
     rows = speed_rows(sales, _static_stock(spark, root)(), extra_keys=("batch_ts",))
+    return rows.withColumn("view_date", utc_day("batch_ts"))
+
+
+def speed_view_day(spark: SparkSession, root: str, day: str = "2026-11-01") -> DataFrame:
+    """The dashboard's load step: one processing day of the speed view.  The whole view
+    is written by day, then one day is read."""
     path = f"{new_run_dir(spark, 'speed-day')}/speed_view"
-    (rows.withColumn("view_date", utc_day("batch_ts")).hint("rebalance", "view_date")
+    (processed_rows(spark, root).hint("rebalance", "view_date")
      .write.partitionBy("view_date").parquet(path))
     return speed.read_daily(spark, path, day).select(
         *SPEED_ROW_COLUMNS, "batch_ts", "view_date").orderBy("product_id")
 
 
-def speed_view_partials(spark: SparkSession, root: str) -> DataFrame:
-    """The speed view's own rows: partial sums of each micro-batch, replaying
-    the record log in arrival-ordered micro-batches."""
-    return speed.read_view(spark, run_speed(spark, root, slices=REPLAY_SLICES))
+def speed_view_partials(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
+    """The speed view's own rows: partial sums of each micro-batch."""
+    return speed.read_view(spark, run_speed(spark, root, records))
 
 
-def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
+def speed_fresh_stock(spark: SparkSession, root: str, records: DataFrame | None = None) -> DataFrame:
     """Speed view whose product and stock data are read again for every
     micro-batch.
 
@@ -204,7 +196,7 @@ def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
     envelope keep the table's level), so a stock change lands in the rows of
     the batches after it.  The envelope archive is fixed for the run, so its
     intervals are built once and checkpointed; products and inventory are read
-    again for every batch.  The log is replayed in arrival-ordered batches.
+    again for every batch.
     """
     shared_dir(spark)
     versions = stock_versions(read_table(spark, root, "change_envelopes")).checkpoint(eager=True)
@@ -220,8 +212,7 @@ def speed_fresh_stock(spark: SparkSession, root: str) -> DataFrame:
         stock = valid.select("id", "quantity").unionByName(untracked)
         return product_stock(products, stock)
 
-    return speed.read_view(spark, run_speed(spark, root, loader, slices=REPLAY_SLICES,
-                                            loader_takes_time=True))
+    return speed.read_view(spark, run_speed(spark, root, records, loader, loader_takes_time=True))
 
 
 def speed_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
@@ -229,7 +220,7 @@ def speed_batch_reconcile(spark: SparkSession, root: str) -> DataFrame:
     stream_side = (speed.read_view(spark, run_speed(spark, root)).groupBy("product_id")
                    .agg(F.sum("sold").alias("stream_sold"),
                         F.sum("revenue").alias("stream_revenue")))
-    records = spread_records(read_table(spark, root, "cdc_records"))
+    records = read_table(spark, root, "cdc_records")
     streamed_ids = changes.usable_orders(records).select(F.col("order_id").alias("id")).distinct()
     orders = read_table(spark, root, "car_orders").join(streamed_ids, "id", "left_semi")
     facts = sales_facts(orders, read_table(spark, root, "order_detail"))

@@ -10,10 +10,8 @@ same columns either way.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from salesflow.schemas import CDC_RECORDS
-from salesflow.sources.lake import read_partitioned
 from salesflow.sources.tables import stream_glob
 
 
@@ -52,59 +50,14 @@ def read_record_log(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_record_log_stream(spark: SparkSession, path: str, is_file: bool = False,
-                           max_files_per_trigger: int | None = None,
-                           spread: bool = True) -> DataFrame:
-    """Replay an archived record log as a stream.
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """An archived record log as a stream.
 
     ``path`` is a folder that receives new Parquet files over time, or (with
     ``is_file``) one file read as a single batch.  Offsets into the folder are
-    kept in the query checkpoint, like Kafka offsets.  A replay file is read
-    by one task per row group, so with ``spread`` the records are hashed on
-    (partition, offset) over the default parallelism before decoding.
+    kept in the query checkpoint, like Kafka offsets.
     """
     reader = spark.readStream.schema(CDC_RECORDS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(stream_glob(path) if is_file else path)
-    if spread:
-        stream = stream.repartition(spark.sparkContext.defaultParallelism, "partition", "offset")
-    return stream
-
-
-def spread_records(records: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Hash records on (partition, offset) when the scan yields fewer splits
-    than the cluster has cores (one large row group is read by one task), so
-    that decoding runs in parallel; otherwise return them unchanged."""
-    n = partitions or records.sparkSession.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() >= n:
-        return records
-    return records.repartition(n, "partition", "offset")
-
-
-def stage_replay(records: DataFrame, path: str, slices: int,
-                 which: range | list[int] | None = None) -> int:
-    """Lay out an archived record log for replay as ``slices`` files in
-    arrival-time order under ``path``.
-
-    The log is cut once by arrival time into a partitioned staging table next
-    to ``path``; each slice is then copied by its own write, so the files'
-    modification times follow the slices and a file stream with
-    ``maxFilesPerTrigger=1`` replays them in order, one micro-batch per slice.
-    ``which`` stages only some slices (the rest can be staged later, as if
-    they arrived later).  Returns the number of slices staged.
-    """
-    staging = path.rstrip("/") + "_slices"
-    spark = records.sparkSession
-    if read_partitioned(spark, staging) is None:
-        bounds = records.agg(F.min(F.unix_micros("timestamp")).alias("lo"),
-                             F.max(F.unix_micros("timestamp")).alias("hi")).first()
-        if bounds is None or bounds["lo"] is None:
-            return 0
-        lo, span = int(bounds["lo"]), int(bounds["hi"]) - int(bounds["lo"]) + 1
-        cut = F.floor((F.unix_micros("timestamp") - F.lit(lo)) * F.lit(slices) / F.lit(span))
-        records.withColumn("slice", cut.cast("int")).write.partitionBy("slice").parquet(staging)
-    chosen = list(range(slices)) if which is None else list(which)
-    for i in chosen:
-        part = spark.read.parquet(staging).where(F.col("slice") == F.lit(i)).drop("slice")
-        part.coalesce(1).write.mode("append").parquet(path)
-    return len(chosen)
+    return reader.parquet(stream_glob(path) if is_file else path)

@@ -13,8 +13,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from salesflow.session import shared_dir
+
 log = logging.getLogger(__name__)
 
+ROWS_PER_FILE = 1_000_000
+
 
 def lake_path(lake_root: str, table: str) -> str:
     return f"{lake_root.rstrip('/')}/{table}"
@@ -74,6 +78,17 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str] | str
     return written
 
 
+def in_few_files(df: DataFrame) -> DataFrame:
+    """``df`` in as few partitions as its rows need, each of which becomes one file.
+
+    For the small results of micro-batches, which would otherwise be spread over as many
+    files as the stream has state partitions.
+    """
+    shared_dir(df.sparkSession)
+    rows = df.checkpoint()
+    return rows.coalesce(1 + rows.count() // ROWS_PER_FILE)
+
+
 def read_partitioned(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return spark.read.parquet(path)

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import StreamingQuery
 from salesflow.operators.facts import order_id_ranges, within_ranges
 from salesflow.schemas import DETAIL_PAYLOAD, ORDER_DETAIL_TOPIC, ORDER_PAYLOAD, ORDERS_TOPIC
 from salesflow.sources.keyed import KeyedTable
-from salesflow.sources.lake import read_lake, replace_partitions
+from salesflow.sources.lake import in_few_files, read_lake, replace_partitions
 from salesflow.streaming.runner import start_foreach_batch
 from salesflow.streaming.upsert import fold_changes, state_table
 
@@ -74,7 +74,8 @@ def start_corrected(records: DataFrame, path: str, checkpoint: str,
         sums = sales_changes(spark, orders, details, batch_id).groupBy("product_id", "payment").agg(
             F.sum("sign").alias("n_sales"), *amount("quantity", "sold", "n_quantities"),
             *amount("total", "revenue", "n_totals"))
-        replace_partitions(sums.withColumn("batch_id", F.lit(batch_id)), f"{path}/sums", "batch_id")
+        replace_partitions(in_few_files(sums.withColumn("batch_id", F.lit(batch_id))),
+                           f"{path}/sums", "batch_id")
 
     return start_foreach_batch(records, write, checkpoint, available_now)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesflow.operators import changes
-from salesflow.sources.lake import replace_partitions
+from salesflow.sources.lake import in_few_files, replace_partitions
 from salesflow.streaming.runner import start_foreach_batch, start_to_parquet
 
 #: How far behind the newest record another partition may still be read.
@@ -82,7 +82,7 @@ def start_hourly_sales(records: DataFrame, path: str, checkpoint: str,
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = hourly_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("long"))
-        replace_partitions(out, path, "batch_id")
+        replace_partitions(in_few_files(out), path, "batch_id")
 
     return start_foreach_batch(pairs, write, checkpoint, available_now)
 

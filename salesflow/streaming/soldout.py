@@ -20,7 +20,7 @@ from pyspark.sql.types import IntegerType, LongType, StructType, TimestampType
 
 from salesflow.operators.changes import usable_orders
 from salesflow.sources.keyed import KeyedTable
-from salesflow.sources.lake import read_lake, replace_partitions
+from salesflow.sources.lake import in_few_files, read_lake, replace_partitions
 from salesflow.streaming.corrected import signed
 from salesflow.streaming.runner import start_foreach_batch
 
@@ -89,7 +89,7 @@ def start_alerts(records: DataFrame, stock_loader: Callable[[], DataFrame], path
         moves = signed(orders.changes(spark, batch_id)).select(
             "sign", F.col("id").alias("order_id"), "image.*",
             F.date_trunc("hour", "image.timestamp").alias("hour"), number)
-        replace_partitions(moves, f"{path}/moves", "batch_id")
+        replace_partitions(in_few_files(moves), f"{path}/moves", "batch_id")
         kept = read_lake(spark, path, "moves", MOVES)
         if kept is None:
             return
@@ -98,13 +98,13 @@ def start_alerts(records: DataFrame, stock_loader: Callable[[], DataFrame], path
         totals = now.groupBy("product_id", "hour").agg(
             F.sum("sign").alias("n"), F.sum(units).alias("units"),
             F.sum(F.when(F.col("quantity") > 0, units).otherwise(0)).alias("added"))
-        replace_partitions(totals.select("*", number), f"{path}/totals", "batch_id")
+        replace_partitions(in_few_files(totals.select("*", number)), f"{path}/totals", "batch_id")
         touched = now.select("product_id").distinct()
         known = read_lake(spark, path, "totals", TOTALS)
         if known is not None:
             found = sold_out(touched, known, kept, stock_loader())
-            replace_partitions(touched.join(found, "product_id", "left").select("*", number),
-                               f"{path}/alerts", "batch_id")
+            news = touched.join(found, "product_id", "left").select("*", number)
+            replace_partitions(in_few_files(news), f"{path}/alerts", "batch_id")
 
     return start_foreach_batch(records, write, checkpoint, available_now)
 

@@ -22,7 +22,8 @@ from salesflow.functions.scalar import utc_day
 from salesflow.operators import changes
 from salesflow.operators.facts import with_run_stamp
 from salesflow.operators.serving import SPEED_KEYS, speed_rows
-from salesflow.sources.lake import replace_partitions
+from salesflow.sources.lake import in_few_files, replace_partitions
+from salesflow.streaming.compaction import read_days
 from salesflow.streaming.joins import DISORDER
 from salesflow.streaming.runner import start_foreach_batch
 
@@ -37,8 +38,7 @@ VIEW_SCHEMA = ("product_id bigint, make string, model string, category string, p
 
 def read_view(spark, view_path: str) -> DataFrame:
     """All rows of a speed view; empty when no batch has written any."""
-    from salesflow.sources.lake import read_partitioned
-    view = read_partitioned(spark, view_path)
+    view = read_days(spark, view_path)
     if view is None:
         return spark.createDataFrame([], VIEW_SCHEMA)
     return view.select(*VIEW_COLUMNS)
@@ -94,7 +94,7 @@ def make_batch_writer(view_path: str, stock_loader: Callable[..., DataFrame],
         out = (rows.withColumn("view_date", utc_day("batch_ts"))
                .withColumn("batch_id", F.lit(batch_id).cast("long"))
                .select(*VIEW_COLUMNS))
-        written = replace_partitions(out, view_path, ["view_date", "batch_id"])
+        written = replace_partitions(in_few_files(out), view_path, ["view_date", "batch_id"])
         if loader_takes_time:
             batch.unpersist()
         log.info("speed batch %d: %d rows written", batch_id, written)
@@ -129,12 +129,8 @@ def speed_totals(view: DataFrame) -> DataFrame:
 
 def read_daily(spark, view_path: str, day) -> DataFrame:
     """One day of the speed view (partition-pruned on ``view_date``)."""
-    from salesflow.operators.facts import as_date
-    from salesflow.sources.lake import read_partitioned
-    view = read_partitioned(spark, view_path)
-    if view is None:
-        view = spark.createDataFrame([], VIEW_SCHEMA)
-    return view.where(F.col("view_date") == F.lit(as_date(day)))
+    view = read_days(spark, view_path, day)
+    return spark.createDataFrame([], VIEW_SCHEMA) if view is None else view
 
 
 def daily_table(prefix: str, day) -> str:

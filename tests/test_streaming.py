@@ -106,19 +106,29 @@ def test_hourly_windows_follow_order_time(spark, scratch_dir):
         (dt.datetime(2026, 10, 25, 8, 0), 1, 2, 70), (dt.datetime(2026, 10, 25, 9, 0), 1, 1, 30)]
 
 
-def test_partials_add_up_to_the_stream_result(spark, data_dir):
+def in_three_batches(spark, root, folder):
+    """The record log as a stream whose files came one after the other."""
+    records = read_table(spark, root, "cdc_records")
+    edges = records.approxQuantile(["offset"], [0.3, 0.6], 0.01)[0]
+    for low, high in ((-1, edges[0]), (edges[0], edges[1]), (edges[1], 1e18)):
+        part = records.where(f"offset > {low} AND offset <= {high}")
+        part.coalesce(1).write.mode("append").parquet(f"{folder}/incoming")
+    return read_record_log_stream(spark, f"{folder}/incoming", max_files_per_trigger=1)
+
+
+def test_partials_add_up_to_the_stream_result(spark, data_dir, scratch_dir):
     root = f"{data_dir}/sf0.001"
-    partials = stream_jobs.speed_view_partials(spark, root)
+    partials = stream_jobs.speed_view_partials(spark, root, in_three_batches(spark, root, scratch_dir))
     assert partials.select("batch_id").distinct().count() > 1
     summed = speed.speed_totals(partials)
     assert Counter(rows_of(summed)) == Counter(rows_of(stream_jobs.speed_layer_stream(spark, root)))
 
 
-def test_fresh_stock_follows_the_stock_versions(spark, data_dir):
+def test_fresh_stock_follows_the_stock_versions(spark, data_dir, scratch_dir):
     from pyspark.sql import functions as F
     from salesflow.plans.change_jobs import stock_versions
     root = f"{data_dir}/sf0.001"
-    view = stream_jobs.speed_fresh_stock(spark, root)
+    view = stream_jobs.speed_fresh_stock(spark, root, in_three_batches(spark, root, scratch_dir))
     # Units and money do not depend on the stock dimension.
     per_key = view.groupBy("product_id", "payment").agg(F.sum("sold").alias("s"),
                                                         F.sum("revenue").alias("r"))
