@@ -148,14 +148,20 @@ def record_covered(spark: SparkSession, serving_root: str, table: str, marks: Ma
         .coalesce(1).write.mode("append").parquet(covered_log(serving_root, table))
 
 
-def uncovered_rows(spark: SparkSession, lake_root: str, serving_root: str, table: str) -> DataFrame:
-    """Lake rows that no finished catch-up has brought into the views."""
+def reached(load: IngestResult) -> Marks:
+    """The lake's marks after a load."""
+    return {s: max(marks[s] for marks in (load.lake_marks, load.source_marks) if s in marks)
+            for s in {*load.lake_marks, *load.source_marks}}
+
+
+def uncovered_rows(spark: SparkSession, lake_root: str, serving_root: str, table: str,
+                   marks: Marks) -> DataFrame:
+    """Lake rows up to ``marks`` that no finished catch-up has brought into the views."""
     log_rows = spark.read.parquet(covered_log(serving_root, table))
     since = log_rows.agg(F.max("load_date")).first()[0]
     rows = lake_table(spark, lake_root, table)
     recent = rows if since is None else rows.where(F.col("load_date") >= F.lit(since))
-    return above_marks(recent, table, marks_of(log_rows, table, "mark"),
-                       lake_marks(spark, lake_root, table))
+    return above_marks(recent, table, marks_of(log_rows, table, "mark"), marks)
 
 
 def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root: str,
@@ -175,7 +181,8 @@ def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root
     loads = load_lake(spark, source_root, lake_root, as_of)
     lake = {t: lake_table(spark, lake_root, t) for t in SOURCE_TABLES}
     appended = {t: r.rows_written for t, r in loads.items()}
-    new = {t: uncovered_rows(spark, lake_root, serving_root, t) for t in SHARDED_TABLES}
+    new = {t: uncovered_rows(spark, lake_root, serving_root, t, reached(loads[t]))
+           for t in SHARDED_TABLES}
     days = touched_days(lake["car_orders"], lake["order_detail"], new["car_orders"],
                         new["order_detail"])
     if days:
@@ -187,6 +194,6 @@ def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root
         write_view(user_view(facts, user_profiles(lake["users"], lake["user_detail"])),
                    f"{root}/user_view")
     for table in SHARDED_TABLES:
-        record_covered(spark, serving_root, table, lake_marks(spark, lake_root, table), as_of)
+        record_covered(spark, serving_root, table, reached(loads[table]), as_of)
     log.info("caught up: rows appended %s, days replaced %s", appended, days)
     return CatchUp(appended, days)
