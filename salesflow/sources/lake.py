@@ -107,9 +107,7 @@ def replace_days(df: DataFrame, path: str, column: str, first, last) -> int:
     rows of ``df``: partitions of days with rows are replaced (dynamic
     overwrite), and days of the range that had rows before but have none now
     are overwritten with an empty partition.  Other days are untouched.
-
-    The days written are observed during the write itself, so ``df`` is
-    computed once.  Returns the number of rows written.
+    Returns the number of rows written.
     """
     spark = df.sparkSession
     before = read_partitioned(spark, path)
@@ -117,6 +115,17 @@ def replace_days(df: DataFrame, path: str, column: str, first, last) -> int:
     if before is not None and column in before.columns:
         existing = {r[0] for r in before.where(F.col(column).between(F.lit(first), F.lit(last)))
                     .select(column).distinct().collect()}
+    written = replace_listed_days(df, path, column, existing)
+    log.info("wrote %d rows for %s..%s to %s", written, first, last, path)
+    return written
+
+
+def replace_listed_days(df: DataFrame, path: str, column: str, days: set) -> int:
+    """Replace the days that ``df`` has, and empty those of ``days`` that it lacks.
+
+    The days written are observed during the write itself, so ``df`` is
+    computed once.  Returns the number of rows written.
+    """
     obs = Observation(f"days_{column}")
     # Rebalancing gathers small days into one file and splits large ones.
     tagged = df.hint("rebalance", column).observe(obs, F.count(F.lit(1)).alias("rows"),
@@ -125,9 +134,7 @@ def replace_days(df: DataFrame, path: str, column: str, first, last) -> int:
      .partitionBy(column).parquet(path))
     result = obs.get
     written_days = set(result.get("days") or [])
-    empty = spark.createDataFrame([], df.drop(column).schema)
-    for day in sorted(existing - written_days):
+    empty = df.sparkSession.createDataFrame([], df.drop(column).schema)
+    for day in sorted(days - written_days):
         empty.write.mode("overwrite").parquet(partition_folder(path, column, day))
-    written = int(result.get("rows", 0) or 0)
-    log.info("wrote %d rows for %s..%s to %s", written, first, last, path)
-    return written
+    return int(result.get("rows", 0) or 0)
