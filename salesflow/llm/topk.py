@@ -10,8 +10,9 @@ The result is exact: an annulus is only skipped when nothing in it can enter.
 
 Pivots come from a bounded sample; the table of annuli has at most pivots x
 rings rows and is the only thing every task gets.  Vectors lie in blocks of
-bounded size, a large annulus having many, and queries travel to the blocks
-they visit, where a whole group of queries is scored by one matrix product.
+bounded size, a large annulus having many.  Queries travel to the annuli they
+visit, once for each part of so many blocks, so that a large annulus is shared
+by many tasks; a whole group of queries is scored by one matrix product.
 
 Vectors that are null, empty or hold null or non-finite components take no
 part, nor do rows without an id.  Shorter vectors count as ending in zeros.  If
@@ -76,7 +77,7 @@ def exact_products(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
           vec_id: str = "vec_id", vector: str = "embedding", pivots: int = 32, rings: int = 8,
-          sample: int = 4000, block_rows: int = 2048) -> DataFrame:
+          sample: int = 4000, block_rows: int = 2048, part_blocks: int = 32) -> DataFrame:
     """The ``k`` highest scores of every query among all ``vectors`` but its
     own id: ``(query_id, rank, vec_id, score)``, ties to the smaller vec_id."""
     shared_dir(vectors.sparkSession)
@@ -114,12 +115,14 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
     annuli, inner, outer, norm2, sizes = table.T
     pivot_of = annuli.astype(int) // rings
     blocks = F.create_map(*[F.lit(int(x)) for a, n in zip(annuli, sizes, strict=True)
-                            for x in (a, -(-n // block_rows))])
-    stored = (index.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks[F.col("annulus")]))
+                            for x in (a, -(-n // block_rows))])[F.col("annulus")]
+    last_part = F.floor((blocks - 1) / part_blocks).cast("int")
+    stored = (index.withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks))
               .groupBy("annulus", "block")
               .agg(F.collect_list("vec_id").alias("ids"), F.flatten(F.collect_list(
                   F.concat("v", F.array_repeat(F.lit(0).cast("long"), width - F.size("v")))))
                    .alias("vs"))
+              .withColumn("part", F.floor(F.col("block") / part_blocks).cast("int"))
               .drop("block").checkpoint(eager=True))
 
     def visits(first: int, last: int):
@@ -164,8 +167,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 20, scale: int = 64,
         last = min(first + last, len(annuli))
         going = state.select("query_id", "v", "kth").mapInArrow(
             visits(first, last), "annulus int, query_ids array<long>, qs array<long>")
-        found = going.join(stored, "annulus").select("query_ids", "qs", "ids", "vs").mapInArrow(
-            scored, "query_id long, vec_id long, score long")
+        going = going.withColumn("part", F.explode(F.sequence(F.lit(0), last_part)))
+        found = (going.join(stored, ["annulus", "part"]).select("query_ids", "qs", "ids", "vs")
+                 .mapInArrow(scored, "query_id long, vec_id long, score long"))
         best = found if best is None else best.unionByName(found)
         best = (best.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
                 .select("query_id", "vec_id", "score", "rank").checkpoint(eager=True))

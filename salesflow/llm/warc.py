@@ -55,11 +55,13 @@ def records(pages: DataFrame) -> DataFrame:
     html = F.coalesce(F.col("html").cast("string"), F.lit(""))
     pages = pages.select(F.col("page_id").cast("long"), F.coalesce("url", F.lit("")).alias("url"),
                          html.alias("html"), F.sha1(html).alias("sha1"))
-    # Only payloads that occur again need their first page.
-    again = (pages.where("page_id is not null").groupBy("sha1")
-             .agg(F.min("page_id").alias("first_id"), F.count(F.lit(1)).alias("n"))
-             .where("n > 1").drop("n"))
-    revisit = F.col("page_id") > F.col("first_id")
+    # Copies find their first page by ids and hashes alone.  Whole pages move by their
+    # own id, so the copies of a common page do not meet in one task.
+    ids = pages.where("page_id is not null").select("page_id", "sha1")
+    first = ids.groupBy("sha1").agg(F.min("page_id").alias("first_id"),
+                                    F.max("page_id").alias("last_id")).where("first_id < last_id")
+    again = (ids.join(first.drop("last_id"), "sha1").where("page_id > first_id").distinct())
+    revisit = F.col("first_id").isNotNull()
     name = F.coalesce(record_id("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))
     head = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
                           "Content-Length: "), F.octet_length("html"), F.lit(END))
@@ -77,7 +79,7 @@ def records(pages: DataFrame) -> DataFrame:
         F.when(revisit, F.concat(F.lit(profile), record_id("first_id"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block), F.lit(END), block)
-    return pages.join(again, "sha1", "left").select(line.alias("value"))
+    return pages.join(again, ["page_id", "sha1"], "left").select(line.alias("value"))
 
 
 def write_streams(pages: DataFrame, folder: str) -> None:

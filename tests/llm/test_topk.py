@@ -33,7 +33,8 @@ def test_equals_a_full_comparison(spark, spread):
     rows += [(None, rows[0][1]), (900, None), (901, []), (902, [1.0, None]), (903, [math.nan] * 12),
              (904, [math.inf] * 12), (920, [0.5, -0.25]), (940, [0.0] * 12)]
     vectors = spark.createDataFrame([(i, v, 1, 2) for i, v in rows], SCHEMA)
-    got = top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, pivots=8, rings=4, block_rows=50)
+    got = top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20, pivots=8, rings=4, block_rows=20,
+                part_blocks=2)
     assert {tuple(r) for r in got.collect()} == brute(rows, 20)
 
 
