@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from salesflow.llm.pii import find_personal_data, identifiers, luhn, redact, spans_text
+from salesflow.llm.pii import KINDS, find_personal_data, identifiers, luhn, redact, spans_text
+from salesflow.llm.queries import personal_data
 
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
@@ -45,6 +47,22 @@ def test_every_row_comes_back_with_its_seeds(odd_docs, odd_texts, no_docs):
     assert find_personal_data(no_docs).count() == 0
 
 
+def test_job_counts_every_kind(spark, scratch_dir):
+    # Made-up addresses and numbers, several of a kind and kinds without those before them.
+    texts = ["a@b.example, c@d.example and 10.0.0.1", "4111 1111 1111 1111 or +1 555 010 9999",
+             "10.0.0.1 10.0.0.2 10.0.0.3", "+44 20 7946 0000", "none", None]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(
+        f"{scratch_dir}/documents.parquet")
+    expected = set()
+    for i, text in enumerate(texts):
+        base = plain(text or "")
+        listed = ",".join(f"{KINDS[k]}:{start}:{end}" for k, start, end in base)
+        expected.add((i, *(sum(k == kind for k, _, _ in base) for kind in range(len(KINDS))),
+                      hashlib.sha256(listed.encode()).hexdigest()))
+    found = personal_data(spark, scratch_dir).drop("spans").collect()
+    assert {tuple(r) for r in found} == expected
+
+
 def test_contexts_reveal_unseen_identifiers(spark):
     texts = [f"Hello, please write to user{i}@mail.example for details." for i in range(30)]
     texts += ["Hello, please write to someone[at]example7 for details.", "We sold 4000 cars in 2020.",
