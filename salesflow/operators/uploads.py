@@ -1,7 +1,7 @@
 """Uploaded CSV files: typing, quarantine, pairing and id assignment.
 
-Each upload row holds a whole file.  Records are split out by a pandas UDF
-and exploded, so every later step works on records spread over the cluster.
+Each upload row holds a whole file.  Its records are split out first, a batch at a
+time, so every later step works on single records.
 A record fails when its field count differs from its header's or a non-empty
 field does not convert (integers, ISO dates); failing records are set aside,
 never loaded.  Ids for the loaded rows continue after the current maximum in
@@ -12,11 +12,15 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from salesflow.functions.csvtext import csv_records
+from salesflow.functions.csvtext import record_batches
 from salesflow.operators.ranking import assign_ids, global_rank
 from salesflow.schemas import UPLOAD_TYPES
 
+RECORDS = ("file_id long, file_name string, kind string, uploaded_at timestamp, "
+           "header array<string>, record_no long, raw_text string, fields array<string>")
 _INT_RE = r"^-?[0-9]+$"
 _DATE_RE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
@@ -33,19 +37,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
     """One row per data record: ``file_id, file_name, kind, uploaded_at,
     record_no, raw_text, ok`` and a typed column for every known field
     (NULL when the file has no such column or the field is empty)."""
-    split = uploads.select("file_id", "file_name", "kind", "uploaded_at",
-                           csv_records("body").alias("recs"))
-    header = F.transform(F.element_at("recs", 1).getField("fields"), lambda x: F.trim(x))
-    # The header and the data records are separated before the explode, so an
-    # exploded record does not carry its whole file along.
-    files = split.select("file_id", "file_name", "kind", "uploaded_at", header.alias("header"),
-                         F.expr("slice(recs, 2, greatest(size(recs) - 1, 1))").alias("data"))
-    rows = files.select("file_id", "file_name", "kind", "uploaded_at", "header",
-                        F.explode("data").alias("r"))
-    rows = rows.where(F.col("r").isNotNull()).select(
-        "file_id", "file_name", "kind", "uploaded_at", "header",
-        F.col("r.record_no").alias("record_no"), F.col("r.raw_text").alias("raw_text"),
-        F.col("r.fields").alias("fields"))
+    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+    rows = uploads.select("file_id", "file_name", "kind", "uploaded_at", "body").mapInArrow(
+        lambda files: record_batches(files, schema), RECORDS)
     ok = F.size("fields") == F.size("header")
     typed = []
     for name, kind in UPLOAD_TYPES.items():

@@ -8,9 +8,10 @@ import datetime as dt
 import io
 import re
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 
-from salesflow.functions.csvtext import split_records
+from salesflow.functions.csvtext import record_batches, split_records
 from salesflow.operators import uploads
 from salesflow.schemas import ORDER_UPLOADS, UPLOAD_TYPES
 from salesflow.sources.tables import read_table
@@ -58,6 +59,19 @@ def test_split_keeps_quoted_breaks_and_skips_empty_lines():
     assert recs[1]["fields"] == ["1", "2", "3", "card\r\nsplit"]
 
 
+def test_records_leave_in_small_batches():
+    schema = pa.schema([("file_id", pa.int64()), ("header", pa.list_(pa.string())),
+                        ("record_no", pa.int64()), ("fields", pa.list_(pa.string()))])
+    bodies = ["quantity \n" + "7\n" * 25, "", "quantity\n", None, "quantity\n1\n2\n"]
+    files = pa.RecordBatch.from_pydict({"file_id": range(5), "body": bodies})
+    batches = list(record_batches([files], schema, limit=10))
+    assert [b.num_rows for b in batches] == [10, 10, 7]
+    rows = [r for b in batches for r in b.to_pylist()]
+    assert [(r["file_id"], r["record_no"]) for r in rows] == [
+        *((0, n) for n in range(1, 26)), (4, 1), (4, 2)]
+    assert {tuple(r["header"]) for r in rows} == {("quantity",)}
+
+
 def test_parse_matches_brute_force(spark, data_dir):
     folder = f"{data_dir}/odd"
     files = pq.read_table(f"{folder}/order_uploads.parquet").to_pylist()
