@@ -17,6 +17,15 @@ from pyspark.sql import functions as F
 from salesflow.functions.scalar import full_name, shard_of
 
 
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """``df`` laid out by ``keys`` over all of the session's shuffle partitions.
+
+    Partitions that Spark merges by their compressed size hold millions of such narrow
+    rows, and a task that sorts and groups them takes over twenty times that size.
+    """
+    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+
+
 def sales_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
     """Orders joined to their details: ``order_id, product_id, quantity,
     created_at, detail_id, user_id, total, payment``."""
@@ -24,7 +33,7 @@ def sales_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
                          "created_at": "created_at"})
     d = conform(details, {"id": "detail_id", "order_id": "order_id", "user_id": "user_id",
                           "total": "total", "payment": "payment"})
-    return o.join(d, "order_id")
+    return spread(o, "order_id").join(spread(d, "order_id"), "order_id")
 
 
 def on_day(df: DataFrame, day: dt.date | str, date_col: str = "created_at") -> DataFrame:

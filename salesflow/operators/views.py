@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.scalar import left_over
+from salesflow.operators.facts import spread
 
 PRODUCT_VIEW_COLUMNS = ["product_id", "make", "model", "category", "sold", "revenue",
                         "left_over", "report_date"]
@@ -35,13 +36,14 @@ def product_view(facts: DataFrame, stock: DataFrame) -> DataFrame:
 def user_view(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     """Units and money per buyer, full name and country, per report day.
 
-    Facts are summed per (report_date, user_id) first; each profile of the user
-    then contributes those sums once, so two profiles in one country double the
-    sums and profiles in two countries give two rows.
+    Facts are summed per (report_date, user_id) first, and profiles that are alike are
+    counted.  Each profile of the user contributes those sums once, so two profiles in
+    one country double the sums and profiles in two countries give two rows.
     """
     per_user = (facts.groupBy("report_date", "user_id")
                 .agg(F.sum("quantity").alias("purchased"), F.sum("total").alias("revenue")))
-    return (per_user.join(profiles, "user_id")
-            .groupBy("report_date", "user_id", "full_name", "country")
-            .agg(F.sum("purchased").alias("purchased"), F.sum("revenue").alias("revenue"))
+    alike = profiles.groupBy("user_id", "full_name", "country").agg(F.count(F.lit(1)).alias("n"))
+    sums = [(F.col(c) * F.col("n")).alias(c) for c in ("purchased", "revenue")]
+    return (spread(per_user, "user_id").join(alike, "user_id")
+            .select("report_date", "user_id", "full_name", "country", *sums)
             .select(*USER_VIEW_COLUMNS))

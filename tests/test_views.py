@@ -7,6 +7,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from salesflow.operators.facts import sales_facts
 from salesflow.plans.batch import product_view_for, read_view_days, user_view_for, write_view
 from salesflow.schemas import CAR_ORDERS, INVENTORY, ORDER_DETAIL, PRODUCTS, USER_DETAIL, USERS
 
@@ -56,6 +57,21 @@ def test_product_view_semantics(spark):
     assert all(r.report_date == D for r in rows.values())
 
 
+def test_sales_are_spread_over_all_shuffle_partitions(spark):
+    _, _, orders, details, users, user_detail = tables(spark)
+    # Without broadcasts, as for tables too large for them.
+    wanted = {"spark.sql.shuffle.partitions": "7", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {k: spark.conf.get(k) for k in wanted}
+    try:
+        for k, v in wanted.items():
+            spark.conf.set(k, v)
+        assert sales_facts(orders, details).rdd.getNumPartitions() == 7
+        assert user_view_for(orders, details, users, user_detail).rdd.getNumPartitions() == 7
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
 def test_days_are_independent(spark):
     inventory, products, orders, details, _, _ = tables(spark)
     both = product_view_for(orders, details, products, inventory, D, D2)
