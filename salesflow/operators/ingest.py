@@ -161,6 +161,6 @@ def ingest_table(spark: SparkSession, source: DataFrame, lake_root: str, table:
     delta = stamp(above_marks(source, table, low, high, key), as_of)
     # A sort within each task (no shuffle) keeps row-group statistics tight.
     delta = delta.sortWithinPartitions(CLUSTER_COLUMNS.get(table, key))
-    written = append_lake(delta, lake_root, table)
+    written = append_lake(delta, lake_root, table, value=as_date(as_of))
     record_marks(spark, lake_root, table, raised, as_of)
     return IngestResult(table, low, high, written, path)

@@ -50,12 +50,21 @@ def observed_rows(obs: Observation) -> int:
     return int(obs.get.get("rows", 0) or 0)
 
 
-def append_lake(df: DataFrame, lake_root: str, table: str,
-                partition_col: str = "load_date") -> int:
-    """Append rows to a lake table; returns the number of rows written."""
+def append_lake(df: DataFrame, lake_root: str, table: str, partition_col: str = "load_date",
+                value=None) -> int:
+    """Append rows to a lake table; returns the number of rows written.
+
+    With ``value`` all rows belong to that partition and go straight into its folder.
+    Spark would otherwise sort them by the partition column too, in memory and on top of
+    the order that they have.
+    """
     tagged, obs = counted(df, f"append_{table}")
-    (tagged.write.mode("append").partitionBy(partition_col)
-     .parquet(lake_path(lake_root, table)))
+    path = lake_path(lake_root, table)
+    if value is None:
+        tagged.write.mode("append").partitionBy(partition_col).parquet(path)
+    else:
+        tagged.drop(partition_col).write.mode("append").parquet(
+            partition_folder(path, partition_col, value))
     written = observed_rows(obs)
     log.info("appended %d rows to lake table %s", written, table)
     return written

@@ -88,6 +88,15 @@ def test_mark_recovers_from_a_load_that_stopped_before_recording(spark, scratch_
     assert sorted(r.id for r in lake_rows(spark, lake).collect()) == [1, 2, 3, 4, 5, 6]
 
 
+def test_rows_of_one_load_day_keep_their_order(spark, scratch_dir):
+    from salesflow.operators.ingest import stamp
+    from salesflow.sources.lake import append_lake
+    rows = stamp(orders(spark, [3, 1, 2]).coalesce(1), A1)
+    assert append_lake(rows, scratch_dir, "car_orders", value=A1) == 3
+    assert [(r.id, r.load_date) for r in lake_rows(spark, scratch_dir).collect()] == [
+        (3, A1), (1, A1), (2, A1)]
+
+
 def test_every_shard_has_its_own_mark(spark, scratch_dir):
     lake, block = f"{scratch_dir}/lake", 10**10
     ingest_table(spark, orders(spark, [1, 2, block + 1]), lake, "car_orders", A1)
