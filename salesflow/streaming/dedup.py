@@ -63,4 +63,4 @@ def start_dedup(records: DataFrame, out_path: str, seen_path: str, checkpoint: s
         replace_partitions(mine.select("digest", "seen_day", "batch_id"), seen_path,
                            ["seen_day", "batch_id"])
 
-    return start_foreach_batch(records, write, checkpoint, available_now)
+    return start_foreach_batch(records, write, checkpoint, available_now, stateful=False)

@@ -70,16 +70,19 @@ def start_to_parquet(stream: DataFrame, path: str, checkpoint: str,
 def start_foreach_batch(stream: DataFrame, handler: Callable[[DataFrame, int], None],
                         checkpoint: str, available_now: bool = True,
                         processing_time: str | None = None,
-                        output_mode: str = "append") -> StreamingQuery:
+                        output_mode: str = "append", stateful: bool = True) -> StreamingQuery:
     """Run ``handler(batch_df, batch_id)`` per micro-batch.
 
     foreachBatch is at-least-once: after a failure the last batch is replayed
     with the same id and the same rows, so handlers write idempotently per id.
+    A ``stream`` without joins or aggregates of its own is not ``stateful``: its
+    handler then shuffles into as many partitions as a batch job, not one per core.
     """
     prefer_rocksdb_state(stream)
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(handler)
               .option("checkpointLocation", checkpoint))
-    return _start(stream, _trigger(writer, available_now, processing_time))
+    writer = _trigger(writer, available_now, processing_time)
+    return _start(stream, writer) if stateful else writer.start()
 
 
 def run_to_completion(query: StreamingQuery) -> StreamingQuery:

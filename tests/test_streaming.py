@@ -17,7 +17,7 @@ from salesflow.schemas import CDC_RECORDS, ORDER_DETAIL_TOPIC, ORDERS_TOPIC
 from salesflow.sources.changes import read_record_log_stream
 from salesflow.sources.tables import read_table
 from salesflow.streaming import dedup, joins, speed
-from salesflow.streaming.runner import run_to_completion
+from salesflow.streaming.runner import SHUFFLE_KEY, run_to_completion
 from tests.conftest import rows_of
 
 T0 = dt.datetime(2026, 10, 25, 8, 0, tzinfo=dt.timezone.utc)
@@ -76,6 +76,27 @@ def test_bounded_join_keeps_only_near_pairs(spark, scratch_dir):
     assert got == [(0, 0), (1, 2), (2, 0)]
 
 
+def test_dedup_shuffles_into_more_partitions_than_cores(spark, scratch_dir, monkeypatch):
+    log, counts = f"{scratch_dir}/log", []
+    spark.createDataFrame([order(1, 0, 0)], CDC_RECORDS).write.parquet(log)
+    first_copies = dedup.first_copies
+
+    def noted(batch):
+        counts.append(int(batch.sparkSession.conf.get(SHUFFLE_KEY)))
+        return first_copies(batch)
+
+    monkeypatch.setattr(dedup, "first_copies", noted)
+    usual = spark.conf.get(SHUFFLE_KEY)
+    spark.conf.unset(SHUFFLE_KEY)
+    try:
+        run_to_completion(dedup.start_dedup(
+            read_record_log_stream(spark, log), f"{scratch_dir}/out", f"{scratch_dir}/seen",
+            f"{scratch_dir}/cp"))
+    finally:
+        spark.conf.set(SHUFFLE_KEY, usual)
+    assert counts[0] > spark.sparkContext.defaultParallelism
+
+
 def test_dedup_stream_keeps_first_delivery_across_batches(spark, scratch_dir):
     first = [order(1, 0, 0), order(1, 3, 5), order(2, 1, 1)]
     later = [order(1, 9, 7), order(2, 10, 8, quantity=5)]
