@@ -26,16 +26,52 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
 
 
-def sales_facts(orders: DataFrame, details: DataFrame) -> DataFrame:
+# Ids rise in commit order, so orders of one block are mostly of the same few days.
+ORDERS_PER_BLOCK = 10_000
+ORDER_BLOCK = "order_block"
+
+
+def neighbours(rows: DataFrame, ids: DataFrame, column: str = "id",
+               how: str = "left_semi") -> DataFrame:
+    """The rows whose ``column`` lies in a block of ids that the ``id`` of ``ids`` has too; with
+    ``how="left_anti"`` the other rows.
+
+    Only blocks are compared, against a small table, so rows that cannot meet any of
+    ``ids`` are told apart without a shuffle.
+    """
+    blocks = ids.select(shard_of("id", ORDERS_PER_BLOCK).alias("__block")).distinct()
+    return rows.join(F.broadcast(blocks), shard_of(column, ORDERS_PER_BLOCK) == F.col("__block"), how)
+
+
+def sales_facts(orders: DataFrame, details: DataFrame, in_blocks: bool = False) -> DataFrame:
     """Orders joined to their details: ``order_id, product_id, quantity,
-    created_at, detail_id, user_id, total, payment``."""
+    created_at, detail_id, user_id, total, payment``.
+
+    With ``in_blocks`` neighbouring orders stay together, named by ``order_block``, for
+    sums per day (see ``day_sums``).
+    """
     o = conform(orders, {"id": "order_id", "product_id": "product_id", "quantity": "quantity",
                          "created_at": "created_at"})
     d = conform(details, {"id": "detail_id", "order_id": "order_id", "user_id": "user_id",
                           "total": "total", "payment": "payment"})
+    if in_blocks:
+        o, d = (x.withColumn(ORDER_BLOCK, shard_of("order_id", ORDERS_PER_BLOCK)) for x in (o, d))
+        return spread(o, ORDER_BLOCK).join(spread(d, ORDER_BLOCK), [ORDER_BLOCK, "order_id"])
     return spread(o, "order_id").join(spread(d, "order_id"), "order_id")
 
 
+def day_sums(facts: DataFrame, key: str) -> DataFrame:
+    """``quantity`` and ``total`` summed per ``report_date`` and ``key``.
+
+    Facts that lie in blocks are summed there before anything moves, and the sums move
+    once, to where ``key`` is joined next.  A hot key is a few rows per block by then.
+    """
+    sums = [F.sum(c).alias(c) for c in ("quantity", "total")]
+    if ORDER_BLOCK in facts.columns:
+        facts = spread(facts.groupBy(ORDER_BLOCK, "report_date", key).agg(*sums), key)
+    return facts.groupBy("report_date", key).agg(*sums)
+
+
 def on_day(df: DataFrame, day: dt.date | str, date_col: str = "created_at") -> DataFrame:
     """Rows of one day; NULL days never match."""
     return df.where(F.col(date_col) == F.lit(_as_date(day)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesflow.functions.scalar import left_over
-from salesflow.operators.facts import spread
+from salesflow.operators.facts import ORDER_BLOCK, day_sums, spread
 
 PRODUCT_VIEW_COLUMNS = ["product_id", "make", "model", "category", "sold", "revenue",
                         "left_over", "report_date"]
@@ -26,8 +26,8 @@ def product_view(facts: DataFrame, stock: DataFrame) -> DataFrame:
     the same as grouping by them after the join.  Sales of products without a
     stock row drop out (inner join).  ``sold`` is NULL when every quantity is.
     """
-    per_product = (facts.groupBy("report_date", "product_id")
-                   .agg(F.sum("quantity").alias("sold"), F.sum("total").alias("revenue")))
+    per_product = day_sums(facts, "product_id").withColumnsRenamed(
+        {"quantity": "sold", "total": "revenue"})
     return (per_product.join(stock, "product_id")
             .select("product_id", "make", "model", "category", "sold", "revenue",
                     left_over("inv_quantity", "sold").alias("left_over"), "report_date"))
@@ -40,10 +40,12 @@ def user_view(facts: DataFrame, profiles: DataFrame) -> DataFrame:
     counted.  Each profile of the user contributes those sums once, so two profiles in
     one country double the sums and profiles in two countries give two rows.
     """
-    per_user = (facts.groupBy("report_date", "user_id")
-                .agg(F.sum("quantity").alias("purchased"), F.sum("total").alias("revenue")))
+    per_user = day_sums(facts, "user_id").withColumnsRenamed(
+        {"quantity": "purchased", "total": "revenue"})
+    if ORDER_BLOCK not in facts.columns:
+        per_user = spread(per_user, "user_id")
     alike = profiles.groupBy("user_id", "full_name", "country").agg(F.count(F.lit(1)).alias("n"))
     sums = [(F.col(c) * F.col("n")).alias(c) for c in ("purchased", "revenue")]
-    return (spread(per_user, "user_id").join(alike, "user_id")
+    return (per_user.join(alike, "user_id")
             .select("report_date", "user_id", "full_name", "country", *sums)
             .select(*USER_VIEW_COLUMNS))

@@ -10,13 +10,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.facts import (as_date, in_range, order_id_ranges, product_stock,
-                                       sales_facts, user_profiles, within_ranges)
+from salesflow.operators.facts import (as_date, in_range, neighbours, order_id_ranges,
+                                       product_stock, sales_facts, user_profiles, within_ranges)
 from salesflow.operators.ingest import (SHARDED_TABLES, IngestResult, Marks, above_marks,
                                         ingest_table, lake_marks, marks_of)
 from salesflow.operators.views import product_view, user_view
 from salesflow.schemas import SOURCE_TABLES, TABLE_SCHEMAS, with_load_date
-from salesflow.session import shared_dir
+from salesflow.session import joined_in_place, shared_dir
 from salesflow.sources.lake import read_lake, read_partitioned, replace_days, replace_partitions
 from salesflow.sources.tables import read_table
 
@@ -56,7 +56,13 @@ def dated_facts(orders: DataFrame, details: DataFrame, first=None, last=None,
         "id", "product_id", "quantity", F.col(date_col).alias("created_at"))
     if first is not None and first == last:
         details = details.where(within_ranges("order_id", order_id_ranges(o)))
-    return sales_facts(o, details).withColumnRenamed("created_at", "report_date")
+    return sales_facts(o, details, in_blocks=True).withColumnRenamed("created_at", "report_date")
+
+
+def facts_of_days(orders: DataFrame, details: DataFrame, days: list[dt.date]) -> DataFrame:
+    """Facts of the listed report days.  Only details near an order of these days move."""
+    chosen = orders.where(F.col("created_at").isin(days))
+    return dated_facts(chosen, neighbours(details, chosen.select("id"), "order_id"))
 
 
 def product_view_for(orders, details, products, inventory, first=None, last=None,
@@ -81,10 +87,11 @@ def write_view(df: DataFrame, path: str, first=None, last=None) -> ViewWrite:
     """Write view rows, replacing the partitions of their report days.  With
     ``first`` and ``last`` the days of that range hold exactly ``df``'s rows
     afterwards, even days that no longer have any."""
-    if first is None or last is None:
-        return ViewWrite(path, replace_partitions(df.hint("rebalance", "report_date"), path,
-                                                  "report_date"))
-    return ViewWrite(path, replace_days(df, path, "report_date", as_date(first), as_date(last)))
+    with joined_in_place(df.sparkSession):
+        if first is None or last is None:
+            return ViewWrite(path, replace_partitions(df.hint("rebalance", "report_date"), path,
+                                                      "report_date"))
+        return ViewWrite(path, replace_days(df, path, "report_date", as_date(first), as_date(last)))
 
 
 def read_view_days(spark: SparkSession, path: str, first, last=None,
@@ -186,8 +193,8 @@ def catch_up(spark: SparkSession, source_root: str, lake_root: str, serving_root
     days = touched_days(lake["car_orders"], lake["order_detail"], new["car_orders"],
                         new["order_detail"])
     if days:
-        orders = lake["car_orders"].where(F.col("created_at").isin(days))
-        facts = dated_facts(orders, lake["order_detail"]).checkpoint()
+        facts = facts_of_days(lake["car_orders"], lake["order_detail"], days).select(
+            "report_date", "product_id", "user_id", "quantity", "total").checkpoint()
         root = serving_root.rstrip("/")
         write_view(product_view(facts, product_stock(lake["products"], lake["inventory"])),
                    f"{root}/product_view")

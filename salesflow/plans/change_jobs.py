@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from salesflow.operators import changes
 from salesflow.operators.asof import asof_join
+from salesflow.operators.facts import neighbours
 from salesflow.operators.revisions import report_revisions
 from salesflow.schemas import (DETAIL_PAYLOAD, INVENTORY_IMAGE, INVENTORY_TOPIC, ORDER_DETAIL_TOPIC,
                                ORDER_PAYLOAD, ORDERS_TOPIC, PRODUCT_IMAGE, PRODUCTS_TOPIC, TABLE_SCHEMAS, USER_IMAGE,
@@ -48,15 +49,21 @@ def accepted_records(spark: SparkSession, path: str) -> DataFrame:
 def repair_lake(spark: SparkSession, lake: dict[str, DataFrame], records: DataFrame,
                 out: str) -> DataFrame:
     """Write the orders and details of ``lake`` with the updates and deletes of
-    the change topics to ``out``, and list every correction."""
+    the change topics to ``out``, and list every correction.
+
+    Rows far from any id of the topics are copied as they are."""
     shared_dir(spark)
     found = []
     for table, topic in (("car_orders", ORDERS_TOPIC), ("order_detail", ORDER_DETAIL_TOPIC)):
-        updates = changes.field_updates(records, topic, TABLE_SCHEMAS[table]).checkpoint()
-        rows = changes.repaired(lake[table], updates).where("new IS NOT NULL")
-        rows.select("id", "new.*").write.mode("errorifexists").parquet(f"{out}/{table}.parquet")
-        changed = changes.repaired(lake[table].join(updates, "id", "left_semi"), updates)
-        found.append(changes.corrections(changed).select(F.lit(table).alias("table_name"), "*"))
+        rows = lake[table].select(*TABLE_SCHEMAS[table].names)
+        ids = records.where(F.col("topic") == F.lit(topic)).select(
+            changes.record_key_id(F.col("key")).alias("id"))
+        updates = changes.field_updates(records, topic, TABLE_SCHEMAS[table])
+        near = changes.repaired(neighbours(rows, ids), updates).checkpoint()
+        (neighbours(rows, ids, how="left_anti")
+         .unionByName(near.where("new IS NOT NULL").select("id", "new.*"))
+         .write.mode("errorifexists").parquet(f"{out}/{table}.parquet"))
+        found.append(changes.corrections(near).select(F.lit(table).alias("table_name"), "*"))
     return found[0].unionByName(found[1])
 
 

@@ -8,11 +8,12 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesflow.operators.facts import product_stock, user_profiles
+from salesflow.operators.facts import neighbours, product_stock, user_profiles
 from salesflow.operators.ingest import SHARDED_TABLES
 from salesflow.operators.views import product_view, user_view
-from salesflow.plans.batch import dated_facts
+from salesflow.plans.batch import facts_of_days
 from salesflow.plans.change_jobs import repair_lake
+from salesflow.session import joined_in_place
 from salesflow.sources.lake import replace_listed_days
 from salesflow.sources.tables import read_table
 
@@ -24,13 +25,14 @@ def corrected_days(old: dict[str, DataFrame], new: dict[str, DataFrame],
     def corrected(table: str) -> DataFrame:
         return found.where(F.col("table_name") == table).select("id")
 
-    def both(table: str) -> DataFrame:
-        return old[table].unionByName(new[table])
+    def both(table: str, ids: DataFrame) -> DataFrame:
+        rows = old[table].unionByName(new[table])
+        return neighbours(rows, ids).join(ids, "id", "left_semi")
 
-    through_details = both("order_detail").join(corrected("order_detail"), "id", "left_semi").select(
+    through_details = both("order_detail", corrected("order_detail")).select(
         F.col("order_id").alias("id"))
-    ids = corrected("car_orders").unionByName(through_details)
-    days = both("car_orders").join(ids, "id", "left_semi").select("created_at")
+    ids = corrected("car_orders").unionByName(through_details).distinct().checkpoint()
+    days = both("car_orders", ids).select("created_at")
     return sorted(r[0] for r in days.where("created_at IS NOT NULL").distinct().collect())
 
 
@@ -49,15 +51,20 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
                     F.col("new.revenue").alias("new_revenue")))
 
 
-def republish(view: DataFrame, path: str, days: list[dt.date]) -> set[dt.date]:
-    """Bring ``days`` of the published view at ``path`` to the rows of ``view``; days
+def day_checksums(rows: DataFrame) -> DataFrame:
+    """Per ``report_date`` the number of rows and a 128-bit checksum of them, whatever
+    their order.  Nulls count by their place."""
+    values = [*rows.columns, *[F.col(c).isNull() for c in rows.columns]]
+    sums = [F.sum(F.xxhash64(F.lit(part), *values).cast("decimal(20,0)")) for part in (0, 1)]
+    return rows.groupBy("report_date").agg(F.struct(F.count(F.lit(1)), *sums).alias("checksum"))
+
+
+def republish(rows: DataFrame, path: str, days: list[dt.date]) -> set[dt.date]:
+    """Bring ``days`` of the published view at ``path`` to the stored ``rows``; days
     that hold them already keep their files.  Returns the days replaced."""
-    rows = view.checkpoint()
     published = rows.sparkSession.read.parquet(path).where(F.col("report_date").isin(days))
-    differing = (rows.withColumn("n", F.lit(1))
-                 .unionByName(published.select(*rows.columns).withColumn("n", F.lit(-1)))
-                 .groupBy(*rows.columns).agg(F.sum("n").alias("n")).where("n <> 0"))
-    replaced = {r[0] for r in differing.select("report_date").distinct().collect()}
+    new, old = (dict(day_checksums(x).collect()) for x in (rows, published.select(*rows.columns)))
+    replaced = {day for day in new.keys() | old.keys() if new.get(day) != old.get(day)}
     if replaced:
         replace_listed_days(rows.where(F.col("report_date").isin(list(replaced))), path,
                             "report_date", replaced)
@@ -78,15 +85,14 @@ def publish_corrections(spark: SparkSession, tables: dict[str, DataFrame], recor
     days = corrected_days(tables, fixed, found)
 
     def facts(lake: dict[str, DataFrame]) -> DataFrame:
-        return dated_facts(lake["car_orders"].where(F.col("created_at").isin(days)),
-                           lake["order_detail"])
+        return facts_of_days(lake["car_orders"], lake["order_detail"], days)
 
     stock = product_stock(tables["products"], tables["inventory"])
-    sales = facts(fixed).checkpoint()
-    products = product_view(sales, stock).checkpoint()
-    changed = changed_figures(product_view(facts(tables), stock), products).checkpoint()
-    root = serving_root.rstrip("/")
-    republish(products, f"{root}/product_view", days)
-    republish(user_view(sales, user_profiles(tables["users"], tables["user_detail"])),
-              f"{root}/user_view", days)
+    sales, root = facts(fixed), serving_root.rstrip("/")
+    with joined_in_place(spark):
+        products = product_view(sales, stock).checkpoint()
+        changed = changed_figures(product_view(facts(tables), stock), products).checkpoint()
+        republish(products, f"{root}/product_view", days)
+        buyers = user_view(sales, user_profiles(tables["users"], tables["user_detail"]))
+        republish(buyers.checkpoint(), f"{root}/user_view", days)
     return changed

@@ -7,9 +7,11 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from salesflow.operators.facts import sales_facts
-from salesflow.plans.batch import product_view_for, read_view_days, user_view_for, write_view
+from salesflow.operators.facts import neighbours, sales_facts
+from salesflow.operators.views import user_view
+from salesflow.plans.batch import dated_facts, product_view_for, read_view_days, user_view_for, write_view
 from salesflow.schemas import CAR_ORDERS, INVENTORY, ORDER_DETAIL, PRODUCTS, USER_DETAIL, USERS
+from salesflow.session import joined_in_place
 
 D = dt.date(2026, 10, 14)
 D2 = dt.date(2026, 10, 15)
@@ -139,3 +141,33 @@ def test_a_day_without_sales_publishes_an_empty_view(spark, data_dir):
     for job in (batch_jobs.daily_product_sales, batch_jobs.daily_user_sales):
         out = job(spark, f"{data_dir}/sf0.001", day="2030-01-01")
         assert out.count() == 0 and "report_date" in out.columns
+
+
+def test_sales_are_summed_before_they_move_to_their_buyers(spark):
+    orders = spark.createDataFrame([(i, 7, 1, dt.date(2026, 9, 1)) for i in range(1, 9)],
+                                   "id long, product_id long, quantity long, created_at date")
+    details = spark.createDataFrame([(i, i, 3 + i % 2, 10, "cash") for i in range(1, 9)],
+                                    "id long, order_id long, user_id long, total long, payment string")
+    profiles = spark.createDataFrame([(3, "A B", "FR"), (4, "C D", "FR")],
+                                     "user_id long, full_name string, country string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        with joined_in_place(spark):
+            view = user_view(dated_facts(orders, details), profiles)
+            plan = view._jdf.queryExecution().executedPlan().toString()
+        rows = {(r.user_id, r.purchased, r.revenue) for r in view.collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert rows == {(3, 4, 40), (4, 4, 40)}
+    # Orders, details and sums move once each; profiles are counted, then joined.
+    assert plan.count("Exchange hashpartitioning") == 5
+
+
+def test_neighbours_share_a_block_of_ids(spark):
+    rows = spark.createDataFrame([(1,), (9_999,), (10_000,), (25_000,), (None,)], "order_id long")
+    ids = spark.createDataFrame([(5,), (20_001,), (None,)], "id long")
+    near = [r[0] for r in neighbours(rows, ids, "order_id").collect()]
+    far = [r[0] for r in neighbours(rows, ids, "order_id", "left_anti").collect()]
+    assert sorted(near) == [1, 9_999, 25_000]
+    assert sorted(far, key=str) == [10_000, None]
