@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from salesflow.functions.scalar import email_norm, full_name
 from salesflow.operators.analytics import buyer_totals
+from salesflow.operators.facts import spread
 
 
 def first_known(value: Column, place: str) -> Column:
@@ -37,7 +38,12 @@ def buyer_sales(clusters: DataFrame, facts: DataFrame) -> DataFrame:
 def master_records(users: DataFrame, user_detail: DataFrame, facts: DataFrame,
                    clusters: DataFrame) -> DataFrame:
     """``clusters``' buyers with their contact data and sales.  E-mail, name and country
-    each come from the oldest account or profile that has one."""
+    each come from the oldest account or profile that has one.
+
+    A buyer is listed by its first account, whose id it has.  That list is spread over all
+    tasks, and what is merged with it follows, so no task sorts and joins too many buyers.
+    """
+    firsts = clusters.where("user_id = cluster_id").select(F.col("cluster_id").alias("buyer_id"))
     owner = clusters.select("user_id", F.col("cluster_id").alias("buyer_id"))
     name = full_name("firstname", "lastname")
     contacts = (users.withColumnRenamed("id", "user_id").join(owner, "user_id").groupBy("buyer_id")
@@ -47,5 +53,7 @@ def master_records(users: DataFrame, user_detail: DataFrame, facts: DataFrame,
     homes = user_detail.join(owner, "user_id").groupBy("buyer_id").agg(
         first_known(F.col("country"), "id").alias("country"))
     sales = [F.coalesce(c, F.lit(0)).alias(c) for c in ("n_orders", "units", "revenue")]
-    return (contacts.join(homes, "buyer_id", "left").join(buyer_sales(clusters, facts), "buyer_id", "left")
+    return (spread(firsts, "buyer_id").hint("merge").join(contacts, "buyer_id")
+            .join(homes, "buyer_id", "left")
+            .join(buyer_sales(clusters, facts), "buyer_id", "left")
             .select("buyer_id", "n_accounts", "email", "full_name", "country", *sales))

@@ -17,6 +17,7 @@ import logging
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesflow.operators.facts import spread
 from salesflow.session import shared_dir
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "user_i
     while True:
         rounds += 1
         via_min = (edges.join(labels, node).groupBy(via).agg(F.min("label").alias("via_label")))
-        offered = (edges.join(via_min, via).groupBy(node)
+        offered = (spread(edges, via).join(via_min, via).groupBy(node)
                    .agg(F.min("via_label").alias("offered")))
         step = labels.join(offered, node, "left").select(
             node, "label", F.least("label", F.coalesce("offered", "label")).alias("next"))

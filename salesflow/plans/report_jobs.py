@@ -142,7 +142,7 @@ def user_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 def buyer_master(spark: SparkSession, root: str) -> DataFrame:
     """One record per real buyer: duplicate accounts merged, with contact data and sales."""
     return master_records(read_table(spark, root, "users"), read_table(spark, root, "user_detail"),
-                          _facts(spark, root), user_identity_clusters(spark, root))
+                          _facts(spark, root), user_identity_clusters(spark, root).checkpoint())
 
 
 def rolling_buyers(spark: SparkSession, root: str, lengths: tuple[int, ...] = (7, 28, 91)) -> DataFrame:

@@ -18,3 +18,13 @@ def test_buyers_equal_sql(spark, data_dir, scale):
     cols, expected = sql_rows(con, report_jobs.BUYER_MASTER_SQL)
     assert got.columns == cols
     assert Counter(rows_of(got)) == Counter(expected)
+
+
+def test_buyers_are_spread_over_all_tasks(spark, data_dir):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parts = report_jobs.buyer_master(spark, f"{data_dir}/sf0.001").rdd.getNumPartitions()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert parts == int(spark.conf.get("spark.sql.shuffle.partitions"))
